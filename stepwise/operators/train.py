@@ -7,10 +7,10 @@ aggregates' results, whose size depends on the feature count, never on the rows.
 Three ways to get the loss and gradient at a model:
 
 ``MomentEvaluator``
-    For squared loss on dense features. One aggregation computes ``n``, ``E[z z^T]``,
-    ``E[z y]`` and ``E[y^2]`` with ``z = (x, 1)``. The gradient at ``theta = (w, b)``
-    is then ``G theta - h`` and the loss ``theta^T G theta / 2 - h^T theta + q / 2``,
-    so any number of steps, and any number of runs, cost a single scan.
+    For squared loss on dense features. One aggregation computes the row count, the
+    means and the covariances of ``(x, y)``; gradient and loss at any ``(w, b)`` are
+    then small matrix products, so any number of steps, and any number of runs,
+    cost a single scan.
 ``DensePassEvaluator``
     For any loss given as column functions. Each call is one aggregation over the
     persisted rows with the models' weights as literals; loss and gradient at the
@@ -140,21 +140,34 @@ Evaluation = tuple[float | None, np.ndarray, float]
 
 
 class MomentEvaluator:
-    """Loss and gradient of the squared loss from one pass of second moments."""
+    """Loss and gradient of the squared loss from one pass of central moments.
+
+    Holds the row count, the means of ``x`` and ``y``, the population covariances
+    ``C = cov(x, x)``, ``c = cov(x, y)`` and ``v = var(y)``. With ``m = w.xbar + b - ybar``
+    (the mean residual) the gradient is ``g = C w - c + xbar * m``, ``g_b = m``, and the
+    mean loss is ``(w^T C w - 2 w^T c + v) / 2 + m^2 / 2``. Central moments keep the
+    loss accurate when the fit is close to exact, where raw second moments would
+    cancel and turn the stopping test into noise.
+    """
 
-    def __init__(self, n: int, gram: np.ndarray, h: np.ndarray, q: float):
+    def __init__(self, n: int, xbar: np.ndarray, ybar: float, cxx: np.ndarray, cxy: np.ndarray,
+                 vy: float):
         self.rows = int(n)
-        self.dim = gram.shape[0] - 1
-        self.gram, self.h, self.q = gram, h, q
+        self.dim = int(xbar.shape[0])
+        self.xbar, self.ybar, self.cxx, self.cxy, self.vy = xbar, float(ybar), cxx, cxy, float(vy)
 
     @staticmethod
     def moment_aggregates(xs: Sequence[Column], y: Column) -> list[Column]:
-        """Sums over rows where ``y`` is not null: n, y, y^2, x_i, x_i y, x_i x_j (i <= j)."""
+        """Aggregates over rows where ``y`` is not null: count, means and covariances.
+
+        Spark merges ``covar_pop`` and ``var_pop`` partial states with the stable
+        pairwise update, so they are accurate whatever the partitioning.
+        """
         d = len(xs)
-        aggs = [F.count(y).alias("n"), F.sum(y).alias("sy"), F.sum(y * y).alias("syy")]
-        aggs += [F.sum(xs[i]).alias(f"sx{i}") for i in range(d)]
-        aggs += [F.sum(xs[i] * y).alias(f"sxy{i}") for i in range(d)]
-        aggs += [F.sum(xs[i] * xs[j]).alias(f"sxx{i}_{j}") for i in range(d) for j in range(i, d)]
+        aggs = [F.count(y).alias("n"), F.avg(y).alias("my"), F.var_pop(y).alias("vy")]
+        aggs += [F.avg(xs[i]).alias(f"mx{i}") for i in range(d)]
+        aggs += [F.covar_pop(xs[i], y).alias(f"cxy{i}") for i in range(d)]
+        aggs += [F.covar_pop(xs[i], xs[j]).alias(f"cxx{i}_{j}") for i in range(d) for j in range(i, d)]
         return aggs
 
     @classmethod
@@ -162,26 +175,26 @@ class MomentEvaluator:
         n = int(row["n"] or 0)
         if n == 0:
             raise TrainingError("no usable training rows")
-        gram = np.empty((dim + 1, dim + 1))
-        h = np.empty(dim + 1)
+        cxx = np.empty((dim, dim))
         for i in range(dim):
             for j in range(i, dim):
-                gram[i, j] = gram[j, i] = row[f"sxx{i}_{j}"]
-            gram[i, dim] = gram[dim, i] = row[f"sx{i}"]
-            h[i] = row[f"sxy{i}"]
-        gram[dim, dim] = n
-        h[dim] = row["sy"]
-        return cls(n, gram / n, h / n, float(row["syy"]) / n)
+                cxx[i, j] = cxx[j, i] = row[f"cxx{i}_{j}"]
+        xbar = np.array([row[f"mx{i}"] for i in range(dim)], dtype=np.float64)
+        cxy = np.array([row[f"cxy{i}"] for i in range(dim)], dtype=np.float64)
+        return cls(n, xbar, row["my"], cxx, cxy, row["vy"])
 
     def evaluate(self, models: Sequence[LinearModel], need_loss: Sequence[bool]) -> list[Evaluation]:
         out = []
         with np.errstate(all="ignore"):
             for m, want in zip(models, need_loss, strict=True):
-                theta = np.append(m.weights, m.intercept)
-                g_theta = self.gram @ theta
-                grad = g_theta - self.h
-                loss = 0.5 * theta @ g_theta - self.h @ theta + 0.5 * self.q if want else None
-                out.append((None if loss is None else float(loss), grad[:-1].copy(), float(grad[-1])))
+                w = m.weights
+                mean_r = float(w @ self.xbar) + m.intercept - self.ybar
+                cw = self.cxx @ w
+                grad = cw - self.cxy + self.xbar * mean_r
+                loss = None
+                if want:
+                    loss = float(0.5 * (w @ cw - 2.0 * (w @ self.cxy) + self.vy) + 0.5 * mean_r * mean_r)
+                out.append((loss, grad, mean_r))
         return out
 
     def release(self) -> None:
@@ -284,25 +297,30 @@ def _moments(base: DataFrame, dim: int) -> tuple[MomentEvaluator, int]:
         aggs = MomentEvaluator.moment_aggregates([F.col(f"x{j}") for j in range(dim)], F.col("y"))
         row = flat.agg(*aggs, F.count(F.when(~F.col("ok"), F.lit(1))).alias("dropped")).first()
         return MomentEvaluator.from_sums(row, dim), int(row["dropped"])
-    width = (dim + 1) * (dim + 1) + (dim + 1) + 3
+    k = dim + 1
     rows = base.select(F.when(ok, F.col("y")).alias("y"),
                        F.when(ok, F.col("f").cast("array<double>")).alias("f"))
     partial = rows.mapInArrow(_batch_moments(dim), "s array<double>")
-    # Partial sums per task are combined per position: one row per statistic.
+    # Per-task statistics are combined per position: one row per statistic.
     sums = (partial.select(F.posexplode("s")).groupBy("pos").agg(F.sum("col").alias("v")).collect())
-    stats = np.zeros(width)
+    stats = np.zeros(2 * k * k + k + 2)
     for r in sums:
         stats[r["pos"]] = r["v"]
-    k = dim + 1
-    gram, h = stats[:k * k].reshape(k, k), stats[k * k:k * k + k]
-    q, n, dropped = stats[k * k + k], int(stats[k * k + k + 1]), int(stats[k * k + k + 2])
+    m2 = stats[:k * k].reshape(k, k)            # sum of per-task centred products
+    between = stats[k * k:2 * k * k].reshape(k, k)  # sum of n_p * mean_p * mean_p^T
+    s1 = stats[2 * k * k:2 * k * k + k]         # sum of n_p * mean_p
+    n, dropped = int(stats[-2]), int(stats[-1])
     if n == 0:
         raise TrainingError("no usable training rows")
-    return MomentEvaluator(n, gram / n, h / n, q / n), dropped
+    mean = s1 / n
+    cov = (m2 + between - n * np.outer(mean, mean)) / n
+    return MomentEvaluator(n, mean[:dim], mean[dim], cov[:dim, :dim], cov[:dim, dim], cov[dim, dim]), dropped
 
 
 def _batch_moments(dim: int):
-    """Per-task sums of z z^T, z y, y^2, the row count and the left-out count."""
+    """Per-task central moments of ``v = (x, y)``: centred products, ``n mean mean^T``,
+    ``n mean``, the row count and the left-out count. Batches are merged inside the
+    task with the pairwise update; tasks are merged by plain sums."""
     import pyarrow as pa
     import pyarrow.compute as pc
 
@@ -310,22 +328,28 @@ def _batch_moments(dim: int):
     schema = pa.schema([("s", pa.list_(pa.float64()))])
 
     def run(batches):
-        zz, zy = np.zeros((k, k)), np.zeros(k)
-        yy, n, dropped = 0.0, 0, 0
+        n, mean, m2, dropped = 0, np.zeros(k), np.zeros((k, k)), 0
         for batch in batches:
+            if len(batch) == 0:
+                continue
             keep = pc.is_valid(batch.column("y"))
-            dropped += len(batch) - pc.sum(keep).as_py() if len(batch) else 0
+            dropped += len(batch) - pc.sum(keep).as_py()
             batch = batch.filter(keep)
-            if len(batch) == 0:
+            nb = len(batch)
+            if nb == 0:
                 continue
             y = batch.column("y").to_numpy(zero_copy_only=False)
             x = batch.column("f").flatten().to_numpy(zero_copy_only=False).reshape(-1, dim)
-            z = np.hstack([x, np.ones((x.shape[0], 1))])
-            zz += z.T @ z
-            zy += z.T @ y
-            yy += float(y @ y)
-            n += len(y)
-        out = np.concatenate([zz.ravel(), zy, [yy, n, dropped]])
+            v = np.hstack([x, y[:, None]])
+            mb = v.mean(axis=0)
+            cb = v - mb
+            m2b = cb.T @ cb
+            delta = mb - mean
+            total = n + nb
+            m2 = m2 + m2b + np.outer(delta, delta) * (n * nb / total)
+            mean = mean + delta * (nb / total)
+            n = total
+        out = np.concatenate([m2.ravel(), (n * np.outer(mean, mean)).ravel(), n * mean, [n, dropped]])
         yield pa.RecordBatch.from_pylist([{"s": out.tolist()}], schema=schema)
 
     return run
@@ -340,29 +364,34 @@ def _persisted(df: DataFrame) -> DataFrame:
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
+def _counted(data: DataFrame) -> tuple[int, int]:
+    counts = data.groupBy("ok").count().collect()
+    rows = sum(r["count"] for r in counts if r["ok"])
+    dropped = sum(r["count"] for r in counts if not r["ok"])
+    if rows == 0:
+        data.unpersist()
+        raise TrainingError("no usable training rows")
+    return rows, dropped
+
+
 def dense_evaluator(examples: DataFrame, dim: int, *, label: str = "label", features: str = "features",
                     loss: L.Loss = L.SQUARED, method: str = "auto", check: bool = True):
     """Returns ``(evaluator, dropped)`` for dense examples.
 
     With ``check`` rows failing ``dense_reason`` are left out and counted.
     """
-    reason = dense_reason(label, features, dim) if check else F.lit(None).cast("string")
-    use_moments = method == "moments" or (method == "auto" and loss is L.SQUARED and dim <= MOMENT_LIMIT)
     if method == "moments" and loss is not L.SQUARED:
         raise ValueError("the moment pass needs the squared loss")
+    use_moments = method == "moments" or (method == "auto" and loss is L.SQUARED and dim <= MOMENT_LIMIT)
+    reason = dense_reason(label, features, dim) if check else F.lit(None).cast("string")
     base = examples.select(F.col(label).cast("double").alias("y"),
                            F.col(features).alias("f"), reason.alias("reason"))
-    ok = F.col("reason").isNull()
     if use_moments:
         return _moments(base, dim)
+    ok = F.col("reason").isNull()
     flat = _persisted(base.select("y", ok.alias("ok"),
                                   *[F.get("f", j).cast("double").alias(f"x{j}") for j in range(dim)]))
-    counts = flat.groupBy("ok").count().collect()
-    rows = sum(r["count"] for r in counts if r["ok"])
-    dropped = sum(r["count"] for r in counts if not r["ok"])
-    if rows == 0:
-        flat.unpersist()
-        raise TrainingError("no usable training rows")
+    rows, dropped = _counted(flat)
     return DensePassEvaluator(flat.where("ok"), rows, dim, loss), dropped
 
 
@@ -375,12 +404,7 @@ def sparse_evaluator(examples: DataFrame, dim: int, *, label: str = "label", ind
                            F.col(values).cast("array<double>").alias("values"),
                            reason.isNull().alias("ok"))
     data = _persisted(base)
-    counts = data.groupBy("ok").count().collect()
-    rows = sum(r["count"] for r in counts if r["ok"])
-    dropped = sum(r["count"] for r in counts if not r["ok"])
-    if rows == 0:
-        data.unpersist()
-        raise TrainingError("no usable training rows")
+    rows, dropped = _counted(data)
     return SparsePassEvaluator(data.where("ok"), rows, dim), dropped
 
 
@@ -500,3 +524,101 @@ def gradient_step(evaluator, model: LinearModel, rate: float, penalty: str | Rul
 
 def with_initial(spec: FitSpec, model: LinearModel | None) -> FitSpec:
     return replace(spec, initial=model)
+
+
+# ---------------------------------------------------------------------------
+# Many independent fits from per-group moments
+# ---------------------------------------------------------------------------
+
+def descend_groups(ev: dict[str, np.ndarray], spec: FitSpec) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Runs ``spec`` for ``m`` groups at once from their central moments.
+
+    ``ev`` holds ``xbar (m, d)``, ``ybar (m,)``, ``cxx (m, d, d)``, ``cxy (m, d)`` and
+    ``vy (m,)``, as ``MomentEvaluator`` does for one group. Every group follows
+    exactly the rules of ``descend``; since all groups start at the same step they
+    share the step counter, so each step is a few array operations over the groups
+    still running. Returns weights ``(m, d)``, intercepts ``(m,)`` and steps ``(m,)``.
+    """
+    xbar, ybar, cxx, cxy, vy = ev["xbar"], ev["ybar"], ev["cxx"], ev["cxy"], ev["vy"]
+    m, d = xbar.shape
+    rule = resolve(spec.penalty)
+    w = np.zeros((m, d))
+    b = np.zeros(m)
+    if spec.initial is not None:
+        w[:] = spec.initial.weights
+        b[:] = spec.initial.intercept
+    t = spec.first_step - 1
+    steps = np.full(m, t)
+    prev = np.full(m, np.nan if spec.prev_loss is None else spec.prev_loss)
+    active = np.full(m, spec.first_step <= spec.steps)
+    with np.errstate(all="ignore"):
+        while active.any():
+            idx = np.flatnonzero(active)
+            wi = w[idx]
+            mean_r = np.einsum("mi,mi->m", wi, xbar[idx]) + b[idx] - ybar[idx]
+            cw = np.einsum("mij,mj->mi", cxx[idx], wi)
+            grad = cw - cxy[idx] + xbar[idx] * mean_r[:, None]
+            if spec.threshold is not None:
+                loss = (0.5 * (np.einsum("mi,mi->m", wi, cw) - 2.0 * np.einsum("mi,mi->m", wi, cxy[idx])
+                               + vy[idx]) + 0.5 * mean_r * mean_r)
+                if t >= spec.first_step:
+                    p = prev[idx]
+                    ratio = np.abs((p - loss) / p)
+                    stop = ~(p > 0) | np.isnan(ratio) | (ratio < spec.threshold)
+                    active[idx[stop]] = False
+                    keep = ~stop
+                    idx, grad, loss, mean_r = idx[keep], grad[keep], loss[keep], mean_r[keep]
+                prev[idx] = loss
+                if idx.size == 0:
+                    break
+            t += 1
+            e = step_rate(spec.schedule, spec.rate, t, spec.reg, spec.decay)
+            w[idx] = apply_rule(rule, w[idx], grad, spec.reg, e)
+            b[idx] = b[idx] - e * mean_r
+            steps[idx] = t
+            if t >= spec.steps:
+                active[idx] = False
+    return w + 0.0, b + 0.0, steps
+
+
+def fit_groups(rows: DataFrame, key: str, columns: Sequence[str], label: str, spec: FitSpec) -> DataFrame:
+    """One model per distinct ``key`` over numeric feature ``columns`` and ``label``.
+
+    Moments are summed per group by a grouped aggregation, which combines rows inside
+    each task before the shuffle, so a group holding a large share of the rows sends
+    one partial row per task. Each group's descent then runs on its single moment
+    row in ``mapInPandas``, vectorised over the groups of a batch. Returns
+    ``key, coef, value, steps, rows``; ``coef`` -1 is the intercept.
+    """
+    d = len(columns)
+    xs = [F.col(c).cast("double") for c in columns]
+    sums = rows.groupBy(key).agg(*MomentEvaluator.moment_aggregates(xs, F.col(label).cast("double")))
+    key_type = rows.schema[key].dataType.simpleString()
+    schema = f"{key} {key_type}, coef int, value double, steps int, rows bigint"
+
+    def fit_batch(batches):
+        import pandas as pd
+
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            m = len(pdf)
+            ev = {"xbar": np.empty((m, d)), "cxx": np.empty((m, d, d)), "cxy": np.empty((m, d)),
+                  "ybar": pdf["my"].to_numpy(dtype=np.float64), "vy": pdf["vy"].to_numpy(dtype=np.float64)}
+            for i in range(d):
+                for j in range(i, d):
+                    ev["cxx"][:, i, j] = ev["cxx"][:, j, i] = pdf[f"cxx{i}_{j}"].to_numpy(dtype=np.float64)
+                ev["xbar"][:, i] = pdf[f"mx{i}"].to_numpy(dtype=np.float64)
+                ev["cxy"][:, i] = pdf[f"cxy{i}"].to_numpy(dtype=np.float64)
+            w, b, steps = descend_groups(ev, spec)
+            coefs = list(range(d)) + [-1]
+            values = np.hstack([w, b[:, None]])
+            yield pd.DataFrame({
+                key: np.repeat(pdf[key].to_numpy(), d + 1),
+                "coef": np.tile(np.array(coefs, dtype=np.int32), m),
+                "value": values.ravel(),
+                "steps": np.repeat(steps.astype(np.int32), d + 1),
+                "rows": np.repeat(pdf["n"].to_numpy(dtype=np.int64), d + 1),
+            })
+
+    return sums.where(F.col("n") > 0).mapInPandas(fit_batch, schema)
