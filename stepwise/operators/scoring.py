@@ -61,19 +61,18 @@ def mean_loss_dense(examples: DataFrame, model: LinearModel, *, label: str = "la
 
 def mean_gradient_dense(examples: DataFrame, model: LinearModel, *, label: str = "label",
                         features: str = "features") -> DataFrame:
-    """One row per coefficient: ``coef`` (-1 for the intercept) and ``g``; none without rows."""
-    d = model.dim
+    """One row per coefficient: ``coef`` (-1 for the intercept) and ``g``; none without rows.
+
+    The residual is computed once per row; ``(position, residual * x)`` pairs (the
+    intercept as position -1) are then averaged per position, combined inside each
+    task before the shuffle. The plan's size does not grow with the vector width.
+    """
     r = (dense_dot(features, model.weights) + F.lit(model.intercept) - F.col(label)).alias("r")
-    xs = [F.get(features, j).alias(f"x{j}") for j in range(d)]
-    sums = (usable_dense(examples, d, label=label, features=features)
-            .select(r, *xs)
-            .agg(F.count(F.lit(1)).alias("n"), F.avg("r").alias("g_b"),
-                 *[F.avg(F.col("r") * F.col(f"x{j}")).alias(f"g{j}") for j in range(d)]))
-    # Unpivot the one aggregate row into (coef, g) rows inside the plan.
-    stacked = F.explode(F.array(
-        *[F.struct(F.lit(j).alias("coef"), F.col(f"g{j}").alias("g")) for j in range(d)],
-        F.struct(F.lit(-1).alias("coef"), F.col("g_b").alias("g"))))
-    return sums.where(F.col("n") > 0).select(stacked.alias("s")).select("s.coef", "s.g")
+    with_r = usable_dense(examples, model.dim, label=label, features=features).select(features, r)
+    pairs = with_r.select(F.inline(F.concat(
+        F.transform(features, lambda x, j: F.struct(j.alias("coef"), (x * F.col("r")).alias("c"))),
+        F.array(F.struct(F.lit(-1).alias("coef"), F.col("r").alias("c"))))))
+    return pairs.groupBy("coef").agg(F.avg("c").alias("g"))
 
 
 def mean_gradient_sparse(examples: DataFrame, model: LinearModel, *, label: str = "label") -> DataFrame:
