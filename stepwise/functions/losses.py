@@ -19,9 +19,14 @@ ColumnFn = Callable[[Column, Column], Column]
 
 @dataclass(frozen=True)
 class Loss:
+    """A loss as column functions; optionally also as SQL templates over ``{p}`` and
+    ``{y}``, which let a training pass be sent to Spark as one SQL statement."""
+
     name: str
     value: ColumnFn
     derivative: ColumnFn
+    value_sql: str | None = None
+    derivative_sql: str | None = None
 
     @property
     def is_squared(self) -> bool:
@@ -38,7 +43,8 @@ def _squared_derivative(p: Column, y: Column) -> Column:
 
 
 # 1/2 (p - y)^2 with derivative p - y.
-SQUARED = Loss("squared", _squared_value, _squared_derivative)
+SQUARED = Loss("squared", _squared_value, _squared_derivative,
+               "0.5 * ({p} - {y}) * ({p} - {y})", "({p} - {y})")
 
 
 def _huber(delta: float) -> Loss:
@@ -51,7 +57,11 @@ def _huber(delta: float) -> Loss:
         r = p - y
         return F.when(F.abs(r) <= delta, r).otherwise(F.lit(delta) * F.signum(r))
 
-    return Loss(f"huber({delta})", value, derivative)
+    d = f"CAST('{delta!r}' AS DOUBLE)"
+    value_sql = (f"CASE WHEN abs({{p}} - {{y}}) <= {d} THEN 0.5 * ({{p}} - {{y}}) * ({{p}} - {{y}}) "
+                 f"ELSE {d} * (abs({{p}} - {{y}}) - 0.5 * {d}) END")
+    derivative_sql = f"CASE WHEN abs({{p}} - {{y}}) <= {d} THEN {{p}} - {{y}} ELSE {d} * signum({{p}} - {{y}}) END"
+    return Loss(f"huber({delta})", value, derivative, value_sql, derivative_sql)
 
 
 def huber(delta: float = 1.0) -> Loss:

@@ -33,6 +33,7 @@ from __future__ import annotations
 
 import logging
 import math
+import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field, replace
 
@@ -44,7 +45,7 @@ from pyspark.sql import functions as F
 from stepwise.functions import losses as L
 from stepwise.functions.schedules import Schedule, step_rate
 from stepwise.functions.updates import Rule, apply_rule, resolve
-from stepwise.functions.vectors import column_dot, dense_reason, sparse_dot, sparse_reason
+from stepwise.functions.vectors import column_dot, dense_reason, sparse_reason
 
 log = logging.getLogger(__name__)
 
@@ -201,25 +202,78 @@ class MomentEvaluator:
         pass
 
 
+def _weights_text(model: LinearModel) -> str:
+    """Weights then intercept as one string: a single query parameter per model."""
+    return ",".join(repr(float(v)) for v in [*model.weights, model.intercept])
+
+
+def _weights_sql(k: int) -> str:
+    return f"CAST(split(:w{k}, ',') AS ARRAY<DOUBLE>)"
+
+
+class _View:
+    """A persisted DataFrame registered under a unique temporary view name."""
+
+    def __init__(self, df: DataFrame):
+        self.df = df
+        self.name = f"stepwise_pass_{uuid.uuid4().hex}"
+        df.createOrReplaceTempView(self.name)
+
+    def sql(self, text: str, models: Sequence[LinearModel]) -> DataFrame:
+        args = {f"w{k}": _weights_text(m) for k, m in enumerate(models)}
+        return self.df.sparkSession.sql(text.format(view=self.name), args=args)
+
+    def release(self) -> None:
+        self.df.sparkSession.catalog.dropTempView(self.name)
+        self.df.unpersist()
+
+
 class DensePassEvaluator:
-    """One aggregation per evaluation over persisted rows ``y, x0..x{d-1}``."""
+    """One aggregation per evaluation over persisted rows ``y, x0..x{d-1}``.
+
+    A loss with SQL templates is evaluated by one parameterised SQL statement, the
+    models' weights bound as parameters; other losses build the same plan from
+    their column functions.
+    """
 
     def __init__(self, flat: DataFrame, rows: int, dim: int, loss: L.Loss):
-        self.flat, self.rows, self.dim, self.loss = flat, rows, dim, loss
+        self.view, self.rows, self.dim, self.loss = _View(flat), rows, dim, loss
         self.xs = [F.col(f"x{j}") for j in range(dim)]
 
-    def evaluate(self, models: Sequence[LinearModel], need_loss: Sequence[bool]) -> list[Evaluation]:
-        y = F.col("y")
-        cols, aggs = [], []
-        for k, (m, want) in enumerate(zip(models, need_loss, strict=True)):
-            p = column_dot(self.xs, m.weights) + F.lit(float(m.intercept))
-            cols.append(self.loss.derivative(p, y).alias(f"d{k}"))
-            aggs += [F.sum(F.col(f"d{k}") * x).alias(f"g{k}_{j}") for j, x in enumerate(self.xs)]
-            aggs.append(F.sum(f"d{k}").alias(f"gb{k}"))
+    def _sql(self, k_models: int, need_loss: Sequence[bool]) -> str:
+        d = self.dim
+        inner, outer = [], []
+        for k in range(k_models):
+            w = _weights_sql(k)
+            p = " + ".join([f"x{j} * {w}[{j}]" for j in range(d)] + [f"{w}[{d}]"])
+            inner.append(f"{p} AS p{k}")
+        mid = [f"x{j}" for j in range(d)]
+        for k, want in enumerate(need_loss):
+            mid.append(self.loss.derivative_sql.format(p=f"p{k}", y="y") + f" AS d{k}")
+            outer += [f"sum(d{k} * x{j}) AS g{k}_{j}" for j in range(d)]
+            outer.append(f"sum(d{k}) AS gb{k}")
             if want:
-                cols.append(self.loss.value(p, y).alias(f"l{k}"))
-                aggs.append(F.sum(f"l{k}").alias(f"loss{k}"))
-        row = self.flat.select(*self.xs, *cols).agg(*aggs).first()
+                mid.append(self.loss.value_sql.format(p=f"p{k}", y="y") + f" AS l{k}")
+                outer.append(f"sum(l{k}) AS loss{k}")
+        xs = ", ".join(f"x{j}" for j in range(d))
+        return (f"SELECT {', '.join(outer)} FROM (SELECT {', '.join(mid)} FROM "
+                f"(SELECT {xs}, y, {', '.join(inner)} FROM {{view}}))")
+
+    def evaluate(self, models: Sequence[LinearModel], need_loss: Sequence[bool]) -> list[Evaluation]:
+        if self.loss.value_sql and self.loss.derivative_sql:
+            row = self.view.sql(self._sql(len(models), need_loss), models).first()
+        else:
+            y = F.col("y")
+            cols, aggs = [], []
+            for k, (m, want) in enumerate(zip(models, need_loss, strict=True)):
+                p = column_dot(self.xs, m.weights) + F.lit(float(m.intercept))
+                cols.append(self.loss.derivative(p, y).alias(f"d{k}"))
+                aggs += [F.sum(F.col(f"d{k}") * x).alias(f"g{k}_{j}") for j, x in enumerate(self.xs)]
+                aggs.append(F.sum(f"d{k}").alias(f"gb{k}"))
+                if want:
+                    cols.append(self.loss.value(p, y).alias(f"l{k}"))
+                    aggs.append(F.sum(f"l{k}").alias(f"loss{k}"))
+            row = self.view.df.select(*self.xs, *cols).agg(*aggs).first()
         out = []
         for k, want in enumerate(need_loss):
             g = np.array([row[f"g{k}_{j}"] for j in range(self.dim)], dtype=np.float64) / self.rows
@@ -229,38 +283,39 @@ class DensePassEvaluator:
         return out
 
     def release(self) -> None:
-        self.flat.unpersist()
-
-
-def _pair_contribution(k: int, r: Column):
-    def contribution(p: Column) -> Column:
-        return F.struct(F.lit(k).alias("k"), p["indices"].alias("j"), (p["values"] * r).alias("c"))
-    return contribution
+        self.view.release()
 
 
 class SparsePassEvaluator:
-    """One aggregation per evaluation over persisted ``y, indices, values`` rows."""
+    """One aggregation per evaluation over persisted ``y, indices, values`` rows.
+
+    Each pass is one parameterised SQL statement: the residual of every row is a
+    dot product with the bound weight array, and ``(model, position, contribution)``
+    triples, plus one for the intercept and one for the loss, are summed per
+    ``(model, position)``.
+    """
 
     INTERCEPT, LOSS = -1, -2
 
     def __init__(self, data: DataFrame, rows: int, dim: int):
-        self.data, self.rows, self.dim = data, rows, dim
+        self.view, self.rows, self.dim = _View(data), rows, dim
+
+    def _sql(self, k_models: int) -> str:
+        d = self.dim
+        resid, pieces = [], []
+        for k in range(k_models):
+            w = _weights_sql(k)
+            resid.append(f"aggregate(zip_with(indices, `values`, (i, v) -> get({w}, i) * v), 0D, "
+                         f"(a, b) -> a + b) + get({w}, {d}) - y AS r{k}")
+            pieces.append(f"transform(arrays_zip(indices, `values`), "
+                          f"p -> named_struct('k', {k}, 'j', p.indices, 'c', p.`values` * r{k}))")
+            pieces.append(f"array(named_struct('k', {k}, 'j', {self.INTERCEPT}, 'c', r{k}), "
+                          f"named_struct('k', {k}, 'j', {self.LOSS}, 'c', 0.5D * r{k} * r{k}))")
+        return (f"SELECT k, j, sum(c) AS c FROM (SELECT inline(concat({', '.join(pieces)})) FROM "
+                f"(SELECT indices, `values`, {', '.join(resid)} FROM {{view}})) GROUP BY k, j")
 
     def evaluate(self, models: Sequence[LinearModel], need_loss: Sequence[bool]) -> list[Evaluation]:
-        resid = [(sparse_dot("indices", "values", m.weights) + F.lit(float(m.intercept)) - F.col("y"))
-                 .alias(f"r{k}") for k, m in enumerate(models)]
-        pieces = []
-        for k in range(len(models)):
-            r = F.col(f"r{k}")
-            pieces.append(F.transform(F.arrays_zip("indices", "values"), _pair_contribution(k, r)))
-            pieces.append(F.array(
-                F.struct(F.lit(k).alias("k"), F.lit(self.INTERCEPT).alias("j"), r.alias("c")),
-                F.struct(F.lit(k).alias("k"), F.lit(self.LOSS).alias("j"),
-                         (F.lit(0.5) * r * r).alias("c"))))
-        sums = (self.data.select("indices", "values", "y", *resid)
-                .select(F.inline(F.concat(*pieces)))
-                .groupBy("k", "j").agg(F.sum("c").alias("c"))
-                .collect())
+        sums = self.view.sql(self._sql(len(models)), models).collect()
         grads = [np.zeros(self.dim) for _ in models]
         gbs = [0.0] * len(models)
         losses = [0.0] * len(models)
@@ -276,7 +331,7 @@ class SparsePassEvaluator:
                  gbs[k] / self.rows) for k in range(len(models))]
 
     def release(self) -> None:
-        self.data.unpersist()
+        self.view.release()
 
 
 # ---------------------------------------------------------------------------
