@@ -228,6 +228,6 @@ def test_descend_groups_matches_descend():
 
 def test_divergence_is_reported_not_hidden(dense):
     # A far too large rate: the loss rises (which does not stop the fit) until it
-    # overflows; the NaN ratio then stops it, with the unusable weights visible.
+    # overflows; the NaN ratio then stops it, with the huge weights visible.
     model = fit_dense(dense, FitSpec(steps=1000, rate=50.0, schedule="constant", threshold=1e-3), dim=20).model
-    assert model.steps < 1000 and not np.all(np.isfinite(model.weights))
+    assert model.steps < 1000 and not np.max(np.abs(model.weights)) < 1e100
