@@ -49,8 +49,8 @@ WARM = FitSpec(steps=50, rate=0.1)
 LOSS_TRACE = FitSpec(steps=300, rate=0.1, threshold=0.005, trace=True)
 LASSO_PATH = (0.0, 0.01, 0.02, 0.05, 0.1, 0.2)
 PATH_SPEC = FitSpec(steps=100, rate=0.1, penalty="l1")
-RESTART = FitSpec(steps=60, rate=0.1)
-RESTART_STOPS = (20, 45)
+RESTART = FitSpec(steps=40, rate=0.1)
+RESTART_STOPS = (15, 30)
 HUBER_DELTA = 1.0
 CUSTOM_LOSS = FitSpec(steps=30, rate=0.1)
 ELASTIC_MIX = 0.5
