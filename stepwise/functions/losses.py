@@ -60,7 +60,7 @@ def _huber(delta: float) -> Loss:
     d = f"CAST('{delta!r}' AS DOUBLE)"
     value_sql = (f"CASE WHEN abs({{p}} - {{y}}) <= {d} THEN 0.5 * ({{p}} - {{y}}) * ({{p}} - {{y}}) "
                  f"ELSE {d} * (abs({{p}} - {{y}}) - 0.5 * {d}) END")
-    derivative_sql = f"CASE WHEN abs({{p}} - {{y}}) <= {d} THEN {{p}} - {{y}} ELSE {d} * signum({{p}} - {{y}}) END"
+    derivative_sql = f"CASE WHEN abs({{p}} - {{y}}) <= {d} THEN {{p}} - {{y}} ELSE {d} * sign({{p}} - {{y}}) END"
     return Loss(f"huber({delta})", value, derivative, value_sql, derivative_sql)
 
 

@@ -49,19 +49,24 @@ def rule_sql(penalty: str | SqlRule, w: str, g: str, lam: str, e: str) -> str:
 def descent_sql(source_sql: str, *, dim: int, steps: int, rate: float, penalty: str | SqlRule = "none",
                 reg: float = 0.0, schedule: str = "inv_sqrt", decay: float | None = None,
                 threshold: float | None = None, start: tuple[Sequence[float], float] | None = None,
-                group: str | None = None, output: str = "coefficients") -> str:
+                start_sql: str | None = None, group: str | None = None, output: str = "coefficients",
+                derivative_sql: str = "({p} - {y})", loss_sql: str = "0.5 * ({p} - {y}) * ({p} - {y})") -> str:
     """SQL for one fit (per group): ``output`` is ``coefficients`` (``[group,] coef,
-    value, steps``) or ``trace`` (``step, loss`` for steps 0..T)."""
+    value, steps``) or ``trace`` (``step, loss`` for steps 0..T).
+
+    ``start_sql`` selects a start model (``weights``, ``intercept``) instead of the
+    literal ``start``; ``derivative_sql`` and ``loss_sql`` are the loss's templates
+    over the prediction ``{p}`` and the label ``{y}`` (squared loss by default)."""
     d = dim
     ws = [f"w{j}" for j in range(d)]
     init_w, init_b = start if start is not None else ([0.0] * d, 0.0)
-    resid = " + ".join([f"f.w{j} * x{j}" for j in range(d)] + ["f.b", "- y"]).replace("+ - y", "- y")
-    r = f"({resid})"
+    pred = "(" + " + ".join([f"f.w{j} * x{j}" for j in range(d)] + ["f.b"]) + ")"
+    r = derivative_sql.format(p=pred, y="y")
     step = "(f.t + 1)"
     e = rate_sql(schedule, rate, step, reg, decay)
     lam = num(reg)
     updates = [rule_sql(penalty, f"f.w{j}", f"avg({r} * x{j})", lam, e) + f" AS w{j}" for j in range(d)]
-    loss = f"avg(0.5 * {r} * {r})"
+    loss = f"avg({loss_sql.format(p=pred, y='y')})"
     if threshold is None:
         stop = "false"
     else:
@@ -73,12 +78,18 @@ def descent_sql(source_sql: str, *, dim: int, steps: int, rate: float, penalty:
     g_f = f"f.{group}, " if group else ""
     join = f"JOIN train ON train.{group} = f.{group}" if group else ", train"
     state_cols = ", ".join([f"f.{c}" for c in ["t", *ws, "b", "lw", "stop"]])
-    init_cols = ", ".join([f"{num(v)} AS w{j}" for j, v in enumerate(init_w)])
-    init_from = f"(SELECT DISTINCT {group} FROM train)" if group else "(SELECT 1)"
+    if start_sql is not None:
+        init_cols = ", ".join([f"CAST(weights[{j + 1}] AS DOUBLE) AS w{j}" for j in range(d)])
+        init_b_sql = "CAST(intercept AS DOUBLE)"
+        init_from = f"({start_sql})"
+    else:
+        init_cols = ", ".join([f"{num(v)} AS w{j}" for j, v in enumerate(init_w)])
+        init_b_sql = num(init_b)
+        init_from = f"(SELECT DISTINCT {group} FROM train)" if group else "(SELECT 1)"
     body = f"""
 WITH RECURSIVE train AS ({source_sql}),
 fit AS (
-  SELECT {g_sel}0 AS t, {init_cols}, {num(init_b)} AS b, CAST(NULL AS DOUBLE) AS lw, false AS stop
+  SELECT {g_sel}0 AS t, {init_cols}, {init_b_sql} AS b, CAST(NULL AS DOUBLE) AS lw, false AS stop
   FROM {init_from}
   UNION ALL
   SELECT {g_f}f.t + 1 AS t, {", ".join(updates)}, f.b - {e} * avg({r}) AS b,

@@ -277,6 +277,14 @@ FIT_LOSS_TRACE_SQL = _fit_sql(LOSS_TRACE, output="trace")
 FIT_RESTART_SQL = _fit_sql(RESTART)
 
 
+FIT_WARM_START_SQL = descent_sql(_SRC, dim=DENSE_DIM, steps=WARM.steps, rate=WARM.rate,
+                                 start_sql=latest_model_sql(DENSE, DENSE_DIM))
+
+_HUBER = losses.huber(HUBER_DELTA)
+FIT_CUSTOM_LOSS_SQL = descent_sql(_SRC, dim=DENSE_DIM, steps=CUSTOM_LOSS.steps, rate=CUSTOM_LOSS.rate,
+                                  derivative_sql=_HUBER.derivative_sql, loss_sql=_HUBER.value_sql)
+
+
 def _elastic_sql(w: str, g: str, lam: str, e: str) -> str:
     shrunk = f"({w} - {e} * {lam} * {num(1 - ELASTIC_MIX)} * {w})"
     z = f"({shrunk} - {e} * {g})"

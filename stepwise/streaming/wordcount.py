@@ -213,7 +213,7 @@ def _finish(query: StreamingQuery) -> None:
 
 
 def stream_word_count(spark: SparkSession, landing_dir: str, checkpoint: str, log_dir: str,
-                      files_per_trigger: int | None = 1) -> DataFrame:
+                      files_per_trigger: int | None = None) -> DataFrame:
     """Consume the landed lines, logging changed totals per batch; returns ``word, n``."""
     lines = read_line_stream(spark, landing_dir, files_per_trigger=files_per_trigger)
     _finish(run_change_log(lines, checkpoint, log_dir))
@@ -221,7 +221,7 @@ def stream_word_count(spark: SparkSession, landing_dir: str, checkpoint: str, lo
 
 
 def stream_change_log(spark: SparkSession, landing_dir: str, checkpoint: str, log_dir: str,
-                      files_per_trigger: int | None = 1) -> DataFrame:
+                      files_per_trigger: int | None = None) -> DataFrame:
     """Consume the landed lines; returns the change log ``batch_id, word, n``."""
     lines = read_line_stream(spark, landing_dir, files_per_trigger=files_per_trigger)
     _finish(run_change_log(lines, checkpoint, log_dir))
@@ -229,7 +229,7 @@ def stream_change_log(spark: SparkSession, landing_dir: str, checkpoint: str, lo
 
 
 def stream_totals_upsert(spark: SparkSession, landing_dir: str, checkpoint: str, table_dir: str,
-                         files_per_trigger: int | None = 1) -> DataFrame:
+                         files_per_trigger: int | None = None) -> DataFrame:
     """Consume the landed lines merging totals per batch; returns the latest ``word, n`` table."""
     lines = read_line_stream(spark, landing_dir, files_per_trigger=files_per_trigger)
     _finish(run_totals_upsert(lines, checkpoint, table_dir))
@@ -237,7 +237,7 @@ def stream_totals_upsert(spark: SparkSession, landing_dir: str, checkpoint: str,
 
 
 def stream_running_count(spark: SparkSession, landing_dir: str, checkpoint: str, out_dir: str,
-                         files_per_trigger: int | None = 1) -> DataFrame:
+                         files_per_trigger: int | None = None) -> DataFrame:
     """Consume the landed lines appending running counts; returns ``word, running_count``."""
     lines = read_line_stream(spark, landing_dir, files_per_trigger=files_per_trigger)
     _finish(run_running_count(lines, checkpoint, out_dir))

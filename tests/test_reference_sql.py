@@ -39,6 +39,8 @@ JOBS = [
     (ex.fit_schedule, ex.FIT_SCHEDULE_SQL),
     (ex.fit_xu_schedule, ex.FIT_XU_SCHEDULE_SQL),
     (ex.fit_custom_update, ex.FIT_CUSTOM_UPDATE_SQL),
+    (ex.fit_warm_start, ex.FIT_WARM_START_SQL),
+    (ex.fit_custom_loss, ex.FIT_CUSTOM_LOSS_SQL),
     (ex.fit_loss_trace, ex.FIT_LOSS_TRACE_SQL),
     (ex.lasso_path, ex.LASSO_PATH_SQL),
     (ex.fit_restart_after_stop, ex.FIT_RESTART_SQL),
