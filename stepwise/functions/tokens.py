@@ -19,7 +19,7 @@ Both stay inside the JVM: no Python runs per row.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # ASCII word characters: the class that separates tokens is its complement.
@@ -46,8 +46,27 @@ def leading_empty(low: Column, tokens: Column) -> Column:
 
 
 def split_tokens(text: Column | str) -> Column:
-    """Tokens as Java's ``split("\\W+")`` of the lower-cased text returns them."""
+    """Tokens as Java's ``split("\\W+")`` of the lower-cased text returns them.
+
+    As one expression this repeats the lower-casing and the regex; ``with_tokens``
+    computes each once per row.
+    """
     low = lowered(text)
     tokens = F.regexp_extract_all(low, F.lit(TOKEN_PATTERN), 0)
     return F.when(leading_empty(low, tokens) == 1,
                   F.concat(F.array(F.lit("")), tokens)).otherwise(tokens)
+
+
+def with_tokens(df: DataFrame, text: str, out: str, *, keep_empty: bool, keep: list[str]) -> DataFrame:
+    """``keep`` columns plus ``out``, the row's token list, lower-casing and matching once.
+
+    Each step is its own projection; Catalyst keeps them apart because inlining
+    would repeat non-trivial expressions.
+    """
+    low = df.select(*keep, lowered(text).alias("_low"))
+    words = low.select(*keep, "_low", F.regexp_extract_all("_low", F.lit(TOKEN_PATTERN), 0).alias("_words"))
+    if not keep_empty:
+        return words.select(*keep, F.col("_words").alias(out))
+    lead = leading_empty(F.col("_low"), F.col("_words")) == 1
+    return words.select(*keep, F.when(lead, F.concat(F.array(F.lit("")), F.col("_words")))
+                        .otherwise(F.col("_words")).alias(out))

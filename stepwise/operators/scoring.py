@@ -28,15 +28,17 @@ def predict_dense(examples: DataFrame, model: LinearModel, *, key: str = "exampl
 def predict_sparse(examples: DataFrame, model: LinearModel, *, key: str = "example_id") -> DataFrame:
     """One row per key: ``b + sum of w[index] * value``; null for an invalid vector.
 
-    Rows sharing the key are copies, so the key is deduplicated first. NaN values are
-    scored (giving NaN); a null value, a length mismatch, an index outside the vector
-    or repeated, or a size other than the model's gives null.
+    Rows sharing the key are copies, so each row is scored where it lies and only the
+    small ``(key, prediction)`` pairs are deduplicated: the shuffle carries two
+    numbers per row, not the vectors. NaN values are scored (giving NaN); a null
+    value, a length mismatch, an index outside the vector or repeated, or a size
+    other than the model's gives null.
     """
     reason = sparse_reason(F.lit(0.0), "indices", "values", "size")
     ok = (reason.isNull() | (reason == "nan_value")) & (F.col("size") == model.dim)
     dot = sparse_dot("indices", F.col("values").cast("array<double>"), model.weights)
-    return (examples.select(key, "indices", "values", "size").dropDuplicates([key])
-            .select(key, F.when(ok, dot + F.lit(model.intercept)).cast("double").alias("prediction")))
+    return (examples.select(key, F.when(ok, dot + F.lit(model.intercept)).cast("double").alias("prediction"))
+            .dropDuplicates([key]))
 
 
 def predict_columns(rows: DataFrame, model: LinearModel, columns: Sequence[str],

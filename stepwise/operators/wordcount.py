@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stepwise.functions.tokens import leading_empty, lowered, split_tokens, word_tokens
+from stepwise.functions.tokens import leading_empty, lowered, with_tokens
 
 
 def tokenize_lines(lines: DataFrame, *, keep_empty: bool = True, key: str = "line_id",
@@ -22,18 +22,23 @@ def tokenize_lines(lines: DataFrame, *, keep_empty: bool = True, key: str = "lin
     ``keep_empty`` selects the split list (with its leading or only empty token)
     instead of the non-empty tokens. Null text gives no rows.
     """
-    tokens = split_tokens(text) if keep_empty else word_tokens(text)
-    return (lines.select(key, text)
-            .dropDuplicates([key])
-            .select(key, F.posexplode(tokens).alias("pos", "token")))
+    distinct = lines.select(key, text).dropDuplicates([key])
+    # The outer form infers no "non-empty list" filter, which Catalyst would push
+    # below the projections and so repeat the tokenising; its null row is dropped.
+    return (with_tokens(distinct, text, "_tokens", keep_empty=keep_empty, keep=[key])
+            .select(key, F.posexplode_outer("_tokens").alias("pos", "token"))
+            .where(F.col("pos").isNotNull()))
 
 
 def count_tokens(lines: DataFrame, *, keep_empty: bool = True, text: str = "value",
                  by: list[str] | None = None) -> DataFrame:
     """Occurrences of each distinct token, every row counted: ``[*by], word, n``."""
-    by = by or []
-    tokens = split_tokens(text) if keep_empty else word_tokens(text)
-    return (lines.select(*by, F.explode(tokens).alias("word"))
+    by = list(by or [])
+    # Outer explode: see tokenize_lines. Tokens are never null, so the filter only
+    # drops the row of a line without tokens.
+    return (with_tokens(lines, text, "_tokens", keep_empty=keep_empty, keep=by)
+            .select(*by, F.explode_outer("_tokens").alias("word"))
+            .where(F.col("word").isNotNull())
             .groupBy(*by, "word")
             .agg(F.count(F.lit(1)).alias("n")))
 

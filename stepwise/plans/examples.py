@@ -105,9 +105,11 @@ def dense_examples_validate(spark: SparkSession, data_dir: str, out: str | None
 
 def sparse_examples_validate(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Sparse examples (once per id) a fit leaves out, with the first failing check."""
-    bad = (_sparse(spark, data_dir).dropDuplicates(["example_id"])
+    # Copies share their reason, so only the failing (id, reason) pairs are deduplicated.
+    bad = (_sparse(spark, data_dir)
            .select("example_id", sparse_reason("label", "indices", "values", "size").alias("reason"))
-           .where(F.col("reason").isNotNull()))
+           .where(F.col("reason").isNotNull())
+           .dropDuplicates(["example_id"]))
     out = out or work_path(spark, "sparse_quarantine")
     write_table(bad, out)
     return spark.read.parquet(out)

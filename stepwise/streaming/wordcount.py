@@ -40,7 +40,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.types import StructType
 
-from stepwise.functions.tokens import word_tokens
+from stepwise.functions.tokens import with_tokens
 from stepwise.sinks.tables import write_batch, write_table
 
 # Largest run of consecutive counts emitted as one row before exploding.
@@ -68,7 +68,8 @@ def read_socket_stream(spark: SparkSession, host: str, port: int) -> DataFrame:
 
 def stream_tokens(lines: DataFrame, text: str = "value") -> DataFrame:
     """One row per non-empty token; null lines give none."""
-    return lines.select(F.explode(word_tokens(text)).alias("word"))
+    tokens = with_tokens(lines, text, "_tokens", keep_empty=False, keep=[])
+    return tokens.select(F.explode_outer("_tokens").alias("word")).where(F.col("word").isNotNull())
 
 
 def running_totals(lines: DataFrame, text: str = "value") -> DataFrame:
