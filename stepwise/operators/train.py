@@ -45,7 +45,7 @@ from pyspark.sql import functions as F
 from stepwise.functions import losses as L
 from stepwise.functions.schedules import Schedule, step_rate
 from stepwise.functions.updates import Rule, apply_rule, resolve
-from stepwise.functions.vectors import column_dot, dense_reason, sparse_reason
+from stepwise.functions.vectors import UNROLL_LIMIT, column_dot, dense_reason, sparse_reason
 
 log = logging.getLogger(__name__)
 
@@ -334,6 +334,53 @@ class SparsePassEvaluator:
         self.view.release()
 
 
+# Widest model whose weights travel inside the plan as one array constant (every
+# task receives the plan, so this bounds what each task is sent: 1 MiB of doubles).
+LITERAL_WEIGHTS_LIMIT = 1 << 17
+
+
+class SparseJoinEvaluator:
+    """Sparse passes for models too wide to ship inside the plan.
+
+    The weights of the active models become a ``(k, j, w)`` table joined to the
+    ``(row, position, value)`` pairs: residuals are summed per row, joined back to
+    the pairs and summed per position. Spark picks the join strategy from the
+    tables' sizes at run time; nothing is broadcast by hint.
+    """
+
+    def __init__(self, data: DataFrame, rows: int, dim: int, source: DataFrame):
+        self.rows, self.dim, self.source = rows, dim, source
+        self.data = data.withColumn("rid", F.monotonically_increasing_id()).persist(StorageLevel.MEMORY_AND_DISK)
+        self.pairs = self.data.select("rid", F.inline(F.arrays_zip(F.col("indices").alias("j"),
+                                                                  F.col("values").alias("v"))))
+
+    def evaluate(self, models: Sequence[LinearModel], need_loss: Sequence[bool]) -> list[Evaluation]:
+        spark = self.data.sparkSession
+        weights = spark.createDataFrame(
+            [(k, j, float(w)) for k, m in enumerate(models) for j, w in enumerate(m.weights) if w != 0.0],
+            "k int, j int, w double")
+        dots = (self.pairs.join(weights, "j").groupBy("rid", "k")
+                .agg(F.sum(F.col("v") * F.col("w")).alias("dot")))
+        # Every row gets a residual for every active model, also rows whose stored
+        # positions all have zero weight or that store nothing.
+        intercepts = F.array(*[F.lit(float(m.intercept)) for m in models])
+        resid = (self.data.select("rid", "y", F.posexplode(intercepts).alias("k", "b"))
+                 .join(dots, ["rid", "k"], "left")
+                 .select("rid", "k", (F.coalesce("dot", F.lit(0.0)) + F.col("b") - F.col("y")).alias("r")))
+        grads = (self.pairs.join(resid, "rid").groupBy("k", "j").agg(F.sum(F.col("v") * F.col("r")).alias("c")))
+        extra = resid.groupBy("k").agg(F.sum("r").alias("gb"), F.sum(F.lit(0.5) * F.col("r") * F.col("r")).alias("loss"))
+        out_g = [np.zeros(self.dim) for _ in models]
+        for row in grads.collect():
+            out_g[row["k"]][row["j"]] = row["c"]
+        totals = {row["k"]: row for row in extra.collect()}
+        return [(totals[k]["loss"] / self.rows if need_loss[k] else None, out_g[k] / self.rows,
+                 totals[k]["gb"] / self.rows) for k in range(len(models))]
+
+    def release(self) -> None:
+        self.data.unpersist()
+        self.source.unpersist()
+
+
 # ---------------------------------------------------------------------------
 # Building evaluators from tables
 # ---------------------------------------------------------------------------
@@ -444,6 +491,15 @@ def dense_evaluator(examples: DataFrame, dim: int, *, label: str = "label", feat
     if use_moments:
         return _moments(base, dim)
     ok = F.col("reason").isNull()
+    if loss is L.SQUARED and dim > UNROLL_LIMIT:
+        # Wide vectors: positions and values, so plans do not grow with the width.
+        as_sparse = base.select("y", F.sequence(F.lit(0), F.lit(dim - 1)).alias("indices"),
+                                F.col("f").cast("array<double>").alias("values"), ok.alias("ok"))
+        data = _persisted(as_sparse)
+        rows, dropped = _counted(data)
+        if dim > LITERAL_WEIGHTS_LIMIT:
+            return SparseJoinEvaluator(data.where("ok"), rows, dim, data), dropped
+        return SparsePassEvaluator(data.where("ok"), rows, dim), dropped
     flat = _persisted(base.select("y", ok.alias("ok"),
                                   *[F.get("f", j).cast("double").alias(f"x{j}") for j in range(dim)]))
     rows, dropped = _counted(flat)
@@ -460,6 +516,8 @@ def sparse_evaluator(examples: DataFrame, dim: int, *, label: str = "label", ind
                            reason.isNull().alias("ok"))
     data = _persisted(base)
     rows, dropped = _counted(data)
+    if dim > LITERAL_WEIGHTS_LIMIT:
+        return SparseJoinEvaluator(data.where("ok"), rows, dim, data), dropped
     return SparsePassEvaluator(data.where("ok"), rows, dim), dropped
 
 

@@ -231,3 +231,37 @@ def test_divergence_is_reported_not_hidden(dense):
     # overflows; the NaN ratio then stops it, with the huge weights visible.
     model = fit_dense(dense, FitSpec(steps=1000, rate=50.0, schedule="constant", threshold=1e-3), dim=20).model
     assert model.steps < 1000 and not np.max(np.abs(model.weights)) < 1e100
+
+
+def test_wide_models_use_joined_weights_with_equal_results(spark, monkeypatch):
+    from stepwise.operators import train
+    rng = np.random.default_rng(17)
+    rows = []
+    for _ in range(200):
+        k = int(rng.integers(0, 6))
+        idx = [int(i) for i in rng.choice(30, size=k, replace=False)]
+        vals = [float(v) for v in rng.normal(size=k)]
+        rows.append((float(sum(vals) + rng.normal()), 30, idx, vals))
+    df = spark.createDataFrame(rows, "label double, size int, indices array<int>, values array<double>")
+    specs = [FitSpec(steps=5, rate=0.3), FitSpec(steps=5, rate=0.3, penalty="l1", reg=0.05, threshold=1e-6)]
+    literal = fit_sparse(df, specs, dim=30).models
+    monkeypatch.setattr(train, "LITERAL_WEIGHTS_LIMIT", 10)
+    evaluator, _ = train.sparse_evaluator(df, 30)
+    assert isinstance(evaluator, train.SparseJoinEvaluator)
+    evaluator.release()
+    joined = fit_sparse(df, specs, dim=30).models
+    for a, b in zip(literal, joined):
+        assert a.steps == b.steps
+        _check(a, b.weights, b.intercept)
+
+
+def test_wide_dense_vectors_train_through_positions(spark):
+    rng = np.random.default_rng(23)
+    x = rng.normal(size=(120, 80))
+    y = x[:, :5].sum(axis=1) + rng.normal(size=120)
+    df = spark.createDataFrame([(float(a), [float(v) for v in row]) for a, row in zip(y, x)],
+                               "label double, features array<double>")
+    spec = FitSpec(steps=4, rate=0.05)
+    wide = fit_dense(df, spec, dim=80, method="passes").model
+    moments = fit_dense(df, spec, dim=80, method="moments").model
+    _check(wide, moments.weights, moments.intercept)
