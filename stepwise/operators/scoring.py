@@ -41,6 +41,17 @@ def predict_sparse(examples: DataFrame, model: LinearModel, *, key: str = "examp
             .dropDuplicates([key]))
 
 
+def predict(examples: DataFrame, model: LinearModel, *, features: str = "features", label: str = "label",
+            use_intercept: bool = True) -> DataFrame:
+    """``prediction, label`` for every row: ``w.x (+ b)``; ``use_intercept=False`` scores
+    without the intercept, as the original regression job printed its figure."""
+    x = F.col(features)
+    b = model.intercept if use_intercept else 0.0
+    ok = x.isNotNull() & (F.size(x) == model.dim)
+    return examples.select(F.when(ok, dense_dot(x, model.weights) + F.lit(b)).cast("double").alias("prediction"),
+                           F.col(label))
+
+
 def predict_columns(rows: DataFrame, model: LinearModel, columns: Sequence[str],
                     keep: Sequence[str] = ()) -> DataFrame:
     """``keep..., prediction`` for features held in separate numeric columns."""

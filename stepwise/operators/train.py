@@ -735,3 +735,28 @@ def fit_groups(rows: DataFrame, key: str, columns: Sequence[str], label: str, sp
             })
 
     return sums.where(F.col("n") > 0).mapInPandas(fit_batch, schema)
+
+
+def fit(examples: DataFrame, iterations: int, step_size: float, *, penalty: str | Rule = "none",
+        reg_param: float = 0.0, tol: float | None = None, schedule: Schedule = "inv_sqrt",
+        decay: float | None = None, loss: L.Loss = L.SQUARED, initial: LinearModel | None = None,
+        dim: int | None = None, sparse: bool = False) -> FitResult:
+    """One call for every fit: ``iterations`` steps at most, base rate ``step_size``,
+    stopping early when ``tol`` is set.
+
+    Dense examples have ``label, features``; with ``sparse`` they have ``label, size,
+    indices, values`` and ``dim`` is required. A dense ``dim`` left out is read from
+    the first row.
+    """
+    spec = FitSpec(steps=iterations, rate=step_size, penalty=penalty, reg=reg_param, schedule=schedule,
+                   decay=decay, threshold=tol, initial=initial)
+    if sparse:
+        if dim is None:
+            raise ValueError("sparse fits need dim")
+        return fit_sparse(examples, spec, dim=dim)
+    if dim is None:
+        first = examples.where(F.col("features").isNotNull()).select(F.size("features")).first()
+        if first is None:
+            raise TrainingError("no usable training rows")
+        dim = int(first[0])
+    return fit_dense(examples, spec, dim=dim, loss=loss)

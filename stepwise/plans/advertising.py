@@ -88,14 +88,20 @@ def predict_ad_spend(spark: SparkSession, data_dir: str, model_id: int | None =
     return spark.read.parquet(out)
 
 
-def holdout_metrics(test: DataFrame, model: LinearModel) -> DataFrame:
-    """``test_rows, holdout_mean, holdout_ref`` of a model on test rows."""
+def holdout_metrics(test: DataFrame, model: LinearModel, *, divisor: float = REFERENCE_DIVISOR,
+                    use_intercept: bool = False) -> DataFrame:
+    """``test_rows, holdout_mean, holdout_ref`` of a model on test rows.
+
+    ``holdout_mean`` is the true mean loss with the intercept; ``holdout_ref`` is the
+    summed loss divided by ``divisor``, scored without the intercept unless
+    ``use_intercept`` (the original job's printed figure by default).
+    """
     p = column_dot(ads.FEATURES, model.weights)
     r = p + F.lit(model.intercept) - F.col(ads.LABEL)
-    r0 = p - F.col(ads.LABEL)
+    r0 = p + F.lit(model.intercept if use_intercept else 0.0) - F.col(ads.LABEL)
     return test.agg(F.count(F.lit(1)).alias("test_rows"),
                     F.avg(F.lit(0.5) * r * r).alias("holdout_mean"),
-                    (F.coalesce(F.sum(F.lit(0.5) * r0 * r0), F.lit(0.0)) / REFERENCE_DIVISOR)
+                    (F.coalesce(F.sum(F.lit(0.5) * r0 * r0), F.lit(0.0)) / F.lit(float(divisor)))
                     .alias("holdout_ref"))
 
 

@@ -62,3 +62,17 @@ def test_model_loading_rules(spark):
     for bad in (2, 3, 9):
         with pytest.raises(ModelError):
             load_model(models, target="t", model_id=bad, dim=2)
+
+
+def test_predict_keeps_label_and_can_leave_out_intercept(spark):
+    df = spark.createDataFrame([(3.0, [1.0, 1.0])], "label double, features array<double>")
+    assert tuple(scoring.predict(df, MODEL).first()) == (3.5, 3.0)
+    assert tuple(scoring.predict(df, MODEL, use_intercept=False).first()) == (3.0, 3.0)
+
+
+def test_one_fit_call(spark):
+    from stepwise.operators.train import fit
+    df = spark.createDataFrame([(2.0, [1.0, 0.0]), (-1.0, [0.0, 1.0]), (1.0, [1.0, 1.0]), (3.0, [2.0, 1.0])],
+                               "label double, features array<double>")
+    model = fit(df, 2, 0.1, penalty="l2", reg_param=0.5, schedule="constant").model
+    assert model.steps == 2 and list(model.weights) == pytest.approx([0.386875, 0.114375])
