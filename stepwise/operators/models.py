@@ -29,9 +29,12 @@ def load_model(models: DataFrame, *, target: str, model_id: int | None = None, d
                need_intercept: bool = True) -> LinearModel:
     """Fetch one model for ``target``.
 
-    With ``model_id`` that model is used and must have ``dim`` weights and (by
-    default) an intercept; otherwise it is an error. Without it the latest saved
-    model for the target that passes those checks is used, ties broken by id.
+    With ``model_id`` that model is used and must have ``dim`` weights (when given)
+    and, with ``need_intercept``, an intercept; otherwise it is an error. A model
+    loaded without ``need_intercept`` may have a null intercept (``None``), which
+    scoring turns into null results. Without ``model_id`` the latest saved model
+    for the target with ``dim`` weights, no null weight and an intercept is used,
+    ties broken by id.
     """
     rows = models.where(F.col("target") == target)
     if model_id is not None:
@@ -42,12 +45,10 @@ def load_model(models: DataFrame, *, target: str, model_id: int | None = None, d
     else:
         if dim is not None:
             rows = rows.where(F.size("weights") == dim)
-        if need_intercept:
-            rows = rows.where(F.col("intercept").isNotNull())
+        rows = rows.where(F.col("intercept").isNotNull())
         rows = rows.where(~F.exists("weights", lambda w: w.isNull()))
         found = (rows.orderBy(F.col("saved_at").desc(), F.col("model_id").desc())
                  .select("weights", "intercept").first())
         if found is None:
             raise ModelError(f"no usable saved model for {target}")
-    intercept = found["intercept"]
-    return LinearModel.of(found["weights"], 0.0 if intercept is None else intercept)
+    return LinearModel.of(found["weights"], found["intercept"])

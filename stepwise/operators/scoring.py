@@ -16,12 +16,19 @@ from stepwise.functions.vectors import (column_dot, dense_dot, dense_reason, spa
 from stepwise.operators.train import LinearModel
 
 
+def _intercept(model: LinearModel):
+    """The intercept as a literal; a model saved without one scores null."""
+    if model.intercept is None:
+        return F.lit(None).cast("double")
+    return F.lit(float(model.intercept))
+
+
 def predict_dense(examples: DataFrame, model: LinearModel, *, key: str = "example_id",
                   features: str = "features") -> DataFrame:
     """``key, prediction = w.x + b``; null for a null or wrong-length vector or a null element."""
     x = F.col(features)
     ok = x.isNotNull() & (F.size(x) == model.dim)
-    return examples.select(key, F.when(ok, dense_dot(x, model.weights) + F.lit(model.intercept))
+    return examples.select(key, F.when(ok, dense_dot(x, model.weights) + _intercept(model))
                            .cast("double").alias("prediction"))
 
 
@@ -37,7 +44,7 @@ def predict_sparse(examples: DataFrame, model: LinearModel, *, key: str = "examp
     reason = sparse_reason(F.lit(0.0), "indices", "values", "size")
     ok = (reason.isNull() | (reason == "nan_value")) & (F.col("size") == model.dim)
     dot = sparse_dot("indices", F.col("values").cast("array<double>"), model.weights)
-    return (examples.select(key, F.when(ok, dot + F.lit(model.intercept)).cast("double").alias("prediction"))
+    return (examples.select(key, F.when(ok, dot + _intercept(model)).cast("double").alias("prediction"))
             .dropDuplicates([key]))
 
 
@@ -67,7 +74,7 @@ def usable_dense(examples: DataFrame, dim: int, *, label: str = "label",
 def mean_loss_dense(examples: DataFrame, model: LinearModel, *, label: str = "label",
                     features: str = "features") -> DataFrame:
     """One row: ``rows`` (usable) and ``loss`` = mean of 1/2 r^2, null without rows."""
-    r = dense_dot(features, model.weights) + F.lit(model.intercept) - F.col(label)
+    r = dense_dot(features, model.weights) + _intercept(model) - F.col(label)
     return (usable_dense(examples, model.dim, label=label, features=features)
             .agg(F.count(F.lit(1)).alias("rows"), F.avg(F.lit(0.5) * r * r).alias("loss")))
 
@@ -80,7 +87,7 @@ def mean_gradient_dense(examples: DataFrame, model: LinearModel, *, label: str =
     intercept as position -1) are then averaged per position, combined inside each
     task before the shuffle. The plan's size does not grow with the vector width.
     """
-    r = (dense_dot(features, model.weights) + F.lit(model.intercept) - F.col(label)).alias("r")
+    r = (dense_dot(features, model.weights) + _intercept(model) - F.col(label)).alias("r")
     with_r = usable_dense(examples, model.dim, label=label, features=features).select(features, r)
     pairs = with_r.select(F.inline(F.concat(
         F.transform(features, lambda x, j: F.struct(j.alias("coef"), (x * F.col("r")).alias("c"))),
@@ -99,7 +106,7 @@ def mean_gradient_sparse(examples: DataFrame, model: LinearModel, *, label: str
     usable = examples.where(sparse_reason(label, "indices", "values", "size").isNull()
                             & (F.col("size") == d))
     r = (sparse_dot("indices", F.col("values").cast("array<double>"), model.weights)
-         + F.lit(model.intercept) - F.col(label))
+         + _intercept(model) - F.col(label))
     with_r = usable.select("indices", F.col("values").cast("array<double>").alias("values"), r.alias("r"))
     pairs = with_r.select(F.inline(F.concat(
         F.transform(F.arrays_zip("indices", "values"),

@@ -68,8 +68,10 @@ class LinearModel:
         return LinearModel(np.zeros(dim), 0.0, 0)
 
     @staticmethod
-    def of(weights: Sequence[float], intercept: float, steps: int = 0) -> LinearModel:
-        return LinearModel(np.asarray(weights, dtype=np.float64), float(intercept), steps)
+    def of(weights: Sequence[float], intercept: float | None, steps: int = 0) -> LinearModel:
+        """A model; a null intercept (allowed for scoring only) stays ``None``."""
+        return LinearModel(np.asarray(weights, dtype=np.float64),
+                           None if intercept is None else float(intercept), steps)
 
     @property
     def dim(self) -> int:
@@ -597,7 +599,7 @@ def run_fits(evaluator, dropped: int, specs: FitSpec | Sequence[FitSpec], on_ste
     finally:
         evaluator.release()
     if dropped:
-        log.info("left out %d unusable rows; trained on %d", dropped, evaluator.rows)
+        log.warning("left out %d unusable rows; trained on %d", dropped, evaluator.rows)
     return FitResult([m for m, _ in outcome], evaluator.rows, dropped, [t for _, t in outcome])
 
 

@@ -76,8 +76,16 @@ def _sparse(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, SPARSE)
 
 
-def _model(spark: SparkSession, data_dir: str, target: str, dim: int, model_id: int | None) -> LinearModel:
-    return load_model(read_table(spark, data_dir, "start_models"), target=target, model_id=model_id, dim=dim)
+def _model(spark: SparkSession, data_dir: str, target: str, dim: int, model_id: int | None, *,
+           strict: bool = True) -> LinearModel:
+    """A saved model. Fits need exactly ``dim`` weights and an intercept; scoring
+    (``strict=False``) takes any model given by id and scores rows it cannot score as
+    null. Without an id the latest model fit for the table is used either way."""
+    if strict or model_id is None:
+        return load_model(read_table(spark, data_dir, "start_models"), target=target, model_id=model_id,
+                          dim=dim)
+    return load_model(read_table(spark, data_dir, "start_models"), target=target, model_id=model_id,
+                      need_intercept=False)
 
 
 def model_frame(spark: SparkSession, model: LinearModel) -> DataFrame:
@@ -93,10 +101,12 @@ def _fit(spark: SparkSession, data_dir: str, spec: FitSpec, **kw) -> DataFrame:
 
 # --- validation --------------------------------------------------------------
 
-def dense_examples_validate(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Dense examples a fit leaves out, with the first failing check, as a quarantine table."""
+def dense_examples_validate(spark: SparkSession, data_dir: str, out: str | None = None,
+                            d: int = DENSE_DIM) -> DataFrame:
+    """Dense examples a fit leaves out, with the first failing check, as a quarantine table;
+    ``d`` is the expected vector length."""
     bad = (_dense(spark, data_dir)
-           .select("example_id", dense_reason("label", "features", DENSE_DIM).alias("reason"))
+           .select("example_id", dense_reason("label", "features", d).alias("reason"))
            .where(F.col("reason").isNotNull()))
     out = out or work_path(spark, "dense_quarantine")
     write_table(bad, out)
@@ -120,7 +130,7 @@ def sparse_examples_validate(spark: SparkSession, data_dir: str, out: str | None
 def predict_dense(spark: SparkSession, data_dir: str, model_id: int | None = None,
                   out: str | None = None) -> DataFrame:
     """``example_id, prediction`` for every dense example, written to a table."""
-    model = _model(spark, data_dir, DENSE, DENSE_DIM, model_id)
+    model = _model(spark, data_dir, DENSE, DENSE_DIM, model_id, strict=False)
     out = out or work_path(spark, "dense_predictions")
     write_table(scoring.predict_dense(_dense(spark, data_dir), model), out)
     return spark.read.parquet(out)
@@ -128,19 +138,20 @@ def predict_dense(spark: SparkSession, data_dir: str, model_id: int | None = Non
 
 def predict_sparse(spark: SparkSession, data_dir: str, model_id: int | None = None) -> DataFrame:
     """``example_id, prediction`` once per sparse example id."""
-    model = _model(spark, data_dir, SPARSE, SPARSE_DIM, model_id)
+    model = _model(spark, data_dir, SPARSE, SPARSE_DIM, model_id, strict=False)
     return scoring.predict_sparse(_sparse(spark, data_dir), model)
 
 
 def mean_loss(spark: SparkSession, data_dir: str, model_id: int | None = None) -> DataFrame:
     """``rows, loss``: mean 1/2 r^2 of a saved model over the usable dense examples."""
-    return scoring.mean_loss_dense(_dense(spark, data_dir), _model(spark, data_dir, DENSE, DENSE_DIM, model_id))
+    return scoring.mean_loss_dense(_dense(spark, data_dir),
+                                   _model(spark, data_dir, DENSE, DENSE_DIM, model_id, strict=False))
 
 
 def mean_gradient(spark: SparkSession, data_dir: str, model_id: int | None = None) -> DataFrame:
     """``coef, g``: mean squared-loss gradient of a saved model over usable dense examples."""
     return scoring.mean_gradient_dense(_dense(spark, data_dir),
-                                       _model(spark, data_dir, DENSE, DENSE_DIM, model_id))
+                                       _model(spark, data_dir, DENSE, DENSE_DIM, model_id, strict=False))
 
 
 def mean_gradient_sparse(spark: SparkSession, data_dir: str, model_id: int | None = None) -> DataFrame:

@@ -76,3 +76,28 @@ def test_one_fit_call(spark):
                                "label double, features array<double>")
     model = fit(df, 2, 0.1, penalty="l2", reg_param=0.5, schedule="constant").model
     assert model.steps == 2 and list(model.weights) == pytest.approx([0.386875, 0.114375])
+
+
+def test_scoring_jobs_take_any_saved_model_by_id(spark, small):
+    """A model with a null intercept or another width scores null instead of failing."""
+    import os
+    import tempfile
+
+    from stepwise.plans import examples
+    folder = tempfile.mkdtemp(prefix="models-")
+    for name in ("dense_examples", "sparse_examples"):
+        spark.read.parquet(f"{small}/{name}.parquet").write.parquet(os.path.join(folder, f"{name}.parquet"))
+    # Made-up saved models: one without intercept, one of the wrong width.
+    models = spark.createDataFrame(
+        [(1, "dense_examples", [0.1] * 20, None, "2026-01-01 00:00:00"),
+         (2, "dense_examples", [0.1] * 3, 1.0, "2026-01-02 00:00:00"),
+         (3, "sparse_examples", [0.1] * 4096, None, "2026-01-03 00:00:00")],
+        "model_id long, target string, weights array<double>, intercept double, saved_at string")
+    models.write.parquet(os.path.join(folder, "start_models.parquet"))
+    assert examples.predict_dense(spark, folder, model_id=1).where("prediction IS NOT NULL").count() == 0
+    assert examples.predict_dense(spark, folder, model_id=2).where("prediction IS NOT NULL").count() == 0
+    assert examples.predict_sparse(spark, folder, model_id=3).where("prediction IS NOT NULL").count() == 0
+    row = examples.mean_loss(spark, folder, model_id=2).first()
+    assert row["rows"] == 0 and row["loss"] is None
+    with pytest.raises(ModelError):
+        examples.fit_warm_start(spark, folder, model_id=1)
