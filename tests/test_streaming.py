@@ -7,6 +7,7 @@ import tempfile
 import time
 
 import pytest
+from pyspark.sql import functions as F
 
 from stepwise.sinks.tables import write_batch
 from stepwise.streaming import wordcount as sw
@@ -74,3 +75,15 @@ def test_stream_totals_equal_batch_counts(spark, small):
     totals = sw.stream_word_count(spark, os.path.join(root, "land"), os.path.join(root, "ckpt"),
                                   os.path.join(root, "log"))
     assert sorted(map(tuple, totals.collect())) == sorted(map(tuple, count_tokens(lines, keep_empty=False).collect()))
+
+
+def test_a_very_frequent_word_is_cut_into_chunks(spark, dirs):
+    # Made-up lines: one word repeated past the chunk size, plus a rare one.
+    lines = ["hot " * 1000] * 70 + ["cold hot"]
+    _land(spark, dirs["land"], lines)
+    got = sw.stream_running_count(spark, dirs["land"], dirs["ckpt"], dirs["out"])
+    counts = {r["word"]: (r["n"], r["top"], r["distinct"]) for r in
+              got.groupBy("word").agg(F.count("*").alias("n"), F.max("running_count").alias("top"),
+                                      F.count_distinct("running_count").alias("distinct")).collect()}
+    assert 70001 > sw.RUN_CHUNK
+    assert counts == {"hot": (70001, 70001, 70001), "cold": (1, 1, 1)}
