@@ -96,6 +96,12 @@ def run_change_log(lines: DataFrame, checkpoint: str, log_dir: str, text: str =
     return _start(running_totals(lines, text), checkpoint, mode="update", foreach=emit)
 
 
+def run_console(lines: DataFrame, checkpoint: str, text: str = "value") -> StreamingQuery:
+    """Print each micro-batch's changed totals, for watching a stream by hand."""
+    return (running_totals(lines, text).writeStream.outputMode("update").format("console")
+            .option("checkpointLocation", checkpoint).option("truncate", "false").start())
+
+
 def read_change_log(spark: SparkSession, log_dir: str) -> DataFrame:
     """``batch_id, word, n`` rows of every written micro-batch."""
     return spark.read.parquet(log_dir).select(F.col("batch_id").cast("bigint"), "word", "n")
