@@ -142,3 +142,51 @@ def latest_model_sql(target: str, dim: int) -> str:
     return (f"SELECT weights, intercept FROM start_models WHERE target = '{target}' "
             f"AND len(weights) = {dim} AND list_count(weights) = {dim} AND intercept IS NOT NULL "
             f"ORDER BY saved_at DESC, model_id DESC LIMIT 1")
+
+
+# Usable sparse examples: label present, parallel arrays of equal length, indices
+# inside the vector and distinct, values present and not NaN.
+SPARSE_OK_SQL = ("label IS NOT NULL AND NOT isnan(label) AND len(indices) = len(\"values\") "
+                 "AND len(list_filter(indices, lambda i: i IS NULL OR i < 0 OR i >= size)) = 0 "
+                 "AND len(list_distinct(indices)) = len(indices) "
+                 "AND len(list_filter(\"values\", lambda v: v IS NULL OR isnan(v))) = 0")
+
+
+def sparse_descent_sql(*, dim: int, steps: int, rate: float, penalty: str = "none", reg: float = 0.0,
+                       schedule: str = "inv_sqrt", decay: float | None = None,
+                       table: str = "sparse_examples") -> str:
+    """SQL for a fixed-step fit on sparse examples: ``coef, value, steps``.
+
+    The state row carries the weights as one list. Each step computes every row's
+    residual from the stored pairs, sums ``value * residual`` per position (missing
+    positions count 0) and divides by the number of usable rows.
+    """
+    e = rate_sql(schedule, rate, "(f.t + 1)", reg, decay)
+    w = "f.w[i + 1]"
+    g = "(g.gw[i + 1] / n.n)"
+    update = rule_sql(penalty, w, g, num(reg), e)
+    resid = ("f.b + coalesce(list_sum(list_transform(range(1, len(indices) + 1), "
+             "lambda k: f.w[indices[k] + 1] * vals[k])), 0.0) - y")
+    return f"""
+WITH RECURSIVE train AS (
+  SELECT label AS y, indices, "values" AS vals FROM {table} WHERE size = {dim} AND {SPARSE_OK_SQL}),
+n AS (SELECT CAST(count(*) AS DOUBLE) AS n FROM train),
+fit AS (
+  SELECT 0 AS t, list_transform(range({dim}), lambda i: CAST(0.0 AS DOUBLE)) AS w, CAST(0.0 AS DOUBLE) AS b
+  UNION ALL
+  SELECT f.t + 1, list_transform(range({dim}), lambda i: {update}), f.b - {e} * g.gb / n.n
+  FROM fit f, n, LATERAL (
+    WITH rr AS (SELECT indices, vals, {resid} AS r FROM train),
+         pairs AS (SELECT unnest(indices) AS j, unnest(vals) AS v, r FROM rr),
+         sums AS (SELECT j, sum(v * r) AS c FROM pairs GROUP BY j)
+    SELECT (SELECT list(coalesce(sums.c, 0.0) ORDER BY pos.j)
+            FROM range({dim}) pos(j) LEFT JOIN sums ON sums.j = pos.j) AS gw,
+           (SELECT sum(r) FROM rr) AS gb
+  ) g
+  WHERE f.t < {steps}
+)
+SELECT CAST(generate_subscripts(w, 1) - 1 AS INTEGER) AS coef, unnest(w) + 0.0 AS value,
+       CAST(t AS INTEGER) AS steps FROM fit WHERE t = {steps}
+UNION ALL
+SELECT -1 AS coef, b + 0.0 AS value, CAST(t AS INTEGER) AS steps FROM fit WHERE t = {steps}
+"""

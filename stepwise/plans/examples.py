@@ -26,7 +26,8 @@ from stepwise.operators.checkpointed import fit_resumable
 from stepwise.operators.models import load_model
 from stepwise.operators.train import FitSpec, LinearModel, dense_evaluator, fit_dense, gradient_step
 from stepwise.operators.train import fit_sparse as train_sparse
-from stepwise.plans.descent_sql import dense_source_sql, descent_sql, latest_model_sql, num
+from stepwise.plans.descent_sql import (dense_source_sql, descent_sql, latest_model_sql, num,
+                                         sparse_descent_sql)
 from stepwise.session import work_path
 from stepwise.sinks.tables import write_table
 from stepwise.sources.tables import read_table
@@ -314,6 +315,10 @@ LASSO_PATH_SQL = "\nUNION ALL\n".join(
     + ")"
     for lam in LASSO_PATH)
 
+FIT_SPARSE_SQL = sparse_descent_sql(dim=SPARSE_DIM, steps=SPARSE_FIXED.steps, rate=SPARSE_FIXED.rate)
+FIT_SPARSE_L1_SQL = sparse_descent_sql(dim=SPARSE_DIM, steps=SPARSE_LASSO.steps, rate=SPARSE_LASSO.rate,
+                                       penalty="l1", reg=SPARSE_LASSO.reg)
+
 _DENSE_MODEL = latest_model_sql(DENSE, DENSE_DIM)
 _SPARSE_MODEL = latest_model_sql(SPARSE, SPARSE_DIM)
 _DENSE_OK = ("label IS NOT NULL AND NOT isnan(label) AND features IS NOT NULL AND len(features) = 20 "

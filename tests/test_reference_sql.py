@@ -44,6 +44,8 @@ JOBS = [
     (ex.fit_loss_trace, ex.FIT_LOSS_TRACE_SQL),
     (ex.lasso_path, ex.LASSO_PATH_SQL),
     (ex.fit_restart_after_stop, ex.FIT_RESTART_SQL),
+    (ex.fit_sparse, ex.FIT_SPARSE_SQL),
+    (ex.fit_sparse_l1, ex.FIT_SPARSE_L1_SQL),
 ]
 
 
