@@ -5,6 +5,7 @@ from __future__ import annotations
 from stepwise.functions.ids import row_id_int
 from stepwise.operators.advertising import clean_row_ids, holdout_split, quarantine, valid_rows
 
+# Raw row ids made up for the test, including deliberately malformed ones.
 CASES = {
     '"17"': 17, "17": 17, '1"7': 17, "+17": 17, "-0": 0, "0000017": 17, " 17": None, "17 ": None,
     "12.0": None, "1e3": None, "": None, '""': None, "n/a": None, "#REF!": None, "-": None,
@@ -29,6 +30,7 @@ ADS = "row_id string, market string, tv double, radio double, newspaper double,
 
 
 def test_split_and_quarantine_law(spark):
+    # Made-up advertising rows with a bad id, missing values and an outlier.
     rows = [('"1"', "M", 1.0, 2.0, 3.0, 4.0), ("151", "M", 1.0, 2.0, 3.0, 4.0),
             ("151", "M", 1.0, 2.0, 3.0, 4.0), ("x", "M", 1.0, 2.0, 3.0, 4.0),
             ("2", "N", None, 2.0, 3.0, 4.0), (None, "N", 1.0, 2.0, 3.0, None),

@@ -18,6 +18,7 @@ def _write(path: str, text: str) -> None:
 
 def test_text_files_keep_source_position_and_text(spark):
     root = tempfile.mkdtemp(prefix="text-")
+    # Made-up file contents: empty lines, white space, accents and a carriage return.
     files = {
         "books/a b.txt": ["first", "", "  spaced\tout  ", "İstanbul – ünïcode", "last"],
         "news/x+y.txt": ["only line"],

@@ -27,6 +27,7 @@ def dirs():
 
 
 def test_two_batches_change_log_and_totals(spark, dirs):
+    # Made-up lines, landed as two files.
     _land(spark, dirs["land"], ["a b a"])
     _land(spark, dirs["land"], ["!b a", None])
     log = sw.stream_change_log(spark, dirs["land"], dirs["ckpt"], dirs["out"], files_per_trigger=1)

@@ -26,6 +26,8 @@ def words(text: str) -> list[str]:
     return [t for t in java_split(text) if t]
 
 
+# Made-up lines covering separators, accents, dotted and dotless i, the Kelvin sign
+# and a ligature.
 CASES = [
     ("a b", ["a", "b"], ["a", "b"]),
     ("a b!", ["a", "b"], ["a", "b"]),
