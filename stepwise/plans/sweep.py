@@ -24,6 +24,7 @@ from stepwise.functions.updates import RULES
 from stepwise.operators import advertising as ads
 from stepwise.operators.models import check_model
 from stepwise.operators.train import FitSpec, LinearModel, dense_evaluator, descend, sparse_evaluator
+from stepwise.plans.descent_sql import SPARSE_OK_SQL, ad_valid_sql
 from stepwise.session import work_path
 from stepwise.sinks.tables import write_table
 from stepwise.sources.tables import read_table
@@ -112,3 +113,76 @@ def fit_settings_sweep(spark: SparkSession, data_dir: str, models_out: str | Non
     write_table(spark.createDataFrame(rows, "setting_id bigint, coef int, value double, steps int"),
                 models_out)
     return spark.read.parquet(models_out)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB): every run of fit_settings as one recursive CTE
+# ---------------------------------------------------------------------------
+# Rows of every target become (position, value) lists, dense rows at positions
+# 0..d-1; each state row holds one run's weights as a list, and each step sums
+# every row's residual contributions per position, row by row, with the run's
+# own rule, schedule, threshold and start model. Runs that fail are left out.
+
+_DENSE_OK = ("label IS NOT NULL AND NOT isnan(label) AND features IS NOT NULL AND len(features) = 20 "
+             "AND len(list_filter(features, lambda v: v IS NULL OR isnan(v))) = 0")
+_e = ("(CASE run.schedule WHEN 'inv_sqrt' THEN run.rate / sqrt(f.t + 1) WHEN 'constant' THEN run.rate "
+      "ELSE run.rate * pow(1 + run.reg * run.rate * (f.t + 1), -run.decay) END)")
+_g = "(g.gw[i + 1] / c.n)"
+_w = "f.w[i + 1]"
+_z = f"({_w} - {_e} * {_g})"
+_rule = (f"CASE run.penalty WHEN 'none' THEN {_z} WHEN 'l2' THEN ({_w} - {_e} * ({_g} + run.reg * {_w})) "
+         f"ELSE sign({_z}) * greatest(0.0, abs({_z}) - run.reg * {_e}) END")
+_loss = "(g.loss / c.n)"
+_ratio = f"abs((f.lw - {_loss}) / f.lw)"
+_stop = (f"CASE WHEN run.threshold IS NULL OR isnan(run.threshold) THEN false WHEN f.t = 0 THEN false "
+         f"WHEN f.lw <= 0 THEN true WHEN isnan({_ratio}) THEN true ELSE {_ratio} < run.threshold END")
+_resid = ("f.b + coalesce(list_sum(list_transform(range(1, len(indices) + 1), "
+          "lambda k: f.w[indices[k] + 1] * vals[k])), 0.0) - y")
+SWEEP_SQL = f"""
+WITH RECURSIVE
+train AS (
+  SELECT 'ad_spend' AS target, sales AS y, [0, 1, 2] AS indices, [tv, radio, newspaper] AS vals
+  FROM ({ad_valid_sql()})
+  UNION ALL
+  SELECT 'dense_examples', label, range(0, 20), features FROM dense_examples WHERE {_DENSE_OK}
+  UNION ALL
+  SELECT 'sparse_examples', label, indices, "values" FROM sparse_examples WHERE size = 4096 AND {SPARSE_OK_SQL}),
+counts AS (SELECT target, CAST(count(*) AS DOUBLE) AS n FROM train GROUP BY target),
+dims AS (SELECT * FROM (VALUES ('ad_spend', 3), ('dense_examples', 20), ('sparse_examples', 4096)) d(target, dim)),
+runs AS (
+  SELECT s.setting_id, s.target, s.penalty, s.reg, s.rate, s.schedule, s.decay, s.max_steps, s.threshold,
+         d.dim, m.weights AS w0, m.intercept AS b0
+  FROM fit_settings s JOIN dims d ON d.target = s.target
+  LEFT JOIN start_models m ON m.model_id = s.warm_model_id
+  WHERE (s.warm_model_id IS NULL OR (m.model_id IS NOT NULL AND m.target = s.target AND len(m.weights) = d.dim
+         AND list_count(m.weights) = d.dim AND m.intercept IS NOT NULL))
+    AND s.penalty IN ('none', 'l2', 'l1') AND s.schedule IN ('inv_sqrt', 'constant', 'xu')
+    AND NOT (s.schedule = 'xu' AND (s.decay IS NULL OR isnan(s.decay)))),
+fit AS (
+  SELECT setting_id, 0 AS t,
+         coalesce(CAST(w0 AS DOUBLE[]), list_transform(range(dim), lambda i: CAST(0.0 AS DOUBLE))) AS w,
+         CAST(coalesce(b0, 0.0) AS DOUBLE) AS b, CAST(NULL AS DOUBLE) AS lw, false AS stop
+  FROM runs
+  UNION ALL
+  SELECT f.setting_id, f.t + 1, list_transform(range(run.dim), lambda i: {_rule}),
+         f.b - {_e} * g.gb / c.n, {_loss}, {_stop}
+  FROM fit f JOIN runs run ON run.setting_id = f.setting_id JOIN counts c ON c.target = run.target,
+  LATERAL (
+    WITH rr AS (SELECT indices, vals, {_resid} AS r FROM train WHERE train.target = run.target),
+         pairs AS (SELECT unnest(indices) AS j, unnest(vals) AS v, r FROM rr),
+         sums AS (SELECT j, sum(v * r) AS c FROM pairs GROUP BY j)
+    SELECT (SELECT list(coalesce(sums.c, 0.0) ORDER BY pos.j)
+            FROM range(run.dim) pos(j) LEFT JOIN sums ON sums.j = pos.j) AS gw,
+           (SELECT sum(r) FROM rr) AS gb, (SELECT sum(0.5 * r * r) FROM rr) AS loss
+  ) g
+  WHERE NOT f.stop AND f.t < run.max_steps),
+last AS (
+  SELECT f.setting_id, coalesce(min(f.t) FILTER (WHERE f.stop) - 1, any_value(run.max_steps)) AS steps
+  FROM fit f JOIN runs run USING (setting_id) GROUP BY f.setting_id)
+SELECT f.setting_id, CAST(generate_subscripts(f.w, 1) - 1 AS INTEGER) AS coef, unnest(f.w) + 0.0 AS value,
+       CAST(last.steps AS INTEGER) AS steps
+FROM fit f JOIN last ON last.setting_id = f.setting_id AND f.t = last.steps
+UNION ALL
+SELECT f.setting_id, -1, f.b + 0.0, CAST(last.steps AS INTEGER)
+FROM fit f JOIN last ON last.setting_id = f.setting_id AND f.t = last.steps
+"""

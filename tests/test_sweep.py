@@ -61,3 +61,9 @@ def test_sweep_runs_equal_single_fits(spark, small):
             assert (math.isnan(v) and math.isnan(value)) or value == v or math.isclose(value, v, rel_tol=1e-12)
         checked += 1
     assert checked >= 6
+
+
+def test_sweep_matches_its_sql(spark, small):
+    from conftest import assert_matches_sql, duck_views
+    from stepwise.plans.sweep import SWEEP_SQL, fit_settings_sweep
+    assert_matches_sql(fit_settings_sweep(spark, small), duck_views(small), SWEEP_SQL, rel=1e-9, abs_=1e-9)
