@@ -153,11 +153,22 @@ class MomentEvaluator:
     cancel and turn the stopping test into noise.
     """
 
+    # Above this the moment form of the loss may overflow at another step than the
+    # row-by-row mean does; such losses are recomputed from the rows when available.
+    OVERFLOW_GUARD = 1e290
+
     def __init__(self, n: int, xbar: np.ndarray, ybar: float, cxx: np.ndarray, cxy: np.ndarray,
-                 vy: float):
+                 vy: float, rows: DataFrame | None = None):
         self.rows = int(n)
         self.dim = int(xbar.shape[0])
         self.xbar, self.ybar, self.cxx, self.cxy, self.vy = xbar, float(ybar), cxx, cxy, float(vy)
+        self.source = rows
+
+    def _direct_loss(self, model: LinearModel) -> float:
+        """Mean 1/2 r^2 summed row by row (``y, f`` rows), for losses near overflow."""
+        from stepwise.functions.vectors import dense_dot
+        r = dense_dot("f", model.weights) + F.lit(float(model.intercept)) - F.col("y")
+        return float(self.source.agg(F.avg(F.lit(0.5) * r * r)).first()[0])
 
     @staticmethod
     def moment_aggregates(xs: Sequence[Column], y: Column) -> list[Column]:
@@ -197,6 +208,8 @@ class MomentEvaluator:
                 loss = None
                 if want:
                     loss = float(0.5 * (w @ cw - 2.0 * (w @ self.cxy) + self.vy) + 0.5 * mean_r * mean_r)
+                    if self.source is not None and not abs(loss) < self.OVERFLOW_GUARD:
+                        loss = self._direct_loss(m)
                 out.append((loss, grad, mean_r))
         return out
 
@@ -400,7 +413,9 @@ def _moments(base: DataFrame, dim: int) -> tuple[MomentEvaluator, int]:
                            *[F.when(ok, F.get("f", j).cast("double")).alias(f"x{j}") for j in range(dim)])
         aggs = MomentEvaluator.moment_aggregates([F.col(f"x{j}") for j in range(dim)], F.col("y"))
         row = flat.agg(*aggs, F.count(F.when(~F.col("ok"), F.lit(1))).alias("dropped")).first()
-        return MomentEvaluator.from_sums(row, dim), int(row["dropped"])
+        ev = MomentEvaluator.from_sums(row, dim)
+        ev.source = base.where(ok).select("y", "f")
+        return ev, int(row["dropped"])
     k = dim + 1
     rows = base.select(F.when(ok, F.col("y")).alias("y"),
                        F.when(ok, F.col("f").cast("array<double>")).alias("f"))
@@ -418,7 +433,8 @@ def _moments(base: DataFrame, dim: int) -> tuple[MomentEvaluator, int]:
         raise TrainingError("no usable training rows")
     mean = s1 / n
     cov = (m2 + between - n * np.outer(mean, mean)) / n
-    return MomentEvaluator(n, mean[:dim], mean[dim], cov[:dim, :dim], cov[:dim, dim], cov[dim, dim]), dropped
+    return MomentEvaluator(n, mean[:dim], mean[dim], cov[:dim, :dim], cov[:dim, dim], cov[dim, dim],
+                           rows=base.where(ok).select("y", "f")), dropped
 
 
 def _batch_moments(dim: int):
