@@ -6,10 +6,10 @@ table's id.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stepwise.llm import decontamination, licenses, mixing, url_reputation
+from stepwise.llm import decontamination, language, licenses, mixing, url_reputation
 from stepwise.sources.tables import read_table
 
 URL_RULES = (
@@ -56,3 +56,16 @@ def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select(
         "doc_id", "n_words", n_hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"))
+
+
+def held_out(doc_id: str = "doc_id") -> Column:
+    """A fixed fifth of the documents that no model learns from."""
+    return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 5 == 0
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document, learnt from the documents that are not held out."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    model = language.fit_languages(docs.where(~held_out()))
+    found = language.label_languages(docs, model)
+    return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score", "spans")
