@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stepwise.llm import decontamination, language, licenses, mixing, url_reputation
+from stepwise.llm import decontamination, language, licenses, line_quality, mixing, url_reputation
 from stepwise.sources.tables import read_table
 
 URL_RULES = (
@@ -69,3 +69,18 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     model = language.fit_languages(docs.where(~held_out()))
     found = language.label_languages(docs, model)
     return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score", "spans")
+
+
+def labelled_documents(spark: SparkSession, data_dir: str, label: str) -> DataFrame:
+    """Texts with a label that models may learn from."""
+    docs = read_table(spark, data_dir, "documents").where(~held_out()).select("doc_id", "text")
+    labels = read_table(spark, data_dir, "labels").where(~held_out() & F.col(label).isNotNull())
+    return docs.join(labels.select("doc_id", label), "doc_id")
+
+
+def line_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of every document; 1 means good. Below 0.3 a document counts as bad."""
+    model = line_quality.fit_line_quality(labelled_documents(spark, data_dir, "quality"))
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    scored = docs.select("doc_id", held_out().alias("held_out"), line_quality.quality(F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
