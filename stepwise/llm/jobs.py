@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stepwise.llm import decontamination, language, licenses, line_quality, mixing, url_reputation
+from stepwise.llm import decontamination, language, licenses, line_quality, mixing, toxicity, url_reputation
 from stepwise.sources.tables import read_table
 
 URL_RULES = (
@@ -84,3 +84,11 @@ def line_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     scored = docs.select("doc_id", held_out().alias("held_out"), line_quality.quality(F.col("text"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document; 1 means toxic."""
+    model = toxicity.fit_toxicity(labelled_documents(spark, data_dir, "toxic"))
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    scored = docs.select("doc_id", held_out().alias("held_out"), toxicity.toxicity(F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
