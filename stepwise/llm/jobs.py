@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stepwise.llm import decontamination, language, licenses, line_quality, mixing, toxicity, url_reputation
+from stepwise.llm import personal_data as personal_data_model
 from stepwise.sources.tables import read_table
 
 URL_RULES = (
@@ -92,3 +93,20 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     scored = docs.select("doc_id", held_out().alias("held_out"), toxicity.toxicity(F.col("text"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document: counts by kind, a digest of the rules' spans, and all spans."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    model = personal_data_model.fit_segments(docs)
+    found = docs.select("doc_id", personal_data_model.personal_spans(F.col("text"), model).alias("_found"))
+
+    def joined(spans: str) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("_found.rules", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    counts = [count(kind) for kind in personal_data_model.KINDS]
+    return found.select("doc_id", *counts, F.sha2(joined("_found.rules"), 256).alias("base_sha256"),
+                        joined("_found.all").alias("spans"))

@@ -6,8 +6,7 @@ text compresses alike with either, and every byte that the toxic dictionary save
 evidence. A logistic curve over the bytes saved, fitted on labelled texts, sets how many
 make a document toxic.
 
-Only words that begin like one of the toxic part, and like none of the ordinary part,
-can be what sets a text apart. A vectorised look at the whole text finds the windows
+Only words that begin like one of the toxic part can be what sets a text apart. A vectorised look at the whole text finds the windows
 around them; a text's windows are compressed together, once with each dictionary.
 """
 
@@ -27,7 +26,7 @@ from stepwise.llm.words import blocks
 RUN = 5
 _TABLE_BITS = 20
 #: A window: this many bytes before and after the start of a telling run.
-BEFORE, AFTER = 6, 18
+BEFORE, AFTER = 1, 11
 _fold = np.arange(256, dtype=np.uint8)
 _fold[65:91] += 32
 _fold[[*range(9, 14), *b".,;:!?\"'()"]] = 32
@@ -35,7 +34,7 @@ _fold[[*range(9, 14), *b".,;:!?\"'()"]] = 32
 
 @dataclass
 class ToxicityModel:
-    """Dictionary contents, and the logistic curve over 1 and the two savings."""
+    """Dictionary contents, and the logistic curve over 1 and the saving."""
 
     ordinary: bytes
     toxic: bytes
@@ -66,15 +65,14 @@ class Scorer:
         self.model = model
         self.plain, self.both = _compressor(model.ordinary), _compressor(model.ordinary + model.toxic)
         # A known passage in front keeps short inputs compressible, so that every saved byte shows.
-        self.known = model.ordinary[-200:-100]
+        self.known = model.ordinary[-600:-200]
         self.telling = np.zeros(1 << _TABLE_BITS, dtype=bool)
         toxic = np.frombuffer(model.toxic, np.uint8)
         self.telling[_runs(toxic)[toxic[:max(len(toxic) - RUN + 1, 0)] == 32]] = True
-        self.telling[_runs(np.frombuffer(model.ordinary, np.uint8))] = False
 
     def savings(self, texts: pa.Array) -> np.ndarray:
-        """Bytes that the toxic dictionary saves on each text's telling windows, and per 100 bytes of them (logs)."""
-        out = np.zeros((len(texts), 2))
+        """Log of the bytes that the toxic dictionary saves on each text's telling windows."""
+        out = np.zeros(len(texts))
         for block in blocks(texts):
             data = _fold[block.data]
             at = np.flatnonzero(self.telling[_runs(data)])
@@ -89,8 +87,8 @@ class Scorer:
                 windows[row].append(data[start:done].tobytes())
             for row, found in windows.items():
                 passage = self.known + b"".join(found)
-                saved = max(len(self.plain.compress(passage)) - len(self.both.compress(passage)), 0)
-                out[block.first_row + row] = saved, 100 * saved / len(passage)
+                out[block.first_row + row] = max(
+                    len(self.plain.compress(passage)) - len(self.both.compress(passage)), 0)
         return np.log1p(out)
 
     def scores(self, texts: pa.Array) -> np.ndarray:
@@ -146,18 +144,18 @@ def fit_toxicity(labelled: DataFrame, *, text: str = "text", label: str = "toxic
     telling = sorted(_telling_words(toxic, ordinary, least_contexts, ratio))
     passages = [f" {' '.join(found[i:i + 8])} ".encode() for found in ordinary for i in range(0, len(found), 40)]
     repeated = [f" {word} ".encode() for word in telling]
-    model = ToxicityModel(_dictionary(passages, ordinary_size), b"".join(repeated)[:toxic_size], np.array([-5.0, 0, 0]))
+    model = ToxicityModel(_dictionary(passages, ordinary_size), b"".join(repeated)[:toxic_size], np.array([-5.0, 0.0]))
     if not telling or not check:
         return model
     x = np.column_stack((np.ones(len(check)), Scorer(model).savings(pa.array([r["text"] for r in check]))))
     y = np.array([r["label"] for r in check], dtype=float)
     weight = np.array([max(sizes.get(k, 0), 1) / max((y == k).sum(), 1) for k in (0, 1)])[y.astype(int)]
     weight *= len(y) / weight.sum()
-    curve = np.zeros(3)
+    curve = np.zeros(2)
     for _ in range(100):  # Newton steps for the regularised logistic likelihood, none longer than 0.5
         p = 1 / (1 + np.exp(-np.clip(x @ curve, -500, 500)))
         slope = x.T @ (weight * (y - p)) - 0.1 * curve
-        step = np.linalg.solve((x * (weight * p * (1 - p))[:, None]).T @ x + 0.1 * np.eye(3), slope)
+        step = np.linalg.solve((x * (weight * p * (1 - p))[:, None]).T @ x + 0.1 * np.eye(2), slope)
         curve += step * min(1.0, 0.5 / max(np.linalg.norm(step), 1e-12))
     return ToxicityModel(model.ordinary, model.toxic, curve)
 
