@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stepwise.llm import decontamination, language, licenses, line_quality, mixing, toxicity, url_reputation
+from stepwise.llm import decontamination, language, licenses, line_quality, mixing, signature_trees, toxicity, url_reputation
 from stepwise.llm import personal_data as personal_data_model
 from stepwise.sources.tables import read_table
 
@@ -68,8 +68,9 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Language of every document, learnt from the documents that are not held out."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
     model = language.fit_languages(docs.where(~held_out()))
-    found = language.label_languages(docs, model)
-    return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score", "spans")
+    found = docs.select("doc_id", language.language_of(F.col("text"), model).alias("_found"))
+    return found.select("doc_id", held_out().alias("held_out"), F.col("_found.lang").alias("lang_pred"),
+                        F.col("_found.share").alias("score"), "_found.spans")
 
 
 def labelled_documents(spark: SparkSession, data_dir: str, label: str) -> DataFrame:
@@ -110,3 +111,8 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = [count(kind) for kind in personal_data_model.KINDS]
     return found.select("doc_id", *counts, F.sha2(joined("_found.rules"), 256).alias("base_sha256"),
                         joined("_found.all").alias("spans"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents whose sets of four-word runs overlap by at least 85 per cent."""
+    return signature_trees.near_copies(read_table(spark, data_dir, "documents"), n=4, percent=85)

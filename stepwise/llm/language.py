@@ -16,7 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stepwise.llm.words import Block, blocks
@@ -161,9 +161,9 @@ def viterbi(scores: list[np.ndarray], penalty: float) -> list[np.ndarray]:
     return out
 
 
-def _label(batch: pa.RecordBatch, model: LanguageModel, penalty: float) -> pa.RecordBatch:
-    """Replace the text by the language, its share of the letters, and the spans."""
-    n = len(batch)
+def _label(texts: pa.Array, model: LanguageModel, penalty: float) -> pa.StructArray:
+    """The language of each text, its share of the letters, and the spans."""
+    n = len(texts)
     letters = np.zeros((n, len(model.languages)))
     spans: list[list[dict]] = [[] for _ in range(n)]
     hard: list[tuple[int, np.ndarray, np.ndarray, np.ndarray]] = []
@@ -174,7 +174,7 @@ def _label(batch: pa.RecordBatch, model: LanguageModel, penalty: float) -> pa.Re
         for a, b in zip([0, *change], [*change, len(labels)]):
             spans[row].append({"start": int(starts[a]), "end": int(ends[b - 1]), "lang": model.languages[labels[a]]})
 
-    for block in blocks(batch["text"]):
+    for block in blocks(texts):
         scores, starts, ends = _word_scores(block, model)
         if not len(scores) or not model.languages:
             continue
@@ -203,28 +203,24 @@ def _label(batch: pa.RecordBatch, model: LanguageModel, penalty: float) -> pa.Re
     winner = letters.argmax(axis=1) if model.languages else np.zeros(n, int)
     names = [model.languages[w] if f else UNKNOWN for w, f in zip(winner, found)]
     share = np.divide(letters.max(axis=1, initial=0), total, out=np.zeros(n), where=found)
-    ascii_letters = pa.compute.match_substring_regex(batch["text"], "[A-Za-z]").to_pylist()
+    ascii_letters = pa.compute.match_substring_regex(texts, "[A-Za-z]").to_pylist()
     for row in np.flatnonzero(found):  # other characters than letters may have looked like words
-        if not ascii_letters[row] and not any(c.isalpha() for c in batch["text"][row].as_py()):
+        if not ascii_letters[row] and not any(c.isalpha() for c in texts[row].as_py()):
             names[row], share[row], spans[row] = UNKNOWN, 0.0, []
-    kept = [c for c in batch.schema.names if c != "text"]
     kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("lang", pa.string())]))
-    return pa.RecordBatch.from_arrays(
-        [*(batch[c] for c in kept), pa.array(names, pa.string()), pa.array(share), pa.array(spans, kind)],
-        names=[*kept, "lang_pred", "score", "spans"])
+    return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(share), pa.array(spans, kind)],
+                                      names=["lang", "share", "spans"])
 
 
-def label_languages(docs: DataFrame, model: LanguageModel, *, doc_id: str = "doc_id", text: str = "text",
-                    penalty: float = 12.0) -> DataFrame:
-    """The language of each document: ``doc_id, lang_pred, score, spans``, one row per input row.
+def language_of(text: Column, model: LanguageModel, *, penalty: float = 12.0) -> Column:
+    """``struct(lang, share, spans)`` for each text.
 
-    ``lang_pred`` has the most letters, ``score`` is its share of them, and ``spans`` are
-    the stretches in one language as character ranges. Texts that are null or have no
-    letter are ``und`` with score 0 and no spans. Ties go to the first language by name.
+    ``lang`` has the most letters, ``share`` is its share of them, and ``spans`` are the
+    stretches in one language as character ranges. Texts that are null or have no letter
+    are ``und`` with share 0 and no spans. Ties go to the first language by name.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    given = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-    kind = given.schema["doc_id"].dataType.simpleString()
-    return given.mapInArrow(
-        lambda batches: (_label(batch, shared.value, penalty) for batch in batches),
-        f"doc_id {kind}, lang_pred string, score double, spans array<struct<start:bigint,end:bigint,lang:string>>")
+    @F.arrow_udf("struct<lang:string,share:double,spans:array<struct<start:bigint,end:bigint,lang:string>>>")
+    def compute(texts: pa.Array) -> pa.Array:
+        return _label(texts, model, penalty)
+
+    return compute(text)

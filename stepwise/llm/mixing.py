@@ -67,19 +67,12 @@ def _prefix(level: int) -> Column:
     return F.shiftrightunsigned("_hash", 64 - LEVEL_BITS * level) if level else F.lit(0).cast("long")
 
 
-def mix_sources(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text", source: str = "source",
-                weights: Sequence[float] = (1, 2, 3), max_repeats: int = 3, seed: int = 42) -> DataFrame:
-    """How often the mix takes each document.
+def _hash(doc_id: Column, seed: int) -> Column:
+    return F.xxhash64(doc_id, F.lit(seed))
 
-    Returns ``doc_id, size, source_size, target, copies``, one row per input row.
-    Null texts and texts without words have size 0; they are taken like others but add
-    no words. Rows equal in ``doc_id`` and source share one hash and are taken together.
-    A null source is a source of its own. An empty table gives an empty result; other
-    columns of ``docs`` are ignored. The same input always gives the same mix.
-    """
-    sized = saved(docs.select(
-        F.col(doc_id).alias("doc_id"), F.col(source).alias("source"), word_count(F.col(text)).alias("size"),
-        F.xxhash64(F.col(doc_id), F.lit(seed)).alias("_hash")), "mix-sizes")
+
+def _thresholds(sized: DataFrame, weights: Sequence[float], max_repeats: int) -> DataFrame:
+    """Each source's whole copies and hash threshold, from ``source, size, _hash``."""
     totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     share = F.col("target") / F.col("source_size")
     plan = source_targets(totals, weights, max_repeats).withColumn(
@@ -106,8 +99,41 @@ def mix_sources(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text",
             # Without a boundary the budget covers the bucket whole: the edge moves past its end.
             F.when(F.col("_at").isNotNull(), F.col("_edge") * (1 << LEVEL_BITS) + F.col("_at._bucket") + nearer)
             .otherwise((F.col("_edge") + 1) * (1 << LEVEL_BITS)).alias("_edge")), "mix-targets")
+    return plan.withColumnRenamed("source", "_source")
+
 
-    chosen = plan.withColumnRenamed("source", "_source")
+def _copies() -> Column:
+    return (F.col("_whole") + (_prefix(LEVELS) < F.col("_edge")).cast("int")).cast("int")
+
+
+def mix_sources(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text", source: str = "source",
+                weights: Sequence[float] = (1, 2, 3), max_repeats: int = 3, seed: int = 42) -> DataFrame:
+    """How often the mix takes each document.
+
+    Returns ``doc_id, size, source_size, target, copies``, one row per input row.
+    Null texts and texts without words have size 0; they are taken like others but add
+    no words. Rows equal in ``doc_id`` and source share one hash and are taken together.
+    A null source is a source of its own. An empty table gives an empty result; other
+    columns of ``docs`` are ignored. The same input always gives the same mix.
+    """
+    sized = saved(docs.select(F.col(doc_id).alias("doc_id"), F.col(source).alias("source"),
+                              word_count(F.col(text)).alias("size"), _hash(F.col(doc_id), seed).alias("_hash")), "mix-sizes")
+    chosen = _thresholds(sized, weights, max_repeats)
     return sized.join(chosen, sized.source.eqNullSafe(chosen._source)).select(
-        "doc_id", "size", "source_size", "target",
-        (F.col("_whole") + (_prefix(LEVELS) < F.col("_edge")).cast("int")).cast("int").alias("copies"))
+        "doc_id", "size", "source_size", "target", _copies().alias("copies"))
+
+
+def take_mix(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text", source: str = "source",
+             weights: Sequence[float] = (1, 2, 3), max_repeats: int = 3, seed: int = 42) -> DataFrame:
+    """The mixed documents themselves, in the columns of ``docs``: each row as often as the mix takes it.
+
+    The texts stay where they are read; only the thresholds, one row per source, are joined.
+    """
+    sized = saved(docs.select(F.col(source).alias("source"), word_count(F.col(text)).alias("size"),
+                              _hash(F.col(doc_id), seed).alias("_hash")), "mix-sizes")
+    chosen = _thresholds(sized, weights, max_repeats)
+    columns = docs.columns
+    return docs.withColumn("_hash", _hash(F.col(doc_id), seed)).join(
+        chosen.select("_source", "_whole", "_edge"), F.col(source).eqNullSafe(F.col("_source"))).withColumn(
+        "_copies", _copies()).where("_copies > 0").withColumn(
+        "_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*columns)
