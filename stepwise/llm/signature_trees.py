@@ -47,7 +47,8 @@ def _sets(texts: pa.Array, n: int):
     for block in blocks(texts):
         values, bounds = shingles(words(block, NON_SPACE), n)
         for a, b in zip(bounds, bounds[1:]):
-            yield np.unique(values[a:b])
+            grams = np.sort(values[a:b])
+            yield grams[np.append(grams[1:] != grams[:-1], True)] if b > a else grams
 
 
 def _set_id(grams: np.ndarray) -> bytes:
@@ -58,11 +59,10 @@ def _keys(grams: np.ndarray) -> np.ndarray:
     """Routing keys; long sets are hashed in pieces."""
     low = np.full(len(_FACTORS), 0xFFFFFFFF, dtype=np.uint32)
     short = (grams >> np.uint64(32)).astype(np.uint32)
-    for at in range(0, len(short), 512):
-        part = short[at:at + 512, None] * _FACTORS
-        part += _OFFSETS
-        part ^= part >> np.uint32(15)
-        np.minimum(low, part.min(axis=0), out=low)
+    for at in range(0, len(short), 1024):
+        part = short[at:at + 1024] * _FACTORS[:, None]
+        part ^= _OFFSETS[:, None]
+        np.minimum(low, part.min(axis=1), out=low)
     own = low.reshape(HASHES_PER_KEY, KEYS).astype(np.uint64)
     return mix((own * _KEY_FACTORS).sum(axis=0, dtype=np.uint64) + np.arange(KEYS, dtype=np.uint64)).view(np.int64)
 
