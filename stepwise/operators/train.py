@@ -227,10 +227,10 @@ def _weights_sql(k: int) -> str:
 
 
 class _View:
-    """A persisted DataFrame registered under a unique temporary view name."""
+    """Usable rows of a persisted table, registered under a unique temporary view name."""
 
-    def __init__(self, df: DataFrame):
-        self.df = df
+    def __init__(self, df: DataFrame, persisted: DataFrame):
+        self.df, self.persisted = df, persisted
         self.name = f"stepwise_pass_{uuid.uuid4().hex}"
         df.createOrReplaceTempView(self.name)
 
@@ -240,7 +240,7 @@ class _View:
 
     def release(self) -> None:
         self.df.sparkSession.catalog.dropTempView(self.name)
-        self.df.unpersist()
+        self.persisted.unpersist()
 
 
 class DensePassEvaluator:
@@ -252,7 +252,7 @@ class DensePassEvaluator:
     """
 
     def __init__(self, flat: DataFrame, rows: int, dim: int, loss: L.Loss):
-        self.view, self.rows, self.dim, self.loss = _View(flat), rows, dim, loss
+        self.view, self.rows, self.dim, self.loss = _View(flat.where("ok"), flat), rows, dim, loss
         self.xs = [F.col(f"x{j}") for j in range(dim)]
 
     def _sql(self, k_models: int, need_loss: Sequence[bool]) -> str:
@@ -304,33 +304,49 @@ class DensePassEvaluator:
 class SparsePassEvaluator:
     """One aggregation per evaluation over persisted ``y, indices, values`` rows.
 
-    Each pass is one parameterised SQL statement: the residual of every row is a
-    dot product with the bound weight array, and ``(model, position, contribution)``
-    triples, plus one for the intercept and one for the loss, are summed per
-    ``(model, position)``.
+    The prediction of every row is a dot product with the bound weight array. The
+    loss's derivative there gives ``(model, position, contribution)`` triples, which are
+    summed per ``(model, position)`` with one more for the intercept and one for the
+    loss. The plan does not grow with the width.
     """
 
     INTERCEPT, LOSS = -1, -2
 
-    def __init__(self, data: DataFrame, rows: int, dim: int):
-        self.view, self.rows, self.dim = _View(data), rows, dim
+    def __init__(self, data: DataFrame, rows: int, dim: int, loss: L.Loss = L.SQUARED):
+        self.view, self.rows, self.dim, self.loss = _View(data.where("ok"), data), rows, dim, loss
 
-    def _sql(self, k_models: int) -> str:
-        d = self.dim
-        resid, pieces = [], []
+    def _predictions_sql(self, k_models: int) -> str:
+        found = []
         for k in range(k_models):
             w = _weights_sql(k)
-            resid.append(f"aggregate(zip_with(indices, `values`, (i, v) -> get({w}, i) * v), 0D, "
-                         f"(a, b) -> a + b) + get({w}, {d}) - y AS r{k}")
+            found.append(f"aggregate(zip_with(indices, `values`, (i, v) -> get({w}, i) * v), 0D, "
+                         f"(a, b) -> a + b) + get({w}, {self.dim}) AS p{k}")
+        return f"SELECT indices, `values`, y, {', '.join(found)} FROM {{view}}"
+
+    def _sums(self, models: Sequence[LinearModel]) -> DataFrame:
+        if self.loss.value_sql and self.loss.derivative_sql:
+            slopes = [f"{self.loss.derivative_sql.format(p=f'p{k}', y='y')} AS r{k}, "
+                      f"{self.loss.value_sql.format(p=f'p{k}', y='y')} AS l{k}" for k in range(len(models))]
+            inner = f"SELECT indices, `values`, {', '.join(slopes)} FROM ({self._predictions_sql(len(models))})"
+            return self.view.sql(f"SELECT k, j, sum(c) AS c FROM (SELECT inline({self._pieces(len(models))}) "
+                                 f"FROM ({inner})) GROUP BY k, j", models)
+        y = F.col("y")
+        slopes = [c for k in range(len(models)) for c in (
+            self.loss.derivative(F.col(f"p{k}"), y).alias(f"r{k}"), self.loss.value(F.col(f"p{k}"), y).alias(f"l{k}"))]
+        rows = self.view.sql(self._predictions_sql(len(models)), models).select("indices", "values", *slopes)
+        return rows.select(F.expr(f"inline({self._pieces(len(models))})")).groupBy("k", "j").agg(F.sum("c").alias("c"))
+
+    def _pieces(self, k_models: int) -> str:
+        pieces = []
+        for k in range(k_models):
             pieces.append(f"transform(arrays_zip(indices, `values`), "
                           f"p -> named_struct('k', {k}, 'j', p.indices, 'c', p.`values` * r{k}))")
             pieces.append(f"array(named_struct('k', {k}, 'j', {self.INTERCEPT}, 'c', r{k}), "
-                          f"named_struct('k', {k}, 'j', {self.LOSS}, 'c', 0.5D * r{k} * r{k}))")
-        return (f"SELECT k, j, sum(c) AS c FROM (SELECT inline(concat({', '.join(pieces)})) FROM "
-                f"(SELECT indices, `values`, {', '.join(resid)} FROM {{view}})) GROUP BY k, j")
+                          f"named_struct('k', {k}, 'j', {self.LOSS}, 'c', l{k}))")
+        return f"concat({', '.join(pieces)})"
 
     def evaluate(self, models: Sequence[LinearModel], need_loss: Sequence[bool]) -> list[Evaluation]:
-        sums = self.view.sql(self._sql(len(models)), models).collect()
+        sums = self._sums(models).collect()
         grads = [np.zeros(self.dim) for _ in models]
         gbs = [0.0] * len(models)
         losses = [0.0] * len(models)
@@ -363,9 +379,9 @@ class SparseJoinEvaluator:
     tables' sizes at run time; nothing is broadcast by hint.
     """
 
-    def __init__(self, data: DataFrame, rows: int, dim: int, source: DataFrame):
-        self.rows, self.dim, self.source = rows, dim, source
-        self.data = data.withColumn("rid", F.monotonically_increasing_id()).persist(StorageLevel.MEMORY_AND_DISK)
+    def __init__(self, source: DataFrame, rows: int, dim: int, loss: L.Loss = L.SQUARED):
+        self.rows, self.dim, self.source, self.loss = rows, dim, source, loss
+        self.data = source.where("ok").withColumn("rid", F.monotonically_increasing_id()).persist(StorageLevel.MEMORY_AND_DISK)
         self.pairs = self.data.select("rid", F.inline(F.arrays_zip(F.col("indices").alias("j"),
                                                                   F.col("values").alias("v"))))
 
@@ -379,11 +395,13 @@ class SparseJoinEvaluator:
         # Every row gets a residual for every active model, also rows whose stored
         # positions all have zero weight or that store nothing.
         intercepts = F.array(*[F.lit(float(m.intercept)) for m in models])
-        resid = (self.data.select("rid", "y", F.posexplode(intercepts).alias("k", "b"))
+        found = (self.data.select("rid", "y", F.posexplode(intercepts).alias("k", "b"))
                  .join(dots, ["rid", "k"], "left")
-                 .select("rid", "k", (F.coalesce("dot", F.lit(0.0)) + F.col("b") - F.col("y")).alias("r")))
+                 .select("rid", "k", "y", (F.coalesce("dot", F.lit(0.0)) + F.col("b")).alias("p")))
+        resid = found.select("rid", "k", self.loss.derivative(F.col("p"), F.col("y")).alias("r"),
+                             self.loss.value(F.col("p"), F.col("y")).alias("l"))
         grads = (self.pairs.join(resid, "rid").groupBy("k", "j").agg(F.sum(F.col("v") * F.col("r")).alias("c")))
-        extra = resid.groupBy("k").agg(F.sum("r").alias("gb"), F.sum(F.lit(0.5) * F.col("r") * F.col("r")).alias("loss"))
+        extra = resid.groupBy("k").agg(F.sum("r").alias("gb"), F.sum("l").alias("loss"))
         out_g = [np.zeros(self.dim) for _ in models]
         for row in grads.collect():
             out_g[row["k"]][row["j"]] = row["c"]
@@ -403,6 +421,8 @@ class SparseJoinEvaluator:
 # Widest vector whose moments are summed as separate JVM aggregates; wider vectors
 # use one BLAS product per Arrow batch instead of (d+1)(d+2)/2 column sums.
 JVM_MOMENT_LIMIT = 6
+# Tasks that merge the per-task statistics of wider vectors.
+MERGE_TASKS = 16
 
 
 def _moments(base: DataFrame, dim: int) -> tuple[MomentEvaluator, int]:
@@ -420,27 +440,48 @@ def _moments(base: DataFrame, dim: int) -> tuple[MomentEvaluator, int]:
     rows = base.select(F.when(ok, F.col("y")).alias("y"),
                        F.when(ok, F.col("f").cast("array<double>")).alias("f"))
     partial = rows.mapInArrow(_batch_moments(dim), "s array<double>")
-    # Per-task statistics are combined per position: one row per statistic.
-    sums = (partial.select(F.posexplode("s")).groupBy("pos").agg(F.sum("col").alias("v")).collect())
-    stats = np.zeros(2 * k * k + k + 2)
-    for r in sums:
-        stats[r["pos"]] = r["v"]
-    m2 = stats[:k * k].reshape(k, k)            # sum of per-task centred products
-    between = stats[k * k:2 * k * k].reshape(k, k)  # sum of n_p * mean_p * mean_p^T
-    s1 = stats[2 * k * k:2 * k * k + k]         # sum of n_p * mean_p
-    n, dropped = int(stats[-2]), int(stats[-1])
+    # Few tasks merge the statistics of many; the driver merges what these return.
+    merged = partial.repartition(MERGE_TASKS).mapInArrow(_merge_moments(k), "s array<double>").collect()
+    n, dropped, mean, m2 = _merged([np.array(r["s"]) for r in merged], k)
     if n == 0:
         raise TrainingError("no usable training rows")
-    mean = s1 / n
-    cov = (m2 + between - n * np.outer(mean, mean)) / n
+    cov = m2 / n
     return MomentEvaluator(n, mean[:dim], mean[dim], cov[:dim, :dim], cov[:dim, dim], cov[dim, dim],
                            rows=base.where(ok).select("y", "f")), dropped
 
 
+def _merged(parts: Sequence[np.ndarray], k: int) -> tuple[int, int, np.ndarray, np.ndarray]:
+    """Row count, left-out count, means and centred products of several parts together.
+
+    The pairwise update works on differences of means, so means that are large against
+    the spread cost no precision.
+    """
+    n, dropped, mean, m2 = 0, 0, np.zeros(k), np.zeros((k, k))
+    for part in parts:
+        nb, db, mb, m2b = int(part[-2]), int(part[-1]), part[k * k:k * k + k], part[:k * k].reshape(k, k)
+        dropped += db
+        if nb:
+            delta = mb - mean
+            m2 = m2 + m2b + np.outer(delta, delta) * (n * nb / (n + nb))
+            mean = mean + delta * (nb / (n + nb))
+            n += nb
+    return n, dropped, mean, m2
+
+
+def _merge_moments(k: int):
+    import pyarrow as pa
+
+    def run(batches):
+        parts = [np.array(s) for batch in batches for s in batch.column("s").to_pylist()]
+        n, dropped, mean, m2 = _merged(parts, k)
+        yield pa.RecordBatch.from_arrays([pa.array([np.concatenate([m2.ravel(), mean, [n, dropped]]).tolist()])], ["s"])
+
+    return run
+
+
 def _batch_moments(dim: int):
-    """Per-task central moments of ``v = (x, y)``: centred products, ``n mean mean^T``,
-    ``n mean``, the row count and the left-out count. Batches are merged inside the
-    task with the pairwise update; tasks are merged by plain sums."""
+    """Per-task central moments of ``v = (x, y)``: centred products, means, the row count
+    and the left-out count."""
     import pyarrow as pa
     import pyarrow.compute as pc
 
@@ -469,7 +510,7 @@ def _batch_moments(dim: int):
             m2 = m2 + m2b + np.outer(delta, delta) * (n * nb / total)
             mean = mean + delta * (nb / total)
             n = total
-        out = np.concatenate([m2.ravel(), (n * np.outer(mean, mean)).ravel(), n * mean, [n, dropped]])
+        out = np.concatenate([m2.ravel(), mean, [n, dropped]])
         yield pa.RecordBatch.from_pylist([{"s": out.tolist()}], schema=schema)
 
     return run
@@ -485,7 +526,11 @@ def _persisted(df: DataFrame) -> DataFrame:
 
 
 def _counted(data: DataFrame) -> tuple[int, int]:
-    counts = data.groupBy("ok").count().collect()
+    try:
+        counts = data.groupBy("ok").count().collect()
+    except Exception:
+        data.unpersist()
+        raise
     rows = sum(r["count"] for r in counts if r["ok"])
     dropped = sum(r["count"] for r in counts if not r["ok"])
     if rows == 0:
@@ -509,23 +554,23 @@ def dense_evaluator(examples: DataFrame, dim: int, *, label: str = "label", feat
     if use_moments:
         return _moments(base, dim)
     ok = F.col("reason").isNull()
-    if loss is L.SQUARED and dim > UNROLL_LIMIT:
+    if dim > UNROLL_LIMIT:
         # Wide vectors: positions and values, so plans do not grow with the width.
         as_sparse = base.select("y", F.sequence(F.lit(0), F.lit(dim - 1)).alias("indices"),
                                 F.col("f").cast("array<double>").alias("values"), ok.alias("ok"))
         data = _persisted(as_sparse)
         rows, dropped = _counted(data)
         if dim > LITERAL_WEIGHTS_LIMIT:
-            return SparseJoinEvaluator(data.where("ok"), rows, dim, data), dropped
-        return SparsePassEvaluator(data.where("ok"), rows, dim), dropped
+            return SparseJoinEvaluator(data, rows, dim, loss), dropped
+        return SparsePassEvaluator(data, rows, dim, loss), dropped
     flat = _persisted(base.select("y", ok.alias("ok"),
                                   *[F.get("f", j).cast("double").alias(f"x{j}") for j in range(dim)]))
     rows, dropped = _counted(flat)
-    return DensePassEvaluator(flat.where("ok"), rows, dim, loss), dropped
+    return DensePassEvaluator(flat, rows, dim, loss), dropped
 
 
 def sparse_evaluator(examples: DataFrame, dim: int, *, label: str = "label", indices: str = "indices",
-                     values: str = "values", size: str = "size", check: bool = True):
+                     values: str = "values", size: str = "size", loss: L.Loss = L.SQUARED, check: bool = True):
     """Returns ``(evaluator, dropped)`` for sparse examples over ``dim`` positions."""
     reason = sparse_reason(label, indices, values, size) if check else F.lit(None).cast("string")
     reason = F.when(reason.isNull() & (F.col(size) != dim), F.lit("size_mismatch")).otherwise(reason)
@@ -535,8 +580,8 @@ def sparse_evaluator(examples: DataFrame, dim: int, *, label: str = "label", ind
     data = _persisted(base)
     rows, dropped = _counted(data)
     if dim > LITERAL_WEIGHTS_LIMIT:
-        return SparseJoinEvaluator(data.where("ok"), rows, dim, data), dropped
-    return SparsePassEvaluator(data.where("ok"), rows, dim), dropped
+        return SparseJoinEvaluator(data, rows, dim, loss), dropped
+    return SparsePassEvaluator(data, rows, dim, loss), dropped
 
 
 # ---------------------------------------------------------------------------
@@ -583,7 +628,7 @@ def descend(evaluator, specs: Sequence[FitSpec],
             if spec.trace:
                 run.trace.append(loss)
             if spec.threshold is not None:
-                if run.t >= spec.first_step and should_stop(run.prev, loss, spec.threshold):
+                if run.prev is not None and should_stop(run.prev, loss, spec.threshold):
                     run.done = True
                     continue
                 run.prev = loss
@@ -635,10 +680,10 @@ def fit_dense(examples: DataFrame, specs: FitSpec | Sequence[FitSpec], *, dim: i
 
 def fit_sparse(examples: DataFrame, specs: FitSpec | Sequence[FitSpec], *, dim: int,
                label: str = "label", indices: str = "indices", values: str = "values",
-               size: str = "size", check: bool = True, on_step=None) -> FitResult:
+               size: str = "size", loss: L.Loss = L.SQUARED, check: bool = True, on_step=None) -> FitResult:
     """Fit linear models on sparse rows; gradients divide by all usable rows."""
     evaluator, dropped = sparse_evaluator(examples, dim, label=label, indices=indices, values=values,
-                                          size=size, check=check)
+                                          size=size, loss=loss, check=check)
     return run_fits(evaluator, dropped, specs, on_step)
 
 
@@ -692,7 +737,7 @@ def descend_groups(ev: dict[str, np.ndarray], spec: FitSpec) -> tuple[np.ndarray
             if spec.threshold is not None:
                 loss = (0.5 * (np.einsum("mi,mi->m", wi, cw) - 2.0 * np.einsum("mi,mi->m", wi, cxy[idx])
                                + vy[idx]) + 0.5 * mean_r * mean_r)
-                if t >= spec.first_step:
+                if t >= spec.first_step or spec.prev_loss is not None:
                     p = prev[idx]
                     ratio = np.abs((p - loss) / p)
                     stop = ~(p > 0) | np.isnan(ratio) | (ratio < spec.threshold)
@@ -763,18 +808,22 @@ def fit(examples: DataFrame, iterations: int, step_size: float, *, penalty: str
     stopping early when ``tol`` is set.
 
     Dense examples have ``label, features``; with ``sparse`` they have ``label, size,
-    indices, values`` and ``dim`` is required. A dense ``dim`` left out is read from
-    the first row.
+    indices, values`` and ``dim`` is required. A dense ``dim`` left out is the length of
+    all feature vectors; vectors of several lengths are an error, since the rows to
+    leave out can't be told from the others.
     """
     spec = FitSpec(steps=iterations, rate=step_size, penalty=penalty, reg=reg_param, schedule=schedule,
                    decay=decay, threshold=tol, initial=initial)
     if sparse:
         if dim is None:
             raise ValueError("sparse fits need dim")
-        return fit_sparse(examples, spec, dim=dim)
+        return fit_sparse(examples, spec, dim=dim, loss=loss)
     if dim is None:
-        first = examples.where(F.col("features").isNotNull()).select(F.size("features")).first()
-        if first is None:
+        sizes = examples.where(F.col("features").isNotNull()).agg(
+            F.min(F.size("features")).alias("least"), F.max(F.size("features")).alias("most")).first()
+        if sizes["most"] is None:
             raise TrainingError("no usable training rows")
-        dim = int(first[0])
+        if sizes["least"] != sizes["most"]:
+            raise TrainingError(f"feature vectors have {sizes['least']} to {sizes['most']} values; give dim")
+        dim = int(sizes["most"])
     return fit_dense(examples, spec, dim=dim, loss=loss)

@@ -18,11 +18,11 @@ def tokenize_lines(lines: DataFrame, *, keep_empty: bool = True, key: str = "lin
                    text: str = "value") -> DataFrame:
     """One row per token: ``key``, ``pos`` (0-based) and ``token``.
 
-    Rows that share the key are copies of one line, so each key is tokenised once.
+    Rows that share the key are copies of one line, so equal rows are tokenised once.
     ``keep_empty`` selects the split list (with its leading or only empty token)
     instead of the non-empty tokens. Null text gives no rows.
     """
-    distinct = lines.select(key, text).dropDuplicates([key])
+    distinct = lines.select(key, text).distinct()
     # The outer form infers no "non-empty list" filter, which Catalyst would push
     # below the projections and so repeat the tokenising; its null row is dropped.
     return (with_tokens(distinct, text, "_tokens", keep_empty=keep_empty, keep=[key])

@@ -64,12 +64,13 @@ def holdout_split(spark: SparkSession, data_dir: str, cutoff: int = CUTOFF,
                   out: str | None = None) -> DataFrame:
     """Valid rows with ``side`` by row-number cutoff, written as two tables.
 
-    The train and test tables are the ``side=train`` and ``side=test`` folders of
-    one partitioned write, so each row is written once, by one scan.
+    The tables are ``train`` and ``test`` below ``out``. Both exist even if a side has no rows.
     """
     out = out or work_path(spark, "ad_split")
-    write_table(ads.holdout_split(_ads(spark, data_dir), cutoff), out, partition_by=["side"])
-    return spark.read.parquet(out).select("id", "market", *ads.FEATURES, ads.LABEL, "side")
+    rows = ads.holdout_split(_ads(spark, data_dir), cutoff)
+    train, test = (spark.read.parquet(write_table(rows.where(F.col("side") == side), f"{out}/{side}"))
+                   for side in ("train", "test"))
+    return train.unionByName(test).select("id", "market", *ads.FEATURES, ads.LABEL, "side")
 
 
 def labeled_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

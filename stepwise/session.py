@@ -60,7 +60,6 @@ def checkpoint_root(spark: SparkSession) -> str:
             f"{CHECKPOINT_CONF} is not set; jobs need a shared folder for their intermediate tables")
     root = tempfile.mkdtemp(prefix="stepwise-")
     sc.setCheckpointDir(root)
-    spark.conf.set(CHECKPOINT_CONF, root)
     return root
 
 

@@ -9,9 +9,9 @@ line also gets its 1-based number in its file, computed without shuffling the li
    consecutively, and a split's lines are read in order by one task;
 2. a small table of per-split first ids and line counts (one row per split, not per
    line) gives each split's offset within its file by a running sum;
-3. that table is joined back on ``(file, split)``. AQE turns the join into a
-   broadcast at run time when the split table is small, and keeps a shuffle join
-   otherwise.
+3. that table is written to the shared folder and joined back on ``(file, split)``.
+   Spark then knows its size before it plans the join: below the broadcast threshold
+   the lines stay where they are read, above it the join shuffles.
 """
 
 from __future__ import annotations
@@ -22,6 +22,9 @@ import re
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from stepwise.session import work_path
+from stepwise.sinks.tables import write_table
+
 _SCHEME = r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?"
 
 
@@ -54,6 +57,7 @@ def read_text_files(spark: SparkSession, folder: str, *, position: bool = False)
     earlier = Window.partitionBy("source").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = splits.select("source", "block", "first_rid",
                             F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
+    offsets = spark.read.schema(offsets.schema).parquet(write_table(offsets, work_path(spark, "text_splits")))
     return (lines.join(offsets, ["source", "block"])
             .select("source",
                     (F.col("rid") - F.col("first_rid") + F.col("before") + 1).alias("position"),

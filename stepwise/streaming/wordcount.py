@@ -132,12 +132,16 @@ def merge_totals(batch: DataFrame, batch_id: int, table_dir: str) -> None:
     Words in the batch take its totals, all others keep the previous version's.
     """
     spark = batch.sparkSession
-    changed = batch.select("word", "n")
+    # Used twice below; without this the stateful step would run twice.
+    changed = batch.select("word", "n").persist()
     merged = changed
     if batch_id > 0:
         previous = spark.read.parquet(_version_path(table_dir, batch_id - 1))
         merged = changed.unionByName(previous.join(changed.select("word"), "word", "left_anti"))
-    write_table(merged, _version_path(table_dir, batch_id))
+    try:
+        write_table(merged, _version_path(table_dir, batch_id))
+    finally:
+        changed.unpersist()
     write_table(spark.createDataFrame([(batch_id,)], "version bigint"),
                 f"{table_dir}/_commits/batch={batch_id}")
 
@@ -160,6 +164,10 @@ def read_totals(spark: SparkSession, table_dir: str) -> DataFrame:
 
 # --- running counts ------------------------------------------------------------
 
+#: Distinct words that a task counts before it passes the counts on.
+WORDS_IN_TASK = 100_000
+
+
 def _count_in_task(batches: Iterator) -> Iterator:
     import pandas as pd
 
@@ -167,6 +175,9 @@ def _count_in_task(batches: Iterator) -> Iterator:
     for pdf in batches:
         for word, k in pdf["word"].value_counts().items():
             counts[word] = counts.get(word, 0) + int(k)
+        if len(counts) >= WORDS_IN_TASK:
+            yield pd.DataFrame({"word": list(counts), "k": list(counts.values())})
+            counts = {}
     if counts:
         yield pd.DataFrame({"word": list(counts), "k": list(counts.values())})
 

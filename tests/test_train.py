@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 import math
+from dataclasses import replace
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from stepwise.functions import losses
+from stepwise.functions.losses import huber
 from stepwise.functions.updates import lasso_step, plain_step, ridge_step
+from stepwise.operators.checkpointed import fit_resumable
 from stepwise.operators.train import (FitSpec, LinearModel, MomentEvaluator, TrainingError,
-                                      dense_evaluator, descend, descend_groups, fit_dense, fit_groups,
+                                      dense_evaluator, descend, descend_groups, fit, fit_dense, fit_groups,
                                       fit_sparse, should_stop)
 
 FOUR = [(2.0, [1.0, 0.0]), (-1.0, [0.0, 1.0]), (1.0, [1.0, 1.0]), (3.0, [2.0, 1.0])]
@@ -265,3 +268,70 @@ def test_wide_dense_vectors_train_through_positions(spark):
     wide = fit_dense(df, spec, dim=80, method="passes").model
     moments = fit_dense(df, spec, dim=80, method="moments").model
     _check(wide, moments.weights, moments.intercept)
+
+
+def _persisted_tables(spark):
+    return spark.sparkContext._jsc.getPersistentRDDs().size()
+
+
+def test_width_is_not_guessed_from_one_row(spark):
+    rows = [(1.0, [1.0])] + [(float(i), [float(i), 1.0]) for i in range(8)]
+    data = spark.createDataFrame(rows, "label double, features array<double>")
+    with pytest.raises(TrainingError, match="give dim"):
+        fit(data, 3, 0.1)
+    assert fit(data, 3, 0.1, dim=2).rows == 8
+
+
+def test_pass_based_fits_release_their_rows_and_see_new_files(spark, tmp_path):
+    path = str(tmp_path / "examples")
+    spec = FitSpec(steps=3, rate=0.1)
+    before = _persisted_tables(spark)
+    models = []
+    for factor in (1.0, 5.0):
+        rows = [(factor * i, [float(i), 1.0]) for i in range(6)]
+        spark.createDataFrame(rows, "label double, features array<double>").write.mode("overwrite").parquet(path)
+        got = fit_dense(spark.read.parquet(path), spec, dim=2, loss=huber(1.0))
+        models.append(got.model.weights.tolist())
+        assert _persisted_tables(spark) == before
+    assert models[0] != models[1]
+    with pytest.raises(TrainingError):
+        fit_dense(spark.read.parquet(path), spec, dim=3, loss=huber(1.0))
+    assert _persisted_tables(spark) == before
+
+
+def test_sparse_rows_take_any_loss(spark):
+    rng = np.random.default_rng(4)
+    x = rng.normal(size=(30, 5)) * (rng.random((30, 5)) < 0.6)
+    y = x @ np.arange(5.0) + 4 * rng.normal(size=30)
+    dense = spark.createDataFrame([(float(b), a.tolist()) for a, b in zip(x, y)], "label double, features array<double>")
+    sparse = spark.createDataFrame(
+        [(float(b), 5, np.flatnonzero(a).tolist(), a[a != 0].tolist()) for a, b in zip(x, y)],
+        "label double, size int, indices array<int>, values array<double>")
+    loss = huber(1.0)
+    own = replace(loss, value_sql=None, derivative_sql=None)
+    want = fit(dense, 5, 0.3, dim=5, loss=loss).model
+    for used in (loss, own):
+        got = fit(sparse, 5, 0.3, dim=5, sparse=True, loss=used).model
+        np.testing.assert_allclose([*got.weights, got.intercept], [*want.weights, want.intercept], rtol=1e-9)
+    assert not np.allclose(want.weights, fit(sparse, 5, 0.3, dim=5, sparse=True).model.weights)
+
+
+def test_wide_moments_keep_precision_at_large_means(spark):
+    x = np.random.default_rng(6).normal(size=(200, 8)) + 1e8
+    rows = [(float(i % 7), v.tolist()) for i, v in enumerate(x)]
+    data = spark.createDataFrame(rows, "label double, features array<double>")
+    for parts in (1, 3, 40):
+        ev, _ = dense_evaluator(data.repartition(parts), 8, method="moments")
+        np.testing.assert_allclose(np.diag(ev.cxx), x.var(axis=0), rtol=1e-6)
+
+
+def test_resuming_a_converged_fit_changes_nothing(spark, tmp_path):
+    rows = [(2.0 * i + 1, [float(i)]) for i in range(10)]
+    data = spark.createDataFrame(rows, "label double, features array<double>")
+    spec = FitSpec(steps=60, rate=0.02, threshold=0.05)
+    whole = fit_dense(data, spec, dim=1).model
+    store = str(tmp_path / "fit")
+    for stop in (2, 3, None, None):
+        last = fit_resumable(data, spec, store, dim=1, stop_after=stop)
+    assert last.steps == whole.steps
+    np.testing.assert_allclose(last.weights, whole.weights)
