@@ -139,8 +139,11 @@ def fit_line_quality(labelled: DataFrame, *, text: str = "text", label: str = "q
     known = labelled.where(F.col(label).isin(0, 1) & F.col(text).isNotNull()).select(
         F.col(text).alias("text"), F.col(label).cast("int").alias("label"))
     sizes = {r["label"]: r["count"] for r in known.groupBy("label").count().collect()}
-    share = F.element_at(F.array(*[F.lit(min(1.0, sample / max(sizes.get(k, 0), 1))) for k in (0, 1)]), F.col("label") + 1)
-    drawn = known.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share * (1 << 20))
+    shares = [min(1.0, sample / max(sizes.get(k, 0), 1)) for k in (0, 1)]
+    bucket, share = F.pmod(F.xxhash64("text"), F.lit(1 << 20)), F.element_at(F.array(*map(F.lit, shares)), F.col("label") + 1)
+    # The first test needs no label, so it thins the texts out before they meet their labels.
+    chosen = (bucket < max(shares) * (1 << 20)) & (bucket < share * (1 << 20))
+    drawn = known.where(chosen)
 
     def features(batches):
         for batch in batches:
