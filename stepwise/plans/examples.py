@@ -58,6 +58,7 @@ ELASTIC_MIX = 0.5
 GD_STEP_RATE, GD_STEP_RULE, GD_STEP_REG = 0.1, "l1", 0.02
 # Sparse fits: base rate 0.5 decaying as 1/sqrt(t).
 SPARSE_FIXED = FitSpec(steps=25, rate=0.5)
+SPARSE_CUSTOM_LOSS = FitSpec(steps=40, rate=0.5)
 SPARSE_LASSO = FitSpec(steps=25, rate=0.5, penalty="l1", reg=0.01)
 
 
@@ -268,6 +269,13 @@ def fit_sparse_l1(spark: SparkSession, data_dir: str) -> DataFrame:
     return model_frame(spark, train_sparse(_sparse(spark, data_dir), SPARSE_LASSO, dim=SPARSE_DIM).model)
 
 
+def fit_sparse_custom_loss(spark: SparkSession, data_dir: str, loss: losses.Loss | None = None,
+                           spec: FitSpec = SPARSE_CUSTOM_LOSS) -> DataFrame:
+    """Descent on the sparse examples with a caller's loss; the Huber loss unless another is given."""
+    loss = loss or losses.huber(HUBER_DELTA)
+    return model_frame(spark, train_sparse(_sparse(spark, data_dir), spec, dim=SPARSE_DIM, loss=loss).model)
+
+
 # --- reference SQL -------------------------------------------------------------
 
 _SRC = dense_source_sql(DENSE, DENSE_DIM)

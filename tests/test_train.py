@@ -335,3 +335,10 @@ def test_resuming_a_converged_fit_changes_nothing(spark, tmp_path):
         last = fit_resumable(data, spec, store, dim=1, stop_after=stop)
     assert last.steps == whole.steps
     np.testing.assert_allclose(last.weights, whole.weights)
+
+
+def test_sparse_job_with_the_squared_loss_is_the_plain_sparse_fit(spark, small):
+    from stepwise.plans import examples
+    want = dict(r[:2] for r in map(tuple, examples.fit_sparse(spark, small).collect()))
+    got = examples.fit_sparse_custom_loss(spark, small, losses.SQUARED, examples.SPARSE_FIXED).collect()
+    assert len(got) == len(want) == 4097 and all(math.isclose(r["value"], want[r["coef"]], abs_tol=1e-12) for r in got)
