@@ -8,8 +8,8 @@ remain are compared exactly.
 
 One tree over all documents would have to be compared with itself in one place. So
 documents are first routed to groves that each grow a small tree. Routing keys combine
-four minimum hashes; sets as similar as wanted share one of :data:`KEYS` keys except with
-a probability below one in a billion. Then
+four minimum hashes. Two sets miss each other in all :data:`KEYS` keys with a probability
+of 2e-10 at a similarity of 85 per cent, 1.4e-7 at 80, and less the more alike they are. Then
 
 1. every set joins the grove of the smallest set it shares a key with. That links nearly
    all members of a family of copies;
