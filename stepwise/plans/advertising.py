@@ -30,10 +30,10 @@ from stepwise.sources.csv import AD_SCHEMA, ad_rows_with_reason, read_headed_csv
 from stepwise.sources.tables import read_table
 
 CUTOFF = 150
-# The original regression job's settings: zero start, at most 1000 steps, base rate
+# The regression job's settings: zero start, at most 1000 steps, base rate
 # 0.0001 decaying as 1/sqrt(t), stop when the relative loss change is below 0.001.
 REGRESSION = FitSpec(steps=1000, rate=0.0001, threshold=0.001)
-# The original job divides the summed hold-out loss by this fixed count.
+# The fixed-divisor form divides the summed hold-out loss by this fixed count.
 REFERENCE_DIVISOR = 50
 TARGET = "ad_spend"
 DIM = len(ads.FEATURES)
@@ -95,7 +95,7 @@ def holdout_metrics(test: DataFrame, model: LinearModel, *, divisor: float = REF
 
     ``holdout_mean`` is the true mean loss with the intercept; ``holdout_ref`` is the
     summed loss divided by ``divisor``, scored without the intercept unless
-    ``use_intercept`` (the original job's printed figure by default).
+    ``use_intercept`` (the fixed-divisor figure by default).
     """
     p = column_dot(ads.FEATURES, model.weights)
     r = p + F.lit(model.intercept) - F.col(ads.LABEL)
