@@ -51,7 +51,7 @@ def predict_sparse(examples: DataFrame, model: LinearModel, *, key: str = "examp
 def predict(examples: DataFrame, model: LinearModel, *, features: str = "features", label: str = "label",
             use_intercept: bool = True) -> DataFrame:
     """``prediction, label`` for every row: ``w.x (+ b)``; ``use_intercept=False`` scores
-    without the intercept, as the original regression job printed its figure."""
+    without the intercept, for the fixed-divisor figure."""
     x = F.col(features)
     b = model.intercept if use_intercept else 0.0
     ok = x.isNotNull() & (F.size(x) == model.dim)

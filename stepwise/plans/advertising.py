@@ -3,7 +3,7 @@
 The regression job reads headed CSV files, splits rows by row number (not at
 random), fits sales on the three spend channels by gradient descent with early
 stopping and reports the hold-out loss twice: as a true mean with the intercept,
-and in the form the original job printed, which leaves the intercept out and
+and in a fixed-divisor form, which leaves the intercept out and
 divides by a fixed 50.
 
 Job functions take ``(spark, data_dir)`` and read ``{data_dir}/ad_spend.parquet``
