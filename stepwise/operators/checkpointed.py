@@ -4,9 +4,9 @@ A store folder (on shared storage) holds:
 
 - ``stats``: the moments of the training rows, computed once, so a resumed run works
   from bit-identical inputs whatever the partitioning of the later read;
-- ``steps/step=k``: the model after step ``k`` (``coef, value``) and the mean loss
-  before that step, written after every step through Spark's committer, so an
-  interrupted write leaves no partial step behind.
+- ``steps/step-k.json``: the model after step ``k`` and the mean loss before that step,
+  one small record written whole after every step, so an interrupted write leaves no
+  partial step behind.
 
 A run resumes from the highest saved step ``k`` with step ``k + 1`` and its learning
 rate, unlike a warm start, which restarts the step counter at 1.
@@ -14,6 +14,7 @@ rate, unlike a warm start, which restarts the step counter at 1.
 
 from __future__ import annotations
 
+import json
 from dataclasses import replace
 
 import numpy as np
@@ -23,9 +24,10 @@ from pyspark.sql import functions as F
 
 from stepwise.operators.train import (FitSpec, LinearModel, MomentEvaluator, TrainingError,
                                       dense_evaluator, descend)
-from stepwise.sinks.tables import write_table
+from stepwise.sinks.tables import write_record, write_table
 
 STATS_SCHEMA = "n bigint, xbar array<double>, ybar double, cxx array<double>, cxy array<double>, vy double"
+STEP_SCHEMA = "step int, weights array<double>, intercept double, prev_loss double"
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -50,18 +52,13 @@ def _load_stats(spark: SparkSession, path: str) -> MomentEvaluator:
 
 def last_step(spark: SparkSession, store: str) -> tuple[int, LinearModel | None, float | None]:
     """The highest saved step with its model and the loss before it, or ``(0, None, None)``."""
-    steps_path = f"{store}/steps"
-    if not _exists(spark, steps_path):
+    try:
+        top = spark.read.schema(STEP_SCHEMA).json(f"{store}/steps").orderBy(F.col("step").desc()).first()
+    except AnalysisException:
         return 0, None, None
-    saved = spark.read.parquet(steps_path)
-    top = saved.agg(F.max("step")).first()[0]
     if top is None:
         return 0, None, None
-    rows = saved.where(F.col("step") == top).collect()
-    coef = {r["coef"]: r["value"] for r in rows}
-    d = len(coef) - 1
-    model = LinearModel.of([coef[j] for j in range(d)], coef[-1], top)
-    return top, model, rows[0]["prev_loss"]
+    return top["step"], LinearModel.of(top["weights"], top["intercept"], top["step"]), top["prev_loss"]
 
 
 def fit_resumable(examples: DataFrame, spec: FitSpec, store: str, *, dim: int,
@@ -91,9 +88,8 @@ def fit_resumable(examples: DataFrame, spec: FitSpec, store: str, *, dim: int,
     losses: dict[int, float | None] = {}
 
     def save(_: int, step: int, m: LinearModel) -> None:
-        rows = [(c, v, losses.get(step)) for c, v in m.coefficients()]
-        write_table(spark.createDataFrame(rows, "coef int, value double, prev_loss double").coalesce(1),
-                    f"{store}/steps/step={step}")
+        record = {"step": step, "weights": m.weights.tolist(), "intercept": m.intercept, "prev_loss": losses.get(step)}
+        write_record(spark, json.dumps(record), f"{store}/steps", f"step-{step}.json")
 
     class Recording:
         rows, dim = ev.rows, ev.dim

@@ -7,9 +7,10 @@ whole when that batch is written again.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def write_table(df: DataFrame, path: str, *, mode: str = "overwrite",
@@ -29,3 +30,23 @@ def batch_folder(root: str, batch_id: int, name: str = "batch_id") -> str:
 def write_batch(df: DataFrame, root: str, batch_id: int, name: str = "batch_id") -> str:
     """Replace the folder of one batch id: a replayed batch leaves exactly one copy."""
     return write_table(df, batch_folder(root, batch_id, name))
+
+
+def write_record(spark: SparkSession, text: str, folder: str, name: str) -> None:
+    """Write one short text file ``folder/name`` without a Spark job.
+
+    The file is written under a name that Spark's readers pass over and then renamed, so
+    readers see all of it or nothing. An existing file is an error.
+    """
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    part, target = path(folder, f"_{name}-{uuid.uuid4().hex}"), path(folder, name)
+    files = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.exists(target):
+        raise FileExistsError(f"{folder}/{name}")
+    out = files.create(part)
+    try:
+        out.write(bytearray(text, "utf-8"))
+    finally:
+        out.close()
+    if not files.rename(part, target):
+        raise OSError(f"{folder}/{name} could not be written")
