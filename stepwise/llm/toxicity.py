@@ -1,18 +1,19 @@
 """Toxicity by compression distance: which dictionary compresses a passage better?
 
-Two zstandard dictionaries are trained, one on ordinary text and one on what sets toxic
-text apart. The toxic compressor gets both, the ordinary one only the first, so ordinary
-text compresses alike with either, and every byte that the toxic dictionary saves is
-evidence. A logistic curve over the bytes saved, fitted on labelled texts, sets how many
-make a document toxic.
-
-Only words that begin like one of the toxic part can be what sets a text apart. A vectorised look at the whole text finds the windows
-around them; a text's windows are compressed together, once with each dictionary.
+Two zstandard dictionaries are trained, one on passages of ordinary texts and one on the
+passages that set toxic texts apart. The toxic compressor gets both, the ordinary one only
+the first, so ordinary text compresses alike with either, and every byte that the toxic
+dictionary saves is evidence. A logistic curve over the bytes saved, fitted on labelled
+texts, sets how many make a document toxic.
+
+Overlapping windows cover the whole text, and each is measured by itself. A match has at
+least ``MATCH`` bytes, so a window that shares no such run with the toxic dictionary saves
+nothing; a vectorised look finds the others, and only these are compressed.
 """
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
+from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,15 +22,18 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stepwise.llm.words import blocks
+from stepwise.llm.words import LETTERS_DIGITS, blocks
 
-RUN = 5
+#: The shortest match of the compressors, in bytes.
+MATCH = 5
 _TABLE_BITS = 20
-#: A window: this many bytes before and after the start of a telling run.
-BEFORE, AFTER = 1, 11
+#: Bytes in a window, and from one window's start to the next.
+WINDOW, STEP = 64, 48
+#: Length of the runs of bytes whose frequencies are compared.
+RUN = 6
 _fold = np.arange(256, dtype=np.uint8)
 _fold[65:91] += 32
-_fold[[*range(9, 14), *b".,;:!?\"'()"]] = 32
+_fold[~LETTERS_DIGITS] = 32
 
 
 @dataclass
@@ -41,19 +45,19 @@ class ToxicityModel:
     curve: np.ndarray
 
 
-def _runs(data: np.ndarray) -> np.ndarray:
-    """A hash bucket for every run of bytes."""
-    code = np.zeros(max(len(data) - RUN + 1, 0), dtype=np.uint32)
-    for i in range(RUN):
+def _buckets(data: np.ndarray) -> np.ndarray:
+    """A hash bucket for every run of ``MATCH`` bytes."""
+    code = np.zeros(max(len(data) - MATCH + 1, 0), dtype=np.uint32)
+    for i in range(MATCH):
         code = code * np.uint32(0x01000193) + data[i:i + len(code)]
     return (code * np.uint32(0x9E3779B1)) >> np.uint32(32 - _TABLE_BITS)
 
 
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
-    """Finds the shortest form of short inputs, without fixed-size frame fields."""
+    """For short inputs: no fixed-size frame fields, and tables that hold the whole dictionary."""
     settings = zstandard.ZstdCompressionParameters(
-        window_log=17, hash_log=15, chain_log=17, search_log=5, min_match=3, target_length=64,
-        strategy=zstandard.STRATEGY_BTULTRA, write_content_size=0, write_checksum=0, write_dict_id=0)
+        window_log=17, hash_log=17, chain_log=17, search_log=5, min_match=MATCH, target_length=64,
+        strategy=zstandard.STRATEGY_LAZY2, write_content_size=0, write_checksum=0, write_dict_id=0)
     return zstandard.ZstdCompressor(compression_params=settings, dict_data=zstandard.ZstdCompressionDict(
         content, dict_type=zstandard.DICT_TYPE_RAWCONTENT))
 
@@ -63,32 +67,30 @@ class Scorer:
 
     def __init__(self, model: ToxicityModel):
         self.model = model
-        self.plain, self.both = _compressor(model.ordinary), _compressor(model.ordinary + model.toxic)
+        # The ordinary part stands last in both, so its matches cost the same.
+        self.plain, self.both = _compressor(model.ordinary), _compressor(model.toxic + model.ordinary)
         # A known passage in front keeps short inputs compressible, so that every saved byte shows.
-        self.known = model.ordinary[-600:-200]
-        self.telling = np.zeros(1 << _TABLE_BITS, dtype=bool)
-        toxic = np.frombuffer(model.toxic, np.uint8)
-        self.telling[_runs(toxic)[toxic[:max(len(toxic) - RUN + 1, 0)] == 32]] = True
+        self.known = model.ordinary[-96:-48]
+        self.shared = np.zeros(1 << _TABLE_BITS, dtype=bool)
+        self.shared[_buckets(np.frombuffer(model.toxic, np.uint8))] = True
 
     def savings(self, texts: pa.Array) -> np.ndarray:
-        """Log of the bytes that the toxic dictionary saves on each text's telling windows."""
+        """Log of the bytes that the toxic dictionary saves on all windows of each text."""
         out = np.zeros(len(texts))
         for block in blocks(texts):
-            data = _fold[block.data]
-            at = np.flatnonzero(self.telling[_runs(data)])
-            rows = np.searchsorted(block.offsets, at, side="right") - 1
-            windows: dict[int, list[bytes]] = defaultdict(list)
-            done, last = 0, -1
-            for place, row in zip(at.tolist(), rows.tolist()):
-                if row == last and place + RUN <= done:
-                    continue
-                start = max(place - BEFORE, block.offsets[row], done if row == last else 0)
-                done, last = min(place + AFTER, block.offsets[row + 1]), row
-                windows[row].append(data[start:done].tobytes())
-            for row, found in windows.items():
-                passage = self.known + b"".join(found)
-                out[block.first_row + row] = max(
-                    len(self.plain.compress(passage)) - len(self.both.compress(passage)), 0)
+            # A space before and after each row, so that its first and last words have borders too.
+            data = np.insert(_fold[block.data], block.offsets, 32)
+            starts = block.offsets + np.arange(len(block.offsets))
+            at = np.flatnonzero(self.shared[_buckets(data)])
+            rows = np.minimum(np.searchsorted(starts, at, side="right") - 1, len(block) - 1)
+            number = (at - starts[rows]) // STEP
+            windows = np.unique(np.concatenate((
+                starts[rows] + number * STEP, starts[rows] + np.maximum(number - 1, 0) * STEP)))
+            rows = np.searchsorted(starts, windows, side="right") - 1
+            for row, start in zip(rows.tolist(), windows.tolist()):
+                if row < len(block):
+                    passage = self.known + data[start:min(start + WINDOW, starts[row + 1] + 1)].tobytes()
+                    out[block.first_row + row] += max(len(self.plain.compress(passage)) - len(self.both.compress(passage)), 0)
         return np.log1p(out)
 
     def scores(self, texts: pa.Array) -> np.ndarray:
@@ -96,31 +98,59 @@ class Scorer:
         return 1 / (1 + np.exp(-np.clip(x @ self.model.curve, -500, 500)))
 
 
-def _plain_words(text: str) -> list[str]:
-    return _fold[np.frombuffer(text.encode(), np.uint8)].tobytes().decode().split()
+def _folded(text: str) -> np.ndarray:
+    return _fold[np.frombuffer(f" {text} ".encode(), np.uint8)]
 
 
-def _telling_words(toxic: list[list[str]], ordinary: list[list[str]], least_contexts: int, ratio: float) -> list[str]:
-    """Words far more common in toxic texts, in many different surroundings (not only in copies of one text)."""
-    contexts: dict[str, set] = defaultdict(set)
-    in_toxic, in_ordinary = Counter(), Counter()
-    for found in toxic:
-        in_toxic.update(set(found))
-        for before, word, after in zip(["", *found], found, [*found[1:], ""]):
-            contexts[word].add((before, after))
-    for found in ordinary:
-        in_ordinary.update(set(found))
-    scale = (len(ordinary) + 1) / (len(toxic) + 1)
-    return [w for w, near in contexts.items()
-            if len(near) >= least_contexts and in_toxic[w] * scale >= ratio * (in_ordinary[w] + 1)]
+def _runs(data: np.ndarray) -> np.ndarray:
+    """Every run of ``RUN`` bytes as one number."""
+    code = np.zeros(max(len(data) - RUN + 1, 0), dtype=np.uint64)
+    for i in range(RUN):
+        code = code << np.uint64(8) | data[i:i + len(code)]
+    return code
 
 
-def _dictionary(samples: list[bytes], size: int) -> bytes:
-    """Let zstandard choose the most useful content; too few samples are used as they are."""
+def _texts_with(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """All runs, and the number of texts that hold each."""
+    return np.unique(np.concatenate([np.zeros(0, np.uint64), *(np.unique(_runs(t)) for t in texts)]), return_counts=True)
+
+
+def _telling_passages(toxic: list[np.ndarray], ordinary: list[np.ndarray], least_contexts: int, ratio: float) -> list[bytes]:
+    """Passages of toxic texts made of runs that are far more common there.
+
+    Runs know no words, so phrases and languages without spaces count alike. A passage
+    counts once for the same surroundings (copies of one text say nothing new), and what
+    varies at its ends is left out.
+    """
+    runs, in_toxic = _texts_with(toxic)
+    others, counts = _texts_with(ordinary)
+    in_ordinary = np.zeros(len(runs))
+    _, here, there = np.intersect1d(runs, others, assume_unique=True, return_indices=True)
+    in_ordinary[here] = counts[there]
+    scale = (len(ordinary) + 1) / (len(toxic) + 1)
+    telling = runs[(in_toxic >= least_contexts) & (in_toxic * scale >= ratio * (in_ordinary + 1))]
+    found = set()
+    for text in toxic:
+        at = np.flatnonzero(np.isin(_runs(text), telling))
+        for part in np.split(at, np.flatnonzero(np.diff(at) > 1) + 1) if len(at) else ():
+            a, b = part[0], part[-1] + RUN
+            found.add((text[max(a - RUN, 0):a].tobytes(), text[a:b].tobytes(), text[b:b + RUN].tobytes()))
+    contexts = Counter(run for _, passage, _ in found for run in {passage[i:i + RUN] for i in range(len(passage) - RUN + 1)})
+    out = []
+    for _, passage, _ in sorted(found):
+        often = np.array([contexts[passage[i:i + RUN]] for i in range(len(passage) - RUN + 1)])
+        if often.max() >= least_contexts:
+            core = np.flatnonzero(2 * often >= often.max())
+            out.append(passage[core[0]:core[-1] + RUN])
+    return out
+
+
+def _dictionary(samples: list[bytes], size: int, segment: int) -> bytes:
+    """Let zstandard choose the most useful content; of too few samples the most frequent are used as they are."""
     try:
-        return zstandard.train_dictionary(size, samples, k=32, d=6).as_bytes()
+        return zstandard.train_dictionary(size, samples, k=segment, d=6).as_bytes()
     except zstandard.ZstdError:
-        return b"".join(samples)[-size:]
+        return b"".join(sample for sample, _ in reversed(Counter(samples).most_common()))[-size:]
 
 
 def fit_toxicity(labelled: DataFrame, *, text: str = "text", label: str = "toxic", sample: int = 1500,
@@ -143,11 +173,10 @@ def fit_toxicity(labelled: DataFrame, *, text: str = "text", label: str = "toxic
         F.substring("text", 1, most_chars).alias("text"), "label", F.xxhash64("text", F.lit(1)).alias("order"))
     rows = sorted(drawn.collect(), key=lambda r: (r["order"], r["text"]))
     learn, check = rows[::2], rows[1::2]
-    toxic, ordinary = ([_plain_words(r["text"]) for r in learn if r["label"] == k] for k in (1, 0))
-    telling = sorted(_telling_words(toxic, ordinary, least_contexts, ratio))
-    passages = [f" {' '.join(found[i:i + 8])} ".encode() for found in ordinary for i in range(0, len(found), 40)]
-    repeated = [f" {word} ".encode() for word in telling]
-    model = ToxicityModel(_dictionary(passages, ordinary_size), b"".join(repeated)[:toxic_size], np.array([-5.0, 0.0]))
+    toxic, ordinary = ([_folded(r["text"]) for r in learn if r["label"] == k] for k in (1, 0))
+    telling = [b" " + passage + b" " for passage in _telling_passages(toxic, ordinary, least_contexts, ratio)]
+    passages = [text[i:i + WINDOW].tobytes() for text in ordinary for i in range(0, len(text), 400)]
+    model = ToxicityModel(_dictionary(passages, ordinary_size, 32), _dictionary(telling, toxic_size, 24), np.array([-5.0, 0.0]))
     if not telling or not check:
         return model
     x = np.column_stack((np.ones(len(check)), Scorer(model).savings(pa.array([r["text"] for r in check]))))
