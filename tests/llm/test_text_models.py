@@ -183,6 +183,10 @@ def test_toxic_words_in_unseen_texts(spark):
     scorer = toxicity.Scorer(model)
     assert scorer.scores(pa.array([make(1) for _ in range(20)])).min() > 0.5
     assert scorer.scores(pa.array([make(0) for _ in range(20)] + ODD_TEXTS)).max() < 0.5
+    # Every place counts: alone, first, after any sign, and at a row's end before another row.
+    for word in bad:
+        assert scorer.savings(pa.array([word, f"*{word} the", f"the [{word}]", f"the “{word}”"])).min() > 0
+    assert scorer.savings(pa.array(["the.", bad[0], "of"])).astype(bool).tolist() == [False, True, False]
     texts = pa.array([make(k) for k in (0, 1) * 10] + ODD_TEXTS)
     quick = scorer.savings(texts)
     scorer.shared[:] = True
