@@ -198,23 +198,32 @@ def _cut(text: bytes, index: BenchmarkIndex) -> tuple[bytes, int]:
         text = b"".join([*kept, text[at:]])
 
 
-def _clean(batch: pa.RecordBatch, index: BenchmarkIndex, text: str, max_coverage: float) -> pa.RecordBatch:
-    place = batch.schema.names.index(text)
-    changed: dict[int, str] = {}
-    keep = np.ones(len(batch), dtype=bool)
+def _clean(batch: pa.RecordBatch, index: BenchmarkIndex, text: str) -> pa.RecordBatch:
+    """Cut one index's passages out of the texts, and add the words taken out to ``_taken``."""
+    changed: dict[int, tuple[str, int]] = {}
     for block in blocks(batch[text]):
-        found = words(block, LETTERS_DIGITS)
-        for row in _mark(index, found)[1]:
-            own = block.data[block.offsets[row]:block.offsets[row + 1]].tobytes()
-            cut, taken = _cut(own, index)
-            changed[block.first_row + row] = cut.decode()
-            keep[block.first_row + row] = taken <= max_coverage * (found.bounds[row + 1] - found.bounds[row])
+        for row in _mark(index, words(block, LETTERS_DIGITS))[1]:
+            cut, taken = _cut(block.data[block.offsets[row]:block.offsets[row + 1]].tobytes(), index)
+            changed[block.first_row + row] = cut.decode(), taken
     if not changed:
         return batch
-    texts = batch[text].to_pylist()
-    for row, cut in changed.items():
+    texts, counts = batch[text].to_pylist(), batch["_taken"].to_pylist()
+    for row, (cut, taken) in changed.items():
         texts[row] = cut
-    return batch.set_column(place, text, pa.array(texts, batch.schema.field(text).type)).filter(pa.array(keep))
+        counts[row] += taken
+    for name, values in ((text, texts), ("_taken", counts)):
+        batch = batch.set_column(batch.schema.names.index(name), name, pa.array(values, batch.schema.field(name).type))
+    return batch
+
+
+def _within(batch: pa.RecordBatch, text: str, max_coverage: float) -> pa.RecordBatch:
+    """Rows that lost at most the given share of the words they had."""
+    taken = batch["_taken"].to_numpy(zero_copy_only=False)
+    if not taken.any():
+        return batch
+    left = [np.diff(words(block, LETTERS_DIGITS).bounds) for block in blocks(batch[text])]
+    keep = taken <= max_coverage * (taken + np.concatenate(left))
+    return batch.filter(pa.array(keep))
 
 
 def benchmark_indexes(benchmark: DataFrame, *, item_id: str = "item_id", text: str = "text", window: int = 10,
@@ -260,14 +269,26 @@ def remove_passages(docs: DataFrame, benchmark: DataFrame, *, text: str = "text"
     """``docs`` without benchmark passages, in the same columns.
 
     Marked stretches (see :func:`find_passages`) are cut out of the text, again if the
-    cut joins words to a new passage. A document that loses more than ``max_coverage``
-    of its words goes altogether. Other documents stay as they are, null texts too.
+    cut joins words to a new passage, until no block of the benchmark finds any. A
+    document that loses more than ``max_coverage`` of its words to all blocks together
+    goes altogether. Other documents stay as they are, null texts too.
     """
-    for number, index in enumerate(benchmark_indexes(benchmark, item_id=item_id, text=item_text, window=window,
-                                                     max_chars=max_chars)):
-        docs = _each(saved(docs, "passages") if number else docs, index,
-                     lambda batch, known: _clean(batch, known, text, max_coverage))
-    return docs
+    columns = docs.columns
+    docs = docs.withColumn("_taken", F.lit(0).cast("long"))
+    before = 0
+    while True:
+        for number, index in enumerate(benchmark_indexes(benchmark, item_id=item_id, text=item_text, window=window,
+                                                         max_chars=max_chars)):
+            docs = _each(saved(docs, "passages") if number else docs, index,
+                         lambda batch, known: _clean(batch, known, text))
+        if not number:  # a single block leaves nothing behind
+            break
+        docs = saved(docs, "passages")
+        total = docs.agg(F.sum("_taken")).first()[0] or 0
+        if total == before:
+            break
+        before = total
+    return _each(docs, None, lambda batch, _: _within(batch, text, max_coverage)).select(*columns)
 
 
 def _each(df: DataFrame, index: BenchmarkIndex, work) -> DataFrame:

@@ -99,8 +99,15 @@ def test_benchmark_passages_equal_a_search_for_every_window(spark, max_chars):
         assert got[i]["items"] == sorted(map(str, owners - {None})) and got[i]["n_words"] == len(found)
     clean = decontamination.remove_passages(docs, bench, max_coverage=1.0, max_chars=max_chars)
     assert clean.columns == docs.columns and clean.count() == len(texts)
-    if max_chars > 60:  # an item of a later block may leave words that an earlier one had
-        assert all(not r["spans"] for r in decontamination.find_passages(clean, bench).collect())
+    assert all(not r["spans"] for r in decontamination.find_passages(clean, bench).collect())
+
+
+@pytest.mark.parametrize("max_chars", [10**6, 20])
+def test_coverage_adds_up_over_benchmark_blocks(spark, max_chars):
+    bench = spark.createDataFrame([(1, "a b c d e f g h i j"), (2, "k l m n o p q r s t")], "item_id long, text string")
+    docs = _docs(spark, ["a b c d e f g h i j k l m n o p q r s t " + "x " * n for n in (15, 25)])
+    clean = decontamination.remove_passages(docs, bench, max_chars=max_chars).collect()
+    assert [(r["doc_id"], r["text"].split()) for r in clean] == [(1, ["x"] * 25)]
 
 
 def test_near_copies_equal_all_pairs(spark):
