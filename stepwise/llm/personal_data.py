@@ -40,8 +40,8 @@ _DIGIT = re.compile(r"[0-9]")
 _KEY = re.compile(r"\b(?:AKIA|ASIA)[0-9A-Z]{16}\b"
                   r"|\b(?:password|passwd|token|secret|api_?key)\s{0,3}[=:]\s{0,3}\"?[0-9A-Za-z+/_-]{8,200}\"?", re.IGNORECASE)
 _TOKEN = re.compile(r"[^\s]+")
-#: A token that may belong to personal data.
-_TELLING = re.compile(r"[0-9@=]")
+#: What a token that may belong to personal data holds: a digit or sign, or a telling name before a colon.
+_TELLING = re.compile(r"[0-9@=]|\b(?:password|passwd|token|secret|api_?key)(?=\s{0,3}:)", re.IGNORECASE)
 
 
 def luhn(digits: str) -> bool:
@@ -100,11 +100,13 @@ def _regions(text: str) -> Iterator[list[tuple[int, int]]]:
     region: list[tuple[int, int]] = []
     before, behind = None, 0
     for m in _TOKEN.finditer(text):
-        if _TELLING.search(m[0]) or (region and m[0].startswith("(")):
+        named = _TELLING.search(text, m.start(), min(m.end() + 4, len(text)))
+        if (named and named.start() < m.end()) or (region and m[0].startswith("(")):
             if not region and before:
                 region.append(before)
             region.append(m.span())
-            behind = 1
+            # The value may stand behind a colon of its own.
+            behind = 2 if named and named[0][0].isalpha() else max(behind, 1)
         elif region:
             region.append(m.span())
             behind -= 1
@@ -229,7 +231,8 @@ def fit_segments(docs: DataFrame, *, text: str = "text", sample: int = 1500, ste
     The likelihood of their segmentations is raised by adaptive gradient steps over
     batches of regions.
     """
-    telling = docs.select(F.col(text).alias("text")).where(F.col("text").rlike("[0-9][0-9 ().-]{5,}[0-9]|[0-9A-Z]{16}|@|="))
+    telling = docs.select(F.col(text).alias("text")).where(F.col("text").rlike(
+        "[0-9][0-9 ().-]{5,}[0-9]|[0-9A-Z]{16}|@|=|(?i:password|passwd|token|secret|api_?key)\\s{0,3}:"))
     n = telling.count()
     drawn = telling.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < min(1.0, sample / max(n, 1)) * (1 << 20))
 

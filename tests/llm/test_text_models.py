@@ -102,6 +102,26 @@ def test_secrets_are_learnt_and_masked(spark):
             assert masked[i] == re.sub("before .* and", f"before <{kind}> and", text)
 
 
+def test_secrets_of_letters_after_a_colon(spark):
+    # Made-up secrets without digits.
+    rng = random.Random(13)
+
+    def secret():
+        return "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=rng.randrange(10, 18)))
+
+    forms = ("password: {}", "api_key: {}", "Token : {}", "secret:{}", "password={}")
+    rows = [(f"words before {rng.choice(forms).format(secret())} and after",) for _ in range(200)]
+    rows += [(f"words before {i} and after: nothing = here",) for i in range(100)]
+    model = personal_data.fit_segments(spark.createDataFrame(rows, "text string"))
+    texts = [f"some text {form.format(secret())} goes on" for form in forms]
+    for text in texts:
+        [(a, b, kind)] = personal_data.all_spans(text, model)[1]
+        assert kind == "secret" and text[b:] == " goes on" and a == len("some text ")
+    masked = spark.createDataFrame([(t,) for t in texts], "text string").select(personal_data.mask_personal_data(F.col("text"), model))
+    assert {r[0] for r in masked.collect()} == {"some text <secret> goes on"}
+    assert not personal_data.all_spans("the password is: words before and after", model)[1]
+
+
 def _prose(rng, stock, n=60):
     return " ".join(rng.choice(stock) for _ in range(n)) + "."
 
