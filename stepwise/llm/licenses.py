@@ -1,8 +1,9 @@
 """Scan texts for license notices with ordered signature rules.
 
 A rule is a regular expression over the text's words, with a label and a priority. The
-rules come in families: each license has a few names, and each way to refer to a
-license is a pattern around a name. Texts without any license keyword are not scanned.
+rules come in families: each license has a few names, each way to refer to a license is
+a pattern around a name, short names count after an explicit reference, and
+characteristic sentences identify license texts that don't name themselves. Texts without any license keyword are not scanned.
 In the others, every passage that refers to a license is taken out once, however often
 it repeats, and each family is tried on it. A detection that lies inside one of higher
 priority is suppressed, so "GNU Lesser General Public License" is not also reported
@@ -32,16 +33,22 @@ PHRASES = {
 
 
 #: A text is scanned only if it holds one of these; every rule and phrase needs one.
-KEYWORDS = ("licen", "gpl", "cc", "creative", "reserved", "domain", "proprietary", "bsd", "mozilla", "apache")
+KEYWORDS = ("licen", "gpl", "cc", "creative", "reserved", "domain", "proprietary", "bsd", "mozilla", "apache",
+            "mpl", "epl", "cddl", "hereby", "redistribution", "compliance", "liable", "unencumbered")
 
 
 @dataclass(frozen=True)
 class License:
-    """A license's label, its names as patterns over lower-case words, and its priority."""
+    """A license's label, its priority, and patterns over lower-case words.
+
+    ``names`` (sentences of its text included) count anywhere, ``short`` names only
+    after one of ``GRANTS``.
+    """
 
     label: str
     priority: int
     names: tuple[str, ...]
+    short: tuple[str, ...] = ()
 
 
 LICENSES = (
@@ -55,27 +62,40 @@ LICENSES = (
     License("cc0", 4, ("cc0", "cc zero", "creative commons zero")),
     License("lgpl", 4, ("(?:gnu )?(?:lesser|library) general public licen[sc]e", "(?:gnu )?lgpl(?:v?[23])?")),
     License("agpl", 4, ("(?:gnu )?affero general public licen[sc]e", "(?:gnu )?agpl(?:v?3)?")),
-    License("gfdl", 4, ("gnu free documentation licen[sc]e",)),
+    License("gfdl", 4, ("gnu free documentation licen[sc]e", "gfdl 1 [123]"), ("gfdl",)),
     License("gpl", 3, ("(?:gnu )?general public licen[sc]e", "(?:gnu )?gpl(?:v?[123])?")),
-    License("apache", 3, ("apache (?:software )?licen[sc]e", "apache 2(?: 0)?")),
-    License("mit", 3, ("mit licen[sc]e", "mit x11 licen[sc]e", "expat licen[sc]e")),
+    License("apache", 3, ("apache (?:software )?licen[sc]e", "apache 2(?: 0)?",
+                          "you may not use this file except in compliance with the licen[sc]e"), ("apache",)),
+    License("mit", 3, ("mit licen[sc]e", "mit x11 licen[sc]e", "expat licen[sc]e",
+        "permission is hereby granted free of charge(?! to any person (?:or organi[sz]ation|obtaining a copy of the font))"),
+        ("mit", "expat", "x11")),
     License("bsd", 3, (
         "(?:new |simplified |modified |revised )?bsd licen[sc]e",
-        "(?:[0234]|two|three|four) clause bsd(?: licen[sc]e)?", "bsd (?:[0234]|two|three|four) clause(?: licen[sc]e)?")),
-    License("mpl", 3, ("mozilla public licen[sc]e",)),
-    License("epl", 3, ("eclipse public licen[sc]e",)),
-    License("cddl", 3, ("common development and distribution licen[sc]e",)),
-    License("eupl", 3, ("european union public licen[sc]e",)),
-    License("isc", 3, ("isc licen[sc]e",)),
-    License("zlib", 3, ("zlib (?:libpng )?licen[sc]e",)),
-    License("boost", 3, ("boost software licen[sc]e",)),
-    License("artistic", 3, ("artistic licen[sc]e",)),
-    License("python", 3, ("python software foundation licen[sc]e", "psf licen[sc]e")),
-    License("openssl", 3, ("openssl licen[sc]e",)),
-    License("postgresql", 3, ("postgresql licen[sc]e",)),
-    License("unlicense", 3, ("(?:the )?unlicense",)),
-    License("ofl", 3, ("(?:sil )?open font licen[sc]e",)),
-    License("odbl", 3, ("open database licen[sc]e",)),
+        "(?:[0234]|two|three|four) clause bsd(?: licen[sc]e)?", "bsd (?:[0234]|two|three|four) clause(?: licen[sc]e)?",
+        "redistribution and use in source and binary forms"), ("bsd", "0bsd")),
+    License("mpl", 3, ("mozilla public licen[sc]e", "mpl [12] [01]"), ("mpl",)),
+    License("epl", 3, ("eclipse public licen[sc]e", "epl [12] 0"), ("epl",)),
+    License("cddl", 3, ("common development and distribution licen[sc]e", "cddl 1 [01]"), ("cddl",)),
+    License("eupl", 3, ("european union public licen[sc]e",), ("eupl",)),
+    License("isc", 3, (
+        "isc licen[sc]e",
+        "permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby granted"), ("isc",)),
+    License("zlib", 3, (
+        "zlib (?:libpng )?licen[sc]e",
+        "without any express or implied warranty in no event will the authors be held liable"), ("zlib",)),
+    License("boost", 3, (
+        "boost software licen[sc]e", "permission is hereby granted free of charge to any person or organi[sz]ation"), ("boost", "bsl 1 0")),
+    License("artistic", 3, ("artistic licen[sc]e",), ("artistic",)),
+    License("python", 3, ("python software foundation licen[sc]e", "psf licen[sc]e"), ("psf", "python")),
+    License("openssl", 3, ("openssl licen[sc]e",), ("openssl",)),
+    License("postgresql", 3, (
+        "postgresql licen[sc]e",
+        "for any purpose without fee and without a written agreement is hereby granted"), ("postgresql",)),
+    License("unlicense", 3, ("(?:the )?unlicense", "this is free and unencumbered software released into the public domain")),
+    License("ofl", 3, (
+        "(?:sil )?open font licen[sc]e",
+        "permission is hereby granted free of charge to any person obtaining a copy of the font"), ("ofl",)),
+    License("odbl", 3, ("open database licen[sc]e",), ("odbl",)),
     License("public-domain", 2, ("(?:in|into|to) the public domain",)),
     License("proprietary", 2, (
         "proprietary and confidential", "confidential and proprietary", "proprietary licen[sc]e")),
@@ -87,13 +107,27 @@ REFERENCES = (
     "published under ", "dual licen[sc]ed under ", "subject to ", "according to ", "pursuant to ",
     "covered by ", "governed by ", "spdx license identifier ",
 )
+#: Those after which a short name can only be a license.
+GRANTS = tuple(r for r in REFERENCES if r.endswith(" under ") or r.startswith("spdx"))
+#: Texts without a keyword are also scanned if they hold one of these and a short name.
+GRANT_KEYWORDS = ("distributed", "released", "available", "published")
 TERMS = "(?:the )?(?:terms (?:and conditions )?of (?:the )?)?"
 VERSION = "(?: v(?:ersion)? ?[0-9]+(?: [0-9]+)?| [0-9]+(?: [0-9]+)?)?(?: or (?:any )?later(?: version)?)?"
 
 
-def family_pattern(names: Sequence[str]) -> str:
-    """One pattern for every reference to any of the names, tried in the given order."""
-    return f"(?<= )(?:(?:{'|'.join(REFERENCES)}){TERMS})?(?:{'|'.join(names)}){VERSION}(?= )"
+def family_pattern(names: Sequence[str], short: Sequence[str] = (), joined: Sequence[str] = ()) -> str:
+    """One pattern for every reference to any of the names, tried in the given order.
+
+    Short names need a grant before them. In a list such as "MIT or ISC" it may stand
+    before the first; ``joined`` short names after "or" and "and" belong to the match.
+    """
+    more = f"(?: (?:or|and) (?:the )?(?:{'|'.join(joined)}){VERSION}(?= )(?! licen))*" if joined else ""
+    named = f"(?:(?:{'|'.join(REFERENCES)}){TERMS})?(?:{'|'.join(names)}){VERSION}"
+    if not short:
+        return f"(?<= ){named}(?= )"
+    granted = f"(?:{'|'.join(GRANTS)}){TERMS}(?:{'|'.join(short)}){VERSION}"
+    start = f"(?:{'|'.join(GRANTS)})"
+    return f"(?<= )(?:{named}|{granted})(?= )" if not joined else f"(?<= )(?:(?={start})(?:{named}|{granted})(?= ){more}|{named})(?= )"
 
 
 def _normal(text: Column) -> Column:
@@ -118,10 +152,14 @@ def _phrase_places(normal: Column, n_words: Column, phrase: str) -> Column:
 
 def _detections(passage: Column, licenses: Sequence[License]) -> Column:
     """Labels found in one passage, without those inside a detection of higher priority."""
+    def pattern(known: License) -> str:
+        listed = f"|(?<= )(?:or|and) (?:the )?(?:{'|'.join(known.short)}){VERSION}(?= )" if known.short else ""
+        return family_pattern(known.names, known.short) + listed
+
     found = F.array(*[
         F.struct(F.lit(known.label).alias("label"), F.lit(known.priority).alias("priority"),
-                 F.regexp_instr(passage, F.lit(family_pattern(known.names))).alias("start"),
-                 F.length(F.regexp_extract(passage, family_pattern(known.names), 0)).alias("size"))
+                 F.regexp_instr(passage, F.lit(pattern(known))).alias("start"),
+                 F.length(F.regexp_extract(passage, pattern(known), 0)).alias("size"))
         for known in licenses])
     found = F.filter(found, lambda d: d["size"] > 0)
 
@@ -150,9 +188,13 @@ def scan_licenses(docs: DataFrame, *, text: str = "text", phrases: dict[str, str
     found = docs.select(*rest, F.regexp_count(value, F.lit(WORD)).cast("long").alias("n_words"),
                         F.lower(value).alias("_lower"))
     gate = reduce(lambda a, b: a | b, [F.contains("_lower", F.lit(k)) for k in KEYWORDS])
+    short = [name for known in licenses for name in known.short]
+    if short:
+        gate |= (reduce(lambda a, b: a | b, [F.contains("_lower", F.lit(k)) for k in GRANT_KEYWORDS])
+                 & reduce(lambda a, b: a | b, [F.contains("_lower", F.lit(name.split()[0])) for name in short]))
     found = found.select(*rest, "n_words", F.when(gate, _normal(value)).alias("_normal"))
     every_name = [name for known in sorted(licenses, key=lambda x: -x.priority) for name in known.names]
-    passages = F.array_distinct(F.regexp_extract_all("_normal", F.lit(family_pattern(every_name)), F.lit(0)))
+    passages = F.array_distinct(F.regexp_extract_all("_normal", F.lit(family_pattern(every_name, short, short)), F.lit(0)))
     found = found.select(*rest, "n_words", passages.alias("_passages"), *[
         F.when(F.contains("_normal", F.lit(f" {phrase} ")), _phrase_places(F.col("_normal"), F.col("n_words"), phrase))
         .alias(f"_phrase{i}") for i, phrase in enumerate(phrases)])

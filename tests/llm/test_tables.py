@@ -77,6 +77,19 @@ def test_license_phrases_and_labels(spark):
     assert got[302]["labels"] == ["lgpl"] and got[303]["labels"] == ["cc-by", "cc-by-nc"]
 
 
+def test_licenses_by_identifier_short_name_and_text(spark):
+    wanted = {
+        "SPDX-License-Identifier: MIT": "mit", "// SPDX-License-Identifier: (ISC OR MIT)": "isc,mit",
+        "SPDX-License-Identifier: Apache-2.0 OR MIT": "apache,mit", "released under the MIT": "mit",
+        "uses MPL-2.0 code": "mpl", "EPL-2.0": "epl", "distributed under the terms of the zlib": "zlib",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy": "mit",
+        "Permission is hereby granted, free of charge, to any person or organization": "boost",
+        "Redistribution and use in source and binary forms, with or without": "bsd",
+        "according to MIT and others": "", "released under pressure at MIT": "", "licensed under the MIT License": "mit"}
+    got = {r["text"]: ",".join(r["labels"]) for r in licenses.scan_licenses(_docs(spark, list(wanted))).select("text", "labels").collect()}
+    assert got == wanted
+
+
 @pytest.mark.parametrize("max_chars", [10**6, 60])
 def test_benchmark_passages_equal_a_search_for_every_window(spark, max_chars):
     rng = random.Random(3)
