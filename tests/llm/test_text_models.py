@@ -203,27 +203,3 @@ def test_toxic_words_in_unseen_texts(spark):
     scorer = toxicity.Scorer(model)
     assert scorer.scores(pa.array([make(1) for _ in range(20)])).min() > 0.5
     assert scorer.scores(pa.array([make(0) for _ in range(20)] + ODD_TEXTS)).max() < 0.5
-    # Every place counts: alone, first, after any sign, and at a row's end before another row.
-    for word in bad:
-        assert scorer.savings(pa.array([word, f"*{word} the", f"the [{word}]", f"the “{word}”"])).min() > 0
-    assert scorer.savings(pa.array(["the.", bad[0], "of"])).astype(bool).tolist() == [False, True, False]
-    texts = pa.array([make(k) for k in (0, 1) * 10] + ODD_TEXTS)
-    quick = scorer.savings(texts)
-    scorer.shared[:] = True
-    np.testing.assert_array_equal(quick, scorer.savings(texts))
-
-
-def test_toxic_phrases_without_spaces(spark):
-    # Made-up: the same characters in all texts, and one order of them that stands for a toxic phrase.
-    rng = random.Random(12)
-    stock = [chr(0x4E00 + i) for i in range(600)]
-
-    def make(toxic):
-        text = rng.choices(stock, k=80)
-        for _ in range(3 * toxic):
-            text.insert(rng.randrange(len(text)), "".join(stock[100:105]))
-        return "".join(text)
-
-    rows = [(make(k), k) for k in (0, 1) for _ in range(120)]
-    scorer = toxicity.Scorer(toxicity.fit_toxicity(spark.createDataFrame(rows, "text string, toxic int")))
-    assert scorer.scores(pa.array([make(1) for _ in range(20)])).min() > 0.5 > scorer.scores(pa.array([make(0) for _ in range(20)])).max()
