@@ -9,7 +9,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stepwise.llm import decontamination, language, licenses, line_quality, mixing, signature_trees, toxicity, url_reputation
+from stepwise.llm import (
+    decontamination,
+    language,
+    licenses,
+    line_quality,
+    mixing,
+    signature_trees,
+    source_divergence,
+    toxicity,
+    url_reputation,
+)
 from stepwise.llm import personal_data as personal_data_model
 from stepwise.sources.tables import read_table
 
@@ -116,3 +126,8 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents whose sets of four-word runs overlap by at least 85 per cent."""
     return signature_trees.near_copies(read_table(spark, data_dir, "documents"), n=4, percent=85)
+
+
+def source_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each source's words differ from those of its language's other sources, and by which terms."""
+    return source_divergence.source_divergence(read_table(spark, data_dir, "documents"))

@@ -32,9 +32,13 @@ def _byte_class(excluded: bytes) -> np.ndarray:
 NON_SPACE = _byte_class(bytes([0x20, *range(0x09, 0x0E)]))
 #: ASCII letters and digits and every non-ASCII character.
 LETTERS_DIGITS = _byte_class(bytes(b for b in range(128) if not chr(b).isalnum()))
+#: ASCII letters and every non-ASCII character.
+LETTERS = _byte_class(bytes(b for b in range(128) if not chr(b).isalpha()))
 
 _fold = np.arange(256)
 _fold[65:91] += 32
+#: Bytes with A-Z in lower case.
+LOWER = _fold.astype(np.uint8)
 _CODES = np.random.default_rng(11).integers(1, 1 << 63, 256, dtype=np.uint64)[_fold]
 _powers = np.ones(1, dtype=np.uint64)
 _inverses = np.ones(1, dtype=np.uint64)
@@ -108,19 +112,23 @@ def _hash_piece(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return mix((sums[ends] - sums[starts]) * inverses[starts])
 
 
+def runs(block: Block, member: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of the runs of a byte class; no run crosses a row's end."""
+    inside = member[block.data]
+    edge = np.zeros(len(inside) + 1, dtype=bool)
+    edge[block.offsets] = True
+    before = np.concatenate(([False], inside[:-1]))
+    after = np.concatenate((inside[1:], [False]))
+    return np.flatnonzero(inside & (~before | edge[:-1])), np.flatnonzero(inside & (~after | edge[1:])) + 1
+
+
 def words(block: Block, member: np.ndarray) -> Words:
     """Find and hash the words of every row; no word crosses a row's end.
 
     A row far longer than a block is hashed in pieces that end between words, so the
     temporary arrays stay small; only one entry per word is kept.
     """
-    inside = member[block.data]
-    edge = np.zeros(len(inside) + 1, dtype=bool)
-    edge[block.offsets] = True
-    before = np.concatenate(([False], inside[:-1]))
-    after = np.concatenate((inside[1:], [False]))
-    starts = np.flatnonzero(inside & (~before | edge[:-1]))
-    ends = np.flatnonzero(inside & (~after | edge[1:])) + 1
+    starts, ends = runs(block, member)
     hashes = np.empty(len(starts), dtype=np.uint64)
     i = 0
     while i < len(starts):
