@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 
 from stepwise.llm import (
     decontamination,
+    importance,
     language,
     licenses,
     line_quality,
     mixing,
+    secret_network,
     signature_trees,
     source_divergence,
     toxicity,
@@ -111,16 +113,26 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     model = personal_data_model.fit_segments(docs)
     found = docs.select("doc_id", personal_data_model.personal_spans(F.col("text"), model).alias("_found"))
+    return _span_digest(found, personal_data_model.KINDS)
 
+
+def _span_digest(found: DataFrame, kinds: tuple[str, ...]) -> DataFrame:
+    """Counts by kind and a digest of the rules' spans in ``_found.rules``, and all spans as text."""
     def joined(spans: str) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
     def count(kind: str) -> Column:
         return F.size(F.filter("_found.rules", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
-    counts = [count(kind) for kind in personal_data_model.KINDS]
-    return found.select("doc_id", *counts, F.sha2(joined("_found.rules"), 256).alias("base_sha256"),
-                        joined("_found.all").alias("spans"))
+    return found.select("doc_id", *map(count, kinds), F.sha2(joined("_found.rules"), 256).alias("base_sha256"),
+                        joined("_found.all").alias("spans"), F.size("_found.all").cast("long").alias("n_spans"))
+
+
+def secrets_found(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keys and passwords in every document: counts by kind, a digest of the rules' spans, and all spans."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    model = secret_network.fit_network(secret_network.label_findings(docs))
+    return _span_digest(docs.select("doc_id", secret_network.secret_spans(F.col("text"), model).alias("_found")), secret_network.KINDS)
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,3 +143,8 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each source's words differ from those of its language's other sources, and by which terms."""
     return source_divergence.source_divergence(read_table(spark, data_dir, "documents"))
+
+
+def target_draw(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A quarter of the documents, drawn towards the word use of the benchmark's texts."""
+    return importance.draw_towards(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
