@@ -30,10 +30,11 @@ from stepwise.llm.words import LETTERS, LOWER, Block, blocks, runs
 #: Most terms in one transducer, and in all that one pass over the texts uses.
 TERMS = 1 << 20
 TERMS_IN_PASS = 4 * TERMS
-#: Distinct entries that a task counts before it passes them on.
+#: Entries that a task holds before it passes them on.
 HELD = 1 << 18
-#: Source and term pairs compared by one task at a time.
-CELLS = 1 << 20
+OCCURRENCES = 1 << 22
+#: Source and term pairs compared at a time.
+CELLS = 1 << 17
 SCALE = 1_000_000_000
 
 _TO_TERMS = bytes(np.where(LETTERS, LOWER, 0x20).astype(np.uint8))
@@ -94,12 +95,15 @@ def _numbers(block: Block, known: list[tuple[int, Transducer]]) -> tuple[np.ndar
 def _recount(batches: Iterator[pa.RecordBatch], known: dict[str, list[tuple[int, Transducer]]]) -> Iterator[pa.RecordBatch]:
     """Occurrences of the known terms by language and source, summed up within the task."""
     groups: dict[tuple[str, str], int] = {}
-    keys, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
+    seen: list[np.ndarray] = []  # source and term of every occurrence
+    held = 0
 
-    def held() -> pa.RecordBatch:
+    def counted() -> pa.RecordBatch:
+        keys, counts = np.unique(np.concatenate([np.zeros(0, np.int64), *seen]), return_counts=True)
+        seen.clear()
         lang, source = (pa.array([key[side] for key in groups], pa.string()).take(pa.array(keys >> 40)) for side in (0, 1))
         return pa.record_batch({"lang": lang, "source": source,
-                                "number": pa.array(keys & (1 << 40) - 1), "n": pa.array(counts)})
+                                "number": pa.array(keys & (1 << 40) - 1), "n": pa.array(counts, pa.int64())})
 
     for batch in batches:
         for lang in pc.unique(batch["lang"]).to_pylist():
@@ -109,13 +113,12 @@ def _recount(batches: Iterator[pa.RecordBatch], known: dict[str, list[tuple[int,
             group = np.array([groups.setdefault((lang, source), len(groups)) for source in rows["source"].to_pylist()])
             for block in blocks(rows["text"]):
                 row, number = _numbers(block, known[lang])
-                new, n = np.unique(group[block.first_row + row] << 40 | number, return_counts=True)
-                keys, where = np.unique(np.concatenate((keys, new)), return_inverse=True)
-                counts = np.bincount(where, np.concatenate((counts, n)), len(keys)).astype(np.int64)
-                if len(keys) > HELD:
-                    yield held()
-                    keys, counts = keys[:0], counts[:0]
-    yield held()
+                seen.append(group[block.first_row + row] << 40 | number)
+                held += len(row)
+                if held > OCCURRENCES:
+                    yield counted()
+                    held = 0
+    yield counted()
 
 
 def _share(count: str, total: str, terms: str) -> Column:
