@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stepwise.llm.ranking import numbered
+from stepwise.llm.storage import saved
 from stepwise.llm.words import LETTERS_DIGITS, LOWER
 
 BUCKETS = 10_000
@@ -163,6 +164,7 @@ def draw_towards(docs: DataFrame, target: DataFrame, *, doc_id: str = "doc_id",
         "doc_id", features.alias("n_features"), mean.cast("long").alias("weight"), (F.col("words") >= least_words).alias("enough"),
         F.floor(-1000 * F.log(-F.log(chance))).cast("long").alias("noise"))
     scored = scored.select("doc_id", "n_features", "weight", (F.col("weight") + F.col("noise")).alias("score"), "enough")
-    ranked = numbered(scored, [F.desc("enough"), F.desc("score"), F.asc("doc_id")], "rank")
+    # Written first, because finding the ranges to sort would weigh all texts once more.
+    ranked = numbered(saved(scored, "scores"), [F.desc("enough"), F.desc("score"), F.asc("doc_id")], "rank")
     drawn = (ranked.where("enough").count() * percent) // 100
     return ranked.select("doc_id", "n_features", "weight", "score", F.when(F.col("rank") <= drawn, F.col("rank")).alias("rank"))
