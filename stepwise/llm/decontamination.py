@@ -17,10 +17,11 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stepwise.llm.storage import saved
+from stepwise.llm.storage import free_name, saved
 from stepwise.llm.words import LETTERS_DIGITS, Words, blocks, combine, words
 
 #: Characters of benchmark text in one automaton; more items are split over several.
@@ -198,31 +199,30 @@ def _cut(text: bytes, index: BenchmarkIndex) -> tuple[bytes, int]:
         text = b"".join([*kept, text[at:]])
 
 
-def _clean(batch: pa.RecordBatch, index: BenchmarkIndex, text: str) -> pa.RecordBatch:
-    """Cut one index's passages out of the texts, and add the words taken out to ``_taken``."""
-    changed: dict[int, tuple[str, int]] = {}
+def _clean(batch: pa.RecordBatch, index: BenchmarkIndex, text: str) -> tuple[pa.RecordBatch, np.ndarray]:
+    """Cut one index's passages out of the texts; also the number of words taken out of each."""
+    taken = np.zeros(len(batch), dtype=np.int64)
+    changed, cut_texts = np.zeros(len(batch), dtype=bool), []
     for block in blocks(batch[text]):
-        for row in _mark(index, words(block, LETTERS_DIGITS))[1]:
-            cut, taken = _cut(block.data[block.offsets[row]:block.offsets[row + 1]].tobytes(), index)
-            changed[block.first_row + row] = cut.decode(), taken
-    if not changed:
-        return batch
-    texts, counts = batch[text].to_pylist(), batch["_taken"].to_pylist()
-    for row, (cut, taken) in changed.items():
-        texts[row] = cut
-        counts[row] += taken
-    for name, values in ((text, texts), ("_taken", counts)):
-        batch = batch.set_column(batch.schema.names.index(name), name, pa.array(values, batch.schema.field(name).type))
-    return batch
-
-
-def _within(batch: pa.RecordBatch, text: str, max_coverage: float) -> pa.RecordBatch:
+        for row in sorted(_mark(index, words(block, LETTERS_DIGITS))[1]):
+            cut, n = _cut(block.data[block.offsets[row]:block.offsets[row + 1]].tobytes(), index)
+            changed[block.first_row + row], taken[block.first_row + row] = True, n
+            cut_texts.append(cut.decode())
+    if cut_texts:
+        place = batch.schema.get_field_index(text)
+        column = pc.replace_with_mask(batch[text], pa.array(changed), pa.array(cut_texts, batch[text].type))
+        batch = batch.set_column(place, batch.schema.field(place), column)
+    return batch, taken
+
+
+def _within(batch: pa.RecordBatch, taken: np.ndarray, text: str, max_coverage: float) -> pa.RecordBatch:
     """Rows that lost at most the given share of the words they had."""
-    taken = batch["_taken"].to_numpy(zero_copy_only=False)
-    if not taken.any():
+    touched = np.flatnonzero(taken)
+    if not len(touched):
         return batch
-    left = [np.diff(words(block, LETTERS_DIGITS).bounds) for block in blocks(batch[text])]
-    keep = taken <= max_coverage * (taken + np.concatenate(left))
+    left = [np.diff(words(block, LETTERS_DIGITS).bounds) for block in blocks(batch[text].take(pa.array(touched)))]
+    keep = np.ones(len(batch), dtype=bool)
+    keep[touched] = taken[touched] <= max_coverage * (taken[touched] + np.concatenate(left))
     return batch.filter(pa.array(keep))
 
 
@@ -273,22 +273,28 @@ def remove_passages(docs: DataFrame, benchmark: DataFrame, *, text: str = "text"
     document that loses more than ``max_coverage`` of its words to all blocks together
     goes altogether. Other documents stay as they are, null texts too.
     """
+    indexes = benchmark_indexes(benchmark, item_id=item_id, text=item_text, window=window, max_chars=max_chars)
+    first, second = next(indexes), next(indexes, None)
+    if second is None:  # a single block leaves nothing behind, and one pass is enough
+        return _each(docs, first, lambda batch, known: _within(*_clean(batch, known, text), text, max_coverage))
+
+    count = free_name(docs.columns, "taken")
+
+    def clean(batch: pa.RecordBatch, known: BenchmarkIndex) -> pa.RecordBatch:
+        batch, taken = _clean(batch, known, text)
+        place = batch.schema.get_field_index(count)
+        return batch.set_column(place, batch.schema.field(place), pc.add(batch[count], pa.array(taken)))
+
     columns = docs.columns
-    docs = docs.withColumn("_taken", F.lit(0).cast("long"))
-    before = 0
+    docs, before = docs.withColumn(count, F.lit(0).cast("long")), 0
     while True:
-        for number, index in enumerate(benchmark_indexes(benchmark, item_id=item_id, text=item_text, window=window,
-                                                         max_chars=max_chars)):
-            docs = _each(saved(docs, "passages") if number else docs, index,
-                         lambda batch, known: _clean(batch, known, text))
-        if not number:  # a single block leaves nothing behind
-            break
-        docs = saved(docs, "passages")
-        total = docs.agg(F.sum("_taken")).first()[0] or 0
+        for index in benchmark_indexes(benchmark, item_id=item_id, text=item_text, window=window, max_chars=max_chars):
+            docs = saved(_each(docs, index, clean), "passages")
+        total = docs.agg(F.sum(count)).first()[0] or 0
         if total == before:
             break
         before = total
-    return _each(docs, None, lambda batch, _: _within(batch, text, max_coverage)).select(*columns)
+    return _each(docs, None, lambda batch, _: _within(batch, batch[count].to_numpy(), text, max_coverage)).select(*columns)
 
 
 def _each(df: DataFrame, index: BenchmarkIndex, work) -> DataFrame:

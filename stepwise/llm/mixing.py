@@ -128,12 +128,12 @@ def take_mix(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text", sou
     """The mixed documents themselves, in the columns of ``docs``: each row as often as the mix takes it.
 
     The texts stay where they are read; only the thresholds, one row per source, are joined.
+    Null and empty texts add no words and may be taken; an empty table stays empty.
     """
     sized = saved(docs.select(F.col(source).alias("source"), word_count(F.col(text)).alias("size"),
                               _hash(F.col(doc_id), seed).alias("_hash")), "mix-sizes")
     chosen = _thresholds(sized, weights, max_repeats)
-    columns = docs.columns
-    return docs.withColumn("_hash", _hash(F.col(doc_id), seed)).join(
-        chosen.select("_source", "_whole", "_edge"), F.col(source).eqNullSafe(F.col("_source"))).withColumn(
-        "_copies", _copies()).where("_copies > 0").withColumn(
-        "_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*columns)
+    rows = docs.select(F.struct("*").alias("row"), F.col(source).alias("source"), _hash(F.col(doc_id), seed).alias("_hash"))
+    taken = rows.join(chosen.select("_source", "_whole", "_edge"), F.col("source").eqNullSafe(F.col("_source")))
+    return taken.select("row", _copies().alias("copies")).where("copies > 0").select(
+        "row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
