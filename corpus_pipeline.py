@@ -8,7 +8,7 @@ one stage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stepwise.llm import decontamination, language, mixing, personal_data, signature_trees
@@ -26,36 +26,64 @@ def _with_text(docs: DataFrame, text) -> DataFrame:
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without letters and those in which no language prevails."""
+    """Drop documents without letters (null and empty texts too) and those in which no language prevails.
+
+    The languages are learnt from the documents' own labels. If there are none, every
+    document with a letter stays.
+    """
     model = language.fit_languages(docs)
-    found = language.language_of(F.col("text"), model)
-    return docs.withColumn("_language", found).where(
-        (F.col("_language.lang") != language.UNKNOWN) & (F.col("_language.share") >= LEAST_LANGUAGE_SHARE)).select(*docs.columns)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    rows = docs.select(F.struct("*").alias("row"), language.language_of(F.col("text"), model).alias("found"))
+    return rows.where((F.col("found.lang") != language.UNKNOWN) & (F.col("found.share") >= LEAST_LANGUAGE_SHARE)).select("row.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near copies.
+    """Keep one document of every group of near copies, the one with the smallest id.
 
-    Rows that share an id are one document. Documents without an id all stay.
+    Rows are told apart by id and text: of rows equal in both one stays, and rows that
+    share an id, or have none, but differ in text are documents of their own. Null texts
+    and texts without words are near copies of nothing.
     """
-    found = signature_trees.near_copies(docs)
-    gone = found.where("component_id < doc_id").select("doc_id").distinct()
-    return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
+    def key() -> Column:
+        return F.struct("doc_id", F.unhex(F.md5("text")).alias("digest"))
+
+    found = signature_trees.near_copies(docs.select(key().alias("doc_id"), "text"))
+    gone = found.groupBy(F.col("doc_id").alias("key")).agg(
+        F.max((F.col("component_id") < F.col("doc_id")).cast("int")).alias("copy"), F.count("*").alias("rows"))
+    gone = saved(gone.where("copy = 1 or rows > 1"), "near-copies")
+    rows = docs.select(F.struct("*").alias("row"), key().alias("key"))
+    kept = rows.join(gone, _same_key(rows, gone), "left_anti").select("row.*")
+    repeated = gone.where("copy = 0")
+    if repeated.isEmpty():
+        return kept
+    once = rows.join(repeated, _same_key(rows, repeated), "left_semi").groupBy("key").agg(F.first("row").alias("row"))
+    return kept.union(once.select("row.*"))
+
+
+def _same_key(left: DataFrame, right: DataFrame) -> Column:
+    return left["key"]["doc_id"].eqNullSafe(right["key"]["doc_id"]) & left["key"]["digest"].eqNullSafe(right["key"]["digest"])
 
 
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut benchmark passages out of the texts; documents that are mostly such passages go."""
+    """Cut benchmark passages out of the texts; documents that are mostly such passages go.
+
+    Null and empty texts stay as they are.
+    """
     clean = decontamination.remove_passages(docs, read_table(spark, data_dir, "benchmark"))
     return _with_text(clean, F.col("text"))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Replace personal data and secrets by their kind."""
+    """Replace personal data and secrets by their kind; null and empty texts stay as they are."""
     return _with_text(docs, personal_data.mask_personal_data(F.col("text"), personal_data.fit_segments(docs)))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Take the sources' documents by weight, small sources repeatedly."""
+    """Take the sources' documents by weight, small sources repeatedly.
+
+    Documents without words add nothing to a source and are taken like others.
+    """
     return mixing.take_mix(docs)
 
 
