@@ -8,7 +8,7 @@ one stage.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stepwise.llm import decontamination, language, mixing, personal_data, signature_trees
@@ -45,26 +45,21 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
     share an id, or have none, but differ in text are documents of their own. Null texts
     and texts without words are near copies of nothing.
     """
-    def key() -> Column:
-        return F.struct("doc_id", F.unhex(F.md5("text")).alias("digest"))
-
-    found = signature_trees.near_copies(docs.select(key().alias("doc_id"), "text"))
-    gone = found.groupBy(F.col("doc_id").alias("key")).agg(
+    unique = docs.groupBy("doc_id").count().where("count > 1 or doc_id is null").isEmpty()
+    key = F.col("doc_id") if unique else F.struct("doc_id", F.unhex(F.md5("text")).alias("digest"))
+    found = signature_trees.near_copies(docs.select(key.alias("doc_id"), "text"))
+    known = found.groupBy(F.col("doc_id").alias("key")).agg(
         F.max((F.col("component_id") < F.col("doc_id")).cast("int")).alias("copy"), F.count("*").alias("rows"))
-    gone = saved(gone.where("copy = 1 or rows > 1"), "near-copies")
-    rows = docs.select(F.struct("*").alias("row"), key().alias("key"))
-    kept = rows.join(gone, _same_key(rows, gone), "left_anti").select("row.*")
-    repeated = gone.where("copy = 0")
-    if repeated.isEmpty():
+    gone = saved(known.where("copy = 1 or rows > 1"), "near-copies")
+    rows = docs.select(F.struct("*").alias("row"), key.alias("key"))
+    kept = rows.join(gone, rows["key"].eqNullSafe(gone["key"]), "left_anti").select("row.*")
+    if unique:
         return kept
-    once = rows.join(repeated, _same_key(rows, repeated), "left_semi").groupBy("key").agg(F.first("row").alias("row"))
+    repeated = gone.where("copy = 0")
+    once = rows.join(repeated, rows["key"].eqNullSafe(repeated["key"]), "left_semi").groupBy("key").agg(F.first("row").alias("row"))
     return kept.union(once.select("row.*"))
 
 
-def _same_key(left: DataFrame, right: DataFrame) -> Column:
-    return left["key"]["doc_id"].eqNullSafe(right["key"]["doc_id"]) & left["key"]["digest"].eqNullSafe(right["key"]["digest"])
-
-
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut benchmark passages out of the texts; documents that are mostly such passages go.
 
