@@ -50,3 +50,11 @@ def write_record(spark: SparkSession, text: str, folder: str, name: str) -> None
         out.close()
     if not files.rename(part, target):
         raise OSError(f"{folder}/{name} could not be written")
+
+
+def record_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the records written to ``folder`` (see :func:`write_record`), none if it does not exist."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [entry.getPath().getName() for entry in files.listStatus(path)] if files.exists(path) else []
+    return [name for name in names if not name.startswith(("_", "."))]

@@ -14,9 +14,8 @@ Three sinks:
     once. Final totals are the last row per word.
 ``run_totals_upsert``
     The same changed totals merged after each micro-batch into a table keyed by
-    word. Every version is written whole to ``table/version=N`` from version
-    ``N - 1`` and the batch, then recorded in ``table/_commits``; a replayed batch
-    rebuilds the same version from the same inputs, so it is merged once.
+    word (``stepwise.sinks.changes``): a batch writes the words it changed, and a
+    replayed batch is merged once.
 ``run_running_count``
     Every token occurrence as ``(word, running_count)``, appended and never revised.
     Tokens are first counted per task (``mapInPandas``), so each word crosses the
@@ -33,7 +32,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -41,7 +39,8 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.types import StructType
 
 from stepwise.functions.tokens import with_tokens
-from stepwise.sinks.tables import write_batch, write_table
+from stepwise.sinks.changes import append_changes, read_latest
+from stepwise.sinks.tables import write_batch
 
 # Largest run of consecutive counts emitted as one row before exploding.
 RUN_CHUNK = 1 << 16
@@ -77,7 +76,7 @@ def running_totals(lines: DataFrame, text: str = "value") -> DataFrame:
     return stream_tokens(lines, text).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
 
 
-def _start(df: DataFrame, checkpoint: str, *, mode: str, foreach=None, path: str | None = None,
+def start(df: DataFrame, checkpoint: str, *, mode: str, foreach=None, path: str | None = None,
            name: str | None = None) -> StreamingQuery:
     writer = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint) \
         .trigger(availableNow=True)
@@ -93,7 +92,7 @@ def run_change_log(lines: DataFrame, checkpoint: str, log_dir: str, text: str =
     def emit(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, log_dir, batch_id)
 
-    return _start(running_totals(lines, text), checkpoint, mode="update", foreach=emit)
+    return start(running_totals(lines, text), checkpoint, mode="update", foreach=emit)
 
 
 def run_console(lines: DataFrame, checkpoint: str, text: str = "value") -> StreamingQuery:
@@ -114,36 +113,9 @@ def final_totals(log: DataFrame) -> DataFrame:
 
 # --- the merged totals table --------------------------------------------------
 
-def _version_path(table_dir: str, version: int) -> str:
-    return f"{table_dir}/version={version}"
-
-
-def committed_version(spark: SparkSession, table_dir: str) -> int | None:
-    """The latest merged version of a totals table, or None before the first merge."""
-    try:
-        return spark.read.parquet(f"{table_dir}/_commits").agg(F.max("version")).first()[0]
-    except AnalysisException:
-        return None
-
-
 def merge_totals(batch: DataFrame, batch_id: int, table_dir: str) -> None:
-    """Merge one micro-batch's changed ``word, n`` totals into version ``batch_id``.
-
-    Words in the batch take its totals, all others keep the previous version's.
-    """
-    spark = batch.sparkSession
-    # Used twice below; without this the stateful step would run twice.
-    changed = batch.select("word", "n").persist()
-    merged = changed
-    if batch_id > 0:
-        previous = spark.read.parquet(_version_path(table_dir, batch_id - 1))
-        merged = changed.unionByName(previous.join(changed.select("word"), "word", "left_anti"))
-    try:
-        write_table(merged, _version_path(table_dir, batch_id))
-    finally:
-        changed.unpersist()
-    write_table(spark.createDataFrame([(batch_id,)], "version bigint"),
-                f"{table_dir}/_commits/batch={batch_id}")
+    """Merge one micro-batch's changed ``word, n`` totals; only these are written."""
+    append_changes(batch.select("word", "n"), batch_id, table_dir, ["word"])
 
 
 def run_totals_upsert(lines: DataFrame, checkpoint: str, table_dir: str, text: str = "value") -> StreamingQuery:
@@ -151,15 +123,13 @@ def run_totals_upsert(lines: DataFrame, checkpoint: str, table_dir: str, text: s
     def emit(batch: DataFrame, batch_id: int) -> None:
         merge_totals(batch, batch_id, table_dir)
 
-    return _start(running_totals(lines, text), checkpoint, mode="update", foreach=emit)
+    return start(running_totals(lines, text), checkpoint, mode="update", foreach=emit)
 
 
 def read_totals(spark: SparkSession, table_dir: str) -> DataFrame:
     """The latest merged ``word, n`` table."""
-    version = committed_version(spark, table_dir)
-    if version is None:
-        return spark.createDataFrame([], "word string, n bigint")
-    return spark.read.parquet(_version_path(table_dir, version)).select("word", "n")
+    totals = read_latest(spark, table_dir, ["word"])
+    return spark.createDataFrame([], "word string, n bigint") if totals is None else totals
 
 
 # --- running counts ------------------------------------------------------------
@@ -214,7 +184,7 @@ def running_counts(lines: DataFrame, text: str = "value") -> DataFrame:
 
 def run_running_count(lines: DataFrame, checkpoint: str, out_dir: str, text: str = "value") -> StreamingQuery:
     """Start appending ``word, running_count`` rows to the parquet table ``out_dir``."""
-    return _start(running_counts(lines, text), checkpoint, mode="append", path=out_dir)
+    return start(running_counts(lines, text), checkpoint, mode="append", path=out_dir)
 
 
 def read_running_counts(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -223,7 +193,7 @@ def read_running_counts(spark: SparkSession, out_dir: str) -> DataFrame:
 
 # --- jobs that run a stream over what has landed and return its result -----------
 
-def _finish(query: StreamingQuery) -> None:
+def finish(query: StreamingQuery) -> None:
     query.awaitTermination()
     error = query.exception()
     if error is not None:
@@ -234,7 +204,7 @@ def stream_word_count(spark: SparkSession, landing_dir: str, checkpoint: str, lo
                       files_per_trigger: int | None = None) -> DataFrame:
     """Consume the landed lines, logging changed totals per batch; returns ``word, n``."""
     lines = read_line_stream(spark, landing_dir, files_per_trigger=files_per_trigger)
-    _finish(run_change_log(lines, checkpoint, log_dir))
+    finish(run_change_log(lines, checkpoint, log_dir))
     return final_totals(read_change_log(spark, log_dir))
 
 
@@ -242,7 +212,7 @@ def stream_change_log(spark: SparkSession, landing_dir: str, checkpoint: str, lo
                       files_per_trigger: int | None = None) -> DataFrame:
     """Consume the landed lines; returns the change log ``batch_id, word, n``."""
     lines = read_line_stream(spark, landing_dir, files_per_trigger=files_per_trigger)
-    _finish(run_change_log(lines, checkpoint, log_dir))
+    finish(run_change_log(lines, checkpoint, log_dir))
     return read_change_log(spark, log_dir)
 
 
@@ -250,7 +220,7 @@ def stream_totals_upsert(spark: SparkSession, landing_dir: str, checkpoint: str,
                          files_per_trigger: int | None = None) -> DataFrame:
     """Consume the landed lines merging totals per batch; returns the latest ``word, n`` table."""
     lines = read_line_stream(spark, landing_dir, files_per_trigger=files_per_trigger)
-    _finish(run_totals_upsert(lines, checkpoint, table_dir))
+    finish(run_totals_upsert(lines, checkpoint, table_dir))
     return read_totals(spark, table_dir)
 
 
@@ -258,5 +228,5 @@ def stream_running_count(spark: SparkSession, landing_dir: str, checkpoint: str,
                          files_per_trigger: int | None = None) -> DataFrame:
     """Consume the landed lines appending running counts; returns ``word, running_count``."""
     lines = read_line_stream(spark, landing_dir, files_per_trigger=files_per_trigger)
-    _finish(run_running_count(lines, checkpoint, out_dir))
+    finish(run_running_count(lines, checkpoint, out_dir))
     return read_running_counts(spark, out_dir)
