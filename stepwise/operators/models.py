@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stepwise.operators.train import LinearModel
@@ -52,3 +52,10 @@ def load_model(models: DataFrame, *, target: str, model_id: int | None = None, d
         if found is None:
             raise ModelError(f"no usable saved model for {target}")
     return LinearModel.of(found["weights"], found["intercept"])
+
+
+def models_frame(spark: SparkSession, target: str, *models: LinearModel) -> DataFrame:
+    """Models as rows of a model table, numbered from 1 and stamped with the current time."""
+    rows = [(i, target, m.weights.tolist(), float(m.intercept)) for i, m in enumerate(models, 1)]
+    return spark.createDataFrame(rows, "model_id bigint, target string, weights array<double>, intercept double").select(
+        "*", F.current_timestamp().alias("saved_at"))

@@ -442,7 +442,7 @@ def _moments(base: DataFrame, dim: int) -> tuple[MomentEvaluator, int]:
     partial = rows.mapInArrow(_batch_moments(dim), "s array<double>")
     # Few tasks merge the statistics of many; the driver merges what these return.
     merged = partial.repartition(MERGE_TASKS).mapInArrow(_merge_moments(k), "s array<double>").collect()
-    n, dropped, mean, m2 = _merged([np.array(r["s"]) for r in merged], k)
+    n, dropped, mean, m2 = merged_moments([np.array(r["s"]) for r in merged], k)
     if n == 0:
         raise TrainingError("no usable training rows")
     cov = m2 / n
@@ -450,7 +450,7 @@ def _moments(base: DataFrame, dim: int) -> tuple[MomentEvaluator, int]:
                            rows=base.where(ok).select("y", "f")), dropped
 
 
-def _merged(parts: Sequence[np.ndarray], k: int) -> tuple[int, int, np.ndarray, np.ndarray]:
+def merged_moments(parts: Sequence[np.ndarray], k: int) -> tuple[int, int, np.ndarray, np.ndarray]:
     """Row count, left-out count, means and centred products of several parts together.
 
     The pairwise update works on differences of means, so means that are large against
@@ -473,7 +473,7 @@ def _merge_moments(k: int):
 
     def run(batches):
         parts = [np.array(s) for batch in batches for s in batch.column("s").to_pylist()]
-        n, dropped, mean, m2 = _merged(parts, k)
+        n, dropped, mean, m2 = merged_moments(parts, k)
         yield pa.RecordBatch.from_arrays([pa.array([np.concatenate([m2.ravel(), mean, [n, dropped]]).tolist()])], ["s"])
 
     return run

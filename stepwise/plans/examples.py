@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 from stepwise.functions import losses
 from stepwise.functions.updates import lasso_step
 from stepwise.functions.vectors import dense_reason, sparse_reason
-from stepwise.operators import scoring
+from stepwise.operators import daily, scoring, selection
 from stepwise.operators.checkpointed import fit_resumable
-from stepwise.operators.models import load_model
+from stepwise.operators.models import load_model, models_frame
 from stepwise.operators.train import FitSpec, LinearModel, dense_evaluator, fit_dense, gradient_step
 from stepwise.operators.train import fit_sparse as train_sparse
 from stepwise.plans.descent_sql import (dense_source_sql, descent_sql, latest_model_sql, num,
@@ -60,6 +60,9 @@ GD_STEP_RATE, GD_STEP_RULE, GD_STEP_REG = 0.1, "l1", 0.02
 SPARSE_FIXED = FitSpec(steps=25, rate=0.5)
 SPARSE_CUSTOM_LOSS = FitSpec(steps=40, rate=0.5)
 SPARSE_LASSO = FitSpec(steps=25, rate=0.5, penalty="l1", reg=0.01)
+DAILY = FitSpec(steps=20, rate=0.1)
+SELECTION = FitSpec(steps=40, rate=0.5)
+SELECTION_PENALTIES = (0.0, 0.003, 0.01, 0.03, 0.1)
 
 
 def elastic_net_step(w: np.ndarray, g: np.ndarray, lam: float, e: float) -> np.ndarray:
@@ -257,6 +260,15 @@ def fit_restart_after_stop(spark: SparkSession, data_dir: str, store: str | None
     return model_frame(spark, fit_resumable(examples, RESTART, store, dim=DENSE_DIM))
 
 
+def retrain_daily(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Train on from day to day: ``day, rows, loss_before, loss_after``, the losses on the day's examples.
+
+    The days' models are kept in ``store``; with the same store a later run takes up new days only.
+    """
+    days = daily.retrain_daily(_dense(spark, data_dir), DAILY, store or work_path(spark, "daily"), dim=DENSE_DIM)
+    return days.select("day", "rows", "loss_before", "loss_after")
+
+
 # --- sparse fits -------------------------------------------------------------
 
 def fit_sparse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -276,6 +288,17 @@ def fit_sparse_custom_loss(spark: SparkSession, data_dir: str, loss: losses.Loss
     return model_frame(spark, train_sparse(_sparse(spark, data_dir), spec, dim=SPARSE_DIM, loss=loss).model)
 
 
+def sparse_penalty_selection(spark: SparkSession, data_dir: str, out: str | None = None,
+                             penalties: tuple[float, ...] = SELECTION_PENALTIES) -> DataFrame:
+    """Cross-validated loss of each L1 constant: ``lam, loss, chosen``.
+
+    The chosen constant's model, trained on all usable rows, is written to the model table ``out``.
+    """
+    found, model = selection.select_penalty(_sparse(spark, data_dir), penalties, SELECTION, dim=SPARSE_DIM)
+    write_table(models_frame(spark, SPARSE, model), out or work_path(spark, "sparse_model"))
+    return spark.createDataFrame(found, "lam double, loss double, chosen boolean")
+
+
 # --- reference SQL -------------------------------------------------------------
 
 _SRC = dense_source_sql(DENSE, DENSE_DIM)
