@@ -8,7 +8,7 @@ across the network, not one row per occurrence.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stepwise.functions.tokens import leading_empty, lowered, with_tokens
@@ -64,3 +64,19 @@ def vocabulary_stats(lines: DataFrame, *, text: str = "value") -> DataFrame:
         F.coalesce(F.sum(F.when(first, F.col("n_tokens"))), F.lit(0)).cast("bigint").alias("tokens"),
         F.coalesce(F.sum(F.when(first, F.col("empty"))), F.lit(0)).cast("bigint").alias("empty_tokens"),
         F.count_distinct("word").cast("bigint").alias("distinct_words"))
+
+
+def telling_words(counts: DataFrame, k: int) -> DataFrame:
+    """The ``k`` words that set each source apart: ``source, rank, word, n, score`` from ``source, word, n``.
+
+    A word scores its count times the logarithm of how few of the sources have it, to 6
+    decimals. Ranks go by score, then count, then word. Each task first keeps the best
+    ``k`` of the words it holds, so a source with very many words is not sorted whole.
+    """
+    sources = counts.agg(F.count_distinct("source")).first()[0]
+    spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("_in"))
+    scored = counts.join(spread, "word").select(
+        "source", "word", "n", F.round(F.col("n") * F.log(F.lit(float(sources)) / F.col("_in")), 6).alias("score"))
+    order = Window.partitionBy("source").orderBy(F.desc("score"), F.desc("n"), "word")
+    return scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
+        "source", "rank", "word", "n", "score")

@@ -14,13 +14,18 @@ The ``*_SQL`` constants state the same results in DuckDB SQL.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_, or_
+
+import numpy as np
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stepwise.functions.vectors import column_dot
 from stepwise.operators import advertising as ads
-from stepwise.operators.models import load_model
+from stepwise.operators.models import load_model, models_frame
+from stepwise.operators.ranks import median, value_at_rank
 from stepwise.operators.train import (FitSpec, LinearModel, MomentEvaluator, TrainingError, descend,
                                       fit_groups)
 from stepwise.plans.descent_sql import AD_ID_SQL, ad_valid_sql, descent_sql, latest_model_sql
@@ -187,6 +192,80 @@ def regression_holdout(spark: SparkSession, csv_path: str, out: str | None = Non
     return spark.read.parquet(out)
 
 
+# ---------------------------------------------------------------------------
+# The sales model: entry errors set aside, channels on one scale
+# ---------------------------------------------------------------------------
+
+SALES = FitSpec(steps=1000, rate=0.1, threshold=0.001)
+SALES_SCHEMA = ("w_tv double, w_radio double, w_newspaper double, intercept double, steps int, train_rows bigint, "
+                "test_rows bigint, error_rows bigint, holdout_mean double")
+# A spend above this many times its channel's median is an entry error.
+MEDIAN_LIMIT = 10
+
+
+def _finite(name: str) -> Column:
+    return ~F.isnan(name) & (F.abs(name) != float("inf"))
+
+
+def entry_error(limits: dict[str, float | None]) -> Column:
+    """``not_finite``, ``negative_spend`` or ``spend_too_high``, else null, for a row with all its numbers.
+
+    ``limits`` has the highest plausible spend of each channel, or None where nothing is known.
+    """
+    finite = reduce(and_, [_finite(name) for name in (*ads.FEATURES, ads.LABEL)])
+    negative = reduce(or_, [F.col(name) < 0 for name in ads.FEATURES])
+    high = reduce(or_, [F.col(name) > F.lit(limit) for name, limit in limits.items() if limit is not None], F.lit(False))
+    return F.when(~finite, "not_finite").when(negative, "negative_spend").when(high, "spend_too_high")
+
+
+def fit_scaled(train: MomentEvaluator, spec: FitSpec) -> LinearModel:
+    """Fit on features with mean 0 and deviation 1, and return the model for the features as they are.
+
+    Scaled moments follow from the unscaled ones, so the rows are not read again. A
+    constant feature is 0 throughout and gets no weight.
+    """
+    deviation = np.sqrt(np.diag(train.cxx))
+    scale = np.divide(1.0, deviation, out=np.zeros_like(deviation), where=deviation > 0)
+    scaled = MomentEvaluator(train.rows, np.zeros(train.dim), train.ybar, train.cxx * np.outer(scale, scale), train.cxy * scale, train.vy)
+    [(model, _)] = descend(scaled, [spec])
+    weights = model.weights * scale
+    return LinearModel(weights, model.intercept - float(weights @ train.xbar), model.steps)
+
+
+def ad_sales_model(spark: SparkSession, data_dir: str, quarantine_out: str | None = None, model_out: str | None = None,
+                   spec: FitSpec = SALES) -> DataFrame:
+    """One usable sales model from all advertising rows: weights for unscaled spend, row counts and hold-out loss.
+
+    Invalid rows and entry errors go to ``quarantine_out`` with their reason. The lower
+    row numbers, three quarters of the other rows, train; the rest tell the hold-out loss.
+    The model is added to a model table at ``model_out``.
+    """
+    numbers = [F.col(name).cast("double").alias(name) for name in (*ads.FEATURES, ads.LABEL)]
+    rows = ads.with_ids(_ads(spark, data_dir)).select("row_id", "market", "id", "reason", *numbers)
+    valid = rows.where(F.col("reason").isNull())
+    middle = {name: median(valid.where(_finite(name)), name) for name in ads.FEATURES}
+    reason = F.coalesce("reason", entry_error({name: m and m * MEDIAN_LIMIT for name, m in middle.items()}))
+    judged = rows.withColumn("reason", reason)
+    write_table(judged.where(F.col("reason").isNotNull()).drop("id"), quarantine_out or work_path(spark, "ad_sales_quarantine"))
+
+    usable = judged.where(F.col("reason").isNull())
+    n = usable.count()
+    if not n:
+        raise TrainingError("no usable training rows")
+    cutoff = value_at_rank(usable, "id", -(-3 * n // 4))
+    sums = {row["train"]: row for row in usable.groupBy((F.col("id") <= cutoff).alias("train")).agg(
+        *MomentEvaluator.moment_aggregates([F.col(name) for name in ads.FEATURES], F.col(ads.LABEL))).collect()}
+    train = MomentEvaluator.from_sums(sums[True], DIM)
+    model = fit_scaled(train, spec)
+    holdout = None
+    if False in sums:
+        [(holdout, _, _)] = MomentEvaluator.from_sums(sums[False], DIM).evaluate([model], [True])
+    write_table(models_frame(spark, TARGET, model), model_out or work_path(spark, "ad_sales_model"))
+    errors = valid.count() - n
+    result = (*map(float, model.weights), float(model.intercept), model.steps, train.rows, n - train.rows, errors, holdout)
+    return spark.createDataFrame([result], SALES_SCHEMA)
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB, over views named like the tables)
 # ---------------------------------------------------------------------------

@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stepwise.operators import wordcount as wc
+from stepwise.session import work_path
 from stepwise.sinks.tables import write_table
 from stepwise.sources.tables import read_table
 from stepwise.sources.text import read_text_files
@@ -53,6 +54,13 @@ def word_count_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     return wc.count_tokens(_lines(spark, data_dir), keep_empty=True, by=["source"])
 
 
+def source_keywords(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The words that set each source file apart from the others: ``source, rank, word, n, score``."""
+    counts = wc.count_tokens(_lines(spark, data_dir), keep_empty=False, by=["source"])
+    counts = spark.read.parquet(write_table(counts, work_path(spark, "source-words")))
+    return wc.telling_words(counts, k)
+
+
 def vocabulary_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row: ``lines, tokens, empty_tokens, distinct_words`` under the split list."""
     return wc.vocabulary_stats(_lines(spark, data_dir))
@@ -119,3 +127,12 @@ SELECT CAST(count(*) AS BIGINT) AS lines,
         FROM (SELECT unnest(list_filter(t, lambda x: x <> '')) AS w FROM per_line)) AS distinct_words
 FROM per_line
 """
+
+SOURCE_KEYWORDS_SQL = f"""
+WITH counts AS (SELECT * FROM ({WORD_COUNT_BY_SOURCE_SQL}) WHERE word <> ''),
+scored AS (
+  SELECT source, word, n, round(n * ln((SELECT count(DISTINCT source) FROM counts) / count(*) OVER (PARTITION BY word)), 6) AS score
+  FROM counts),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY source ORDER BY score DESC, n DESC, word) AS rank FROM scored)
+SELECT source, CAST(rank AS INTEGER) AS rank, word, n, score FROM ranked WHERE rank <= 10
+"""
