@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stepwise.functions.vectors import (column_dot, dense_dot, dense_reason, sparse_dot,
@@ -23,29 +23,39 @@ def _intercept(model: LinearModel):
     return F.lit(float(model.intercept))
 
 
-def predict_dense(examples: DataFrame, model: LinearModel, *, key: str = "example_id",
-                  features: str = "features") -> DataFrame:
-    """``key, prediction = w.x + b``; null for a null or wrong-length vector or a null element."""
+def dense_prediction(model: LinearModel, features: str = "features") -> Column:
+    """``w.x + b``; null for a null or wrong-length vector or a null element."""
     x = F.col(features)
     ok = x.isNotNull() & (F.size(x) == model.dim)
-    return examples.select(key, F.when(ok, dense_dot(x, model.weights) + _intercept(model))
-                           .cast("double").alias("prediction"))
+    return F.when(ok, dense_dot(x, model.weights) + _intercept(model)).cast("double")
 
 
-def predict_sparse(examples: DataFrame, model: LinearModel, *, key: str = "example_id") -> DataFrame:
-    """One row per key: ``b + sum of w[index] * value``; null for an invalid vector.
+def sparse_prediction(model: LinearModel) -> Column:
+    """``b + sum of w[index] * value``; null for an invalid vector.
 
-    Rows sharing the key are copies, so each row is scored where it lies and only the
-    small ``(key, prediction)`` pairs are deduplicated: the shuffle carries two
-    numbers per row, not the vectors. NaN values are scored (giving NaN); a null
-    value, a length mismatch, an index outside the vector or repeated, or a size
-    other than the model's gives null.
+    NaN values are scored (giving NaN); a null value, a length mismatch, an index outside
+    the vector or repeated, or a size other than the model's gives null.
     """
     reason = sparse_reason(F.lit(0.0), "indices", "values", "size")
     ok = (reason.isNull() | (reason == "nan_value")) & (F.col("size") == model.dim)
     dot = sparse_dot("indices", F.col("values").cast("array<double>"), model.weights)
-    return (examples.select(key, F.when(ok, dot + _intercept(model)).cast("double").alias("prediction"))
-            .dropDuplicates([key]))
+    return F.when(ok, dot + _intercept(model)).cast("double")
+
+
+def predict_dense(examples: DataFrame, model: LinearModel, *, key: str = "example_id",
+                  features: str = "features") -> DataFrame:
+    """``key, prediction`` of every row (see :func:`dense_prediction`)."""
+    return examples.select(key, dense_prediction(model, features).alias("prediction"))
+
+
+def predict_sparse(examples: DataFrame, model: LinearModel, *, key: str = "example_id") -> DataFrame:
+    """``key, prediction``, one row per key (see :func:`sparse_prediction`).
+
+    Rows sharing the key are copies, so each row is scored where it lies and only the
+    small ``(key, prediction)`` pairs are deduplicated: the shuffle carries two
+    numbers per row, not the vectors.
+    """
+    return examples.select(key, sparse_prediction(model).alias("prediction")).dropDuplicates([key])
 
 
 def predict(examples: DataFrame, model: LinearModel, *, features: str = "features", label: str = "label",

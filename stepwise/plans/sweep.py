@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from stepwise.functions.schedules import NAMES as SCHEDULES
 from stepwise.functions.updates import RULES
 from stepwise.operators import advertising as ads
+from stepwise.operators import scoring
 from stepwise.operators.models import check_model
 from stepwise.operators.train import FitSpec, LinearModel, dense_evaluator, descend, sparse_evaluator
 from stepwise.plans.descent_sql import SPARSE_OK_SQL, ad_valid_sql
@@ -115,6 +116,42 @@ def fit_settings_sweep(spark: SparkSession, data_dir: str, models_out: str | Non
     return spark.read.parquet(models_out)
 
 
+def _scored(rows: DataFrame, target: str, models: dict[int, LinearModel]) -> DataFrame:
+    """``id, label, found``: all runs' predictions of a row as one array of ``setting_id, prediction``."""
+    if target == "ad_spend":
+        rows = ads.valid_rows(rows, need_label=False).select(
+            "id", F.col(ads.LABEL).alias("label"), F.array(*[F.col(c).cast("double") for c in ads.FEATURES]).alias("features"))
+    else:
+        rows = rows.withColumn("id", F.col("example_id"))
+    one = scoring.sparse_prediction if target == "sparse_examples" else scoring.dense_prediction
+    found = F.array(*[F.struct(F.lit(sid).cast("bigint").alias("setting_id"), one(model).alias("prediction"))
+                      for sid, model in models.items()])
+    scored = rows.select(F.col("id").cast("bigint").alias("id"), F.col("label").cast("double").alias("label"), found.alias("found"))
+    return scored.dropDuplicates(["id"]) if target == "sparse_examples" else scored
+
+
+def predict_with_sweep_models(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Every row of each target table scored by every run on it: ``setting_id, id, label, prediction``.
+
+    Each table is read once for all its runs. Failed runs give no rows. Repeated
+    advertising rows stay; copies of a sparse example are scored once. The predictions
+    are written to ``out``.
+    """
+    targets = dict(read_table(spark, data_dir, "fit_settings").select("setting_id", "target").collect())
+    models: dict[str, dict[int, LinearModel]] = {}
+    coefficients = fit_settings_sweep(spark, data_dir).groupBy("setting_id").agg(
+        F.transform(F.sort_array(F.collect_list(F.struct("coef", "value"))), lambda c: c["value"]).alias("values"))
+    for sid, values in coefficients.orderBy("setting_id").collect():  # the intercept is number -1 and so comes first
+        models.setdefault(targets[sid], {})[sid] = LinearModel.of(values[1:], values[0])
+    out = out or work_path(spark, "sweep_predictions")
+    for target, runs in models.items():
+        scored = _scored(read_table(spark, data_dir, target), target, runs)
+        write_table(scored.select("id", "label", F.inline("found")).select("setting_id", "id", "label", "prediction"), f"{out}/target={target}")
+    if not models:
+        return spark.createDataFrame([], "setting_id bigint, id bigint, label double, prediction double")
+    return spark.read.parquet(out).select("setting_id", "id", "label", "prediction")
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB): every run of fit_settings as one recursive CTE
 # ---------------------------------------------------------------------------

@@ -4,9 +4,14 @@ from __future__ import annotations
 
 import math
 
+from pyspark.sql import functions as F
+
+from stepwise.operators import scoring
 from stepwise.operators.advertising import labeled_vectors
 from stepwise.operators.train import FitSpec, LinearModel, fit_dense
+from stepwise.plans import advertising, examples, sweep
 from stepwise.plans.sweep import plan_runs
+from tests.conftest import close
 
 
 def _setting(**kw):
@@ -67,3 +72,27 @@ def test_sweep_matches_its_sql(spark, small):
     from conftest import assert_matches_sql, duck_views
     from stepwise.plans.sweep import SWEEP_SQL, fit_settings_sweep
     assert_matches_sql(fit_settings_sweep(spark, small), duck_views(small), SWEEP_SQL, rel=1e-9, abs_=1e-9)
+
+
+def test_every_run_scores_its_whole_table(spark, small):
+    rows = sweep.predict_with_sweep_models(spark, small).persist()
+    found = {r["setting_id"]: r for r in rows.groupBy("setting_id").agg(
+        F.count("*").alias("n"), F.sum(F.xxhash64("id", "label").cast("decimal(20,0)")).alias("same")).collect()}
+    models = {}
+    for sid, coef, value, _ in sweep.fit_settings_sweep(spark, small).collect():
+        models.setdefault(sid, {})[coef] = value
+    assert found.keys() == models.keys()
+    targets = dict(spark.read.parquet(f"{small}/fit_settings.parquet").select("setting_id", "target").collect())
+    single = {"ad_spend": advertising.predict_ad_spend, "dense_examples": examples.predict_dense, "sparse_examples": examples.predict_sparse}
+    for target, job in single.items():
+        runs = [found[sid] for sid in found if targets[sid] == target]
+        assert {r["n"] for r in runs} == {job(spark, small).count()} and len({r["same"] for r in runs}) == 1
+    # One run of each example table against its single-model job.
+    tables = {"dense_examples": scoring.predict_dense, "sparse_examples": scoring.predict_sparse}
+    for target, predict in tables.items():
+        sid = min(s for s in found if targets[s] == target)
+        weights = [models[sid][i] for i in range(len(models[sid]) - 1)]
+        want = dict(predict(spark.read.parquet(f"{small}/{target}.parquet"), LinearModel.of(weights, models[sid][-1])).collect())
+        got = dict(rows.where(F.col("setting_id") == sid).select("id", "prediction").collect())
+        assert got.keys() == want.keys() and all(close(got[i], want[i]) for i in want)
+    rows.unpersist()
