@@ -4,6 +4,10 @@ Each stage takes ``(spark, docs, data_dir)`` and returns the documents that go o
 columns of the documents table. :func:`run` writes every stage's result to the shared
 folder and reads it back for the next one, so a lost executor never repeats more than
 one stage.
+
+The stages hand texts to Python in batches of ``BATCH_ROWS`` rows, and set the session so.
+Spark's own 10,000 rows would hold tens of megabytes of text several times over in every
+task.
 """
 
 from __future__ import annotations
@@ -17,6 +21,7 @@ from stepwise.sources.tables import read_table
 
 #: A document stays if one language has at least this share of its letters.
 LEAST_LANGUAGE_SHARE = 0.4
+BATCH_ROWS = 1000
 
 
 def _with_text(docs: DataFrame, text) -> DataFrame:
@@ -25,12 +30,17 @@ def _with_text(docs: DataFrame, text) -> DataFrame:
     return changed.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else changed
 
 
+def _use_small_batches(spark: SparkSession) -> None:
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
+
+
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents without letters (null and empty texts too) and those in which no language prevails.
 
     The languages are learnt from the documents' own labels. If there are none, every
     document with a letter stays.
     """
+    _use_small_batches(spark)
     model = language.fit_languages(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
@@ -45,6 +55,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
     share an id, or have none, but differ in text are documents of their own. Null texts
     and texts without words are near copies of nothing.
     """
+    _use_small_batches(spark)
     unique = docs.groupBy("doc_id").count().where("count > 1 or doc_id is null").isEmpty()
     key = F.col("doc_id") if unique else F.struct("doc_id", F.unhex(F.md5("text")).alias("digest"))
     found = signature_trees.near_copies(docs.select(key.alias("doc_id"), "text"))
@@ -65,12 +76,14 @@ def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: st
 
     Null and empty texts stay as they are.
     """
+    _use_small_batches(spark)
     clean = decontamination.remove_passages(docs, read_table(spark, data_dir, "benchmark"))
     return _with_text(clean, F.col("text"))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace personal data and secrets by their kind; null and empty texts stay as they are."""
+    _use_small_batches(spark)
     return _with_text(docs, personal_data.mask_personal_data(F.col("text"), personal_data.fit_segments(docs)))
 
 
