@@ -375,23 +375,36 @@ class SparseJoinEvaluator:
 
     The weights of the active models become a ``(k, j, w)`` table joined to the
     ``(row, position, value)`` pairs: residuals are summed per row, joined back to
-    the pairs and summed per position. Spark picks the join strategy from the
-    tables' sizes at run time; nothing is broadcast by hint.
+    the pairs and summed per position.
+
+    A position stored in a large share of the rows would bring them all to one task of
+    the first join. Positions that hold more than one in ``popular`` of all stored values,
+    of which there are fewer than ``popular``, are therefore joined apart: their weights
+    are sent to the tasks, and their pairs stay where they are. For the other positions
+    Spark picks the join strategy from the tables' sizes at run time.
     """
 
-    def __init__(self, source: DataFrame, rows: int, dim: int, loss: L.Loss = L.SQUARED):
+    def __init__(self, source: DataFrame, rows: int, dim: int, loss: L.Loss = L.SQUARED, popular: int = 10_000):
         self.rows, self.dim, self.source, self.loss = rows, dim, source, loss
         self.data = source.where("ok").withColumn("rid", F.monotonically_increasing_id()).persist(StorageLevel.MEMORY_AND_DISK)
         self.pairs = self.data.select("rid", F.inline(F.arrays_zip(F.col("indices").alias("j"),
                                                                   F.col("values").alias("v"))))
+        stored = self.data.agg(F.sum(F.size("indices"))).first()[0] or 0
+        counts = self.pairs.groupBy("j").count().where(F.col("count") > stored / popular)
+        self.popular = {row["j"] for row in counts.collect()}
+        marked = self.data.sparkSession.createDataFrame([(j,) for j in self.popular], "j int")
+        self.rare_pairs = self.pairs.join(F.broadcast(marked), "j", "left_anti")
+
+    def _products(self, models: Sequence[LinearModel]) -> DataFrame:
+        """``rid, k, p``: each stored value times its weight, where that is not 0."""
+        found = [(k, j, float(w)) for k, m in enumerate(models) for j, w in enumerate(m.weights) if w != 0.0]
+        popular, rare = (self.data.sparkSession.createDataFrame(
+            [row for row in found if (row[1] in self.popular) == side], "k int, j int, w double") for side in (True, False))
+        joined = self.pairs.join(F.broadcast(popular), "j").unionByName(self.rare_pairs.join(rare, "j"))
+        return joined.select("rid", "k", (F.col("v") * F.col("w")).alias("p"))
 
     def evaluate(self, models: Sequence[LinearModel], need_loss: Sequence[bool]) -> list[Evaluation]:
-        spark = self.data.sparkSession
-        weights = spark.createDataFrame(
-            [(k, j, float(w)) for k, m in enumerate(models) for j, w in enumerate(m.weights) if w != 0.0],
-            "k int, j int, w double")
-        dots = (self.pairs.join(weights, "j").groupBy("rid", "k")
-                .agg(F.sum(F.col("v") * F.col("w")).alias("dot")))
+        dots = self._products(models).groupBy("rid", "k").agg(F.sum("p").alias("dot"))
         # Every row gets a residual for every active model, also rows whose stored
         # positions all have zero weight or that store nothing.
         intercepts = F.array(*[F.lit(float(m.intercept)) for m in models])
@@ -579,9 +592,13 @@ def sparse_evaluator(examples: DataFrame, dim: int, *, label: str = "label", ind
                            reason.isNull().alias("ok"))
     data = _persisted(base)
     rows, dropped = _counted(data)
-    if dim > LITERAL_WEIGHTS_LIMIT:
-        return SparseJoinEvaluator(data, rows, dim, loss), dropped
-    return SparsePassEvaluator(data, rows, dim, loss), dropped
+    return sparse_passes(data, rows, dim, loss), dropped
+
+
+def sparse_passes(data: DataFrame, rows: int, dim: int, loss: L.Loss = L.SQUARED):
+    """The evaluator for ``y, indices, values, ok`` rows that suits the width."""
+    kind = SparseJoinEvaluator if dim > LITERAL_WEIGHTS_LIMIT else SparsePassEvaluator
+    return kind(data, rows, dim, loss)
 
 
 # ---------------------------------------------------------------------------

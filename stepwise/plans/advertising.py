@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from stepwise.functions.vectors import column_dot
 from stepwise.operators import advertising as ads
+from stepwise.operators.least_squares import least_squares_by_group
 from stepwise.operators.models import load_model, models_frame
 from stepwise.operators.ranks import median, value_at_rank
 from stepwise.operators.train import (FitSpec, LinearModel, MomentEvaluator, TrainingError, descend,
@@ -232,6 +233,16 @@ def fit_scaled(train: MomentEvaluator, spec: FitSpec) -> LinearModel:
     return LinearModel(weights, model.intercept - float(weights @ train.xbar), model.steps)
 
 
+def without_entry_errors(rows: DataFrame) -> DataFrame:
+    """Advertising rows with ``id``, numbers as doubles, and the ``reason`` to leave a row out, null for usable ones."""
+    numbers = [F.col(name).cast("double").alias(name) for name in (*ads.FEATURES, ads.LABEL)]
+    found = ads.with_ids(rows).select("row_id", "market", "id", "reason", *numbers)
+    valid = found.where(F.col("reason").isNull())
+    middle = {name: median(valid.where(_finite(name)), name) for name in ads.FEATURES}
+    reason = F.coalesce("reason", entry_error({name: m and m * MEDIAN_LIMIT for name, m in middle.items()}))
+    return found.withColumn("reason", reason)
+
+
 def ad_sales_model(spark: SparkSession, data_dir: str, quarantine_out: str | None = None, model_out: str | None = None,
                    spec: FitSpec = SALES) -> DataFrame:
     """One usable sales model from all advertising rows: weights for unscaled spend, row counts and hold-out loss.
@@ -240,12 +251,7 @@ def ad_sales_model(spark: SparkSession, data_dir: str, quarantine_out: str | Non
     row numbers, three quarters of the other rows, train; the rest tell the hold-out loss.
     The model is added to a model table at ``model_out``.
     """
-    numbers = [F.col(name).cast("double").alias(name) for name in (*ads.FEATURES, ads.LABEL)]
-    rows = ads.with_ids(_ads(spark, data_dir)).select("row_id", "market", "id", "reason", *numbers)
-    valid = rows.where(F.col("reason").isNull())
-    middle = {name: median(valid.where(_finite(name)), name) for name in ads.FEATURES}
-    reason = F.coalesce("reason", entry_error({name: m and m * MEDIAN_LIMIT for name, m in middle.items()}))
-    judged = rows.withColumn("reason", reason)
+    judged = without_entry_errors(_ads(spark, data_dir))
     write_table(judged.where(F.col("reason").isNotNull()).drop("id"), quarantine_out or work_path(spark, "ad_sales_quarantine"))
 
     usable = judged.where(F.col("reason").isNull())
@@ -261,11 +267,22 @@ def ad_sales_model(spark: SparkSession, data_dir: str, quarantine_out: str | Non
     if False in sums:
         [(holdout, _, _)] = MomentEvaluator.from_sums(sums[False], DIM).evaluate([model], [True])
     write_table(models_frame(spark, TARGET, model), model_out or work_path(spark, "ad_sales_model"))
-    errors = valid.count() - n
+    errors = judged.where(F.col("reason").isin("not_finite", "negative_spend", "spend_too_high")).count()
     result = (*map(float, model.weights), float(model.intercept), model.steps, train.rows, n - train.rows, errors, holdout)
     return spark.createDataFrame([result], SALES_SCHEMA)
 
 
+def ad_channel_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each channel adds to sales in each market: ``market, coef, value, std_error, rows``.
+
+    Least squares over the usable rows (see ``without_entry_errors``); ``coef`` -1 is the
+    intercept. Markets with fewer than ten usable rows, or whose channels can't be told
+    apart, have null for value and error.
+    """
+    judged = without_entry_errors(_ads(spark, data_dir))
+    return least_squares_by_group(judged.where(F.col("reason").isNull()), "market", ads.FEATURES, ads.LABEL, least_rows=10)
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB, over views named like the tables)
 # ---------------------------------------------------------------------------

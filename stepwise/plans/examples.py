@@ -23,6 +23,7 @@ from stepwise.functions.updates import lasso_step
 from stepwise.functions.vectors import dense_reason, sparse_reason
 from stepwise.operators import daily, scoring, selection
 from stepwise.operators.checkpointed import fit_resumable
+from stepwise.operators.minibatch import fit_minibatch as train_minibatch
 from stepwise.operators.models import load_model, models_frame
 from stepwise.operators.train import FitSpec, LinearModel, dense_evaluator, fit_dense, gradient_step
 from stepwise.operators.train import fit_sparse as train_sparse
@@ -60,6 +61,8 @@ GD_STEP_RATE, GD_STEP_RULE, GD_STEP_REG = 0.1, "l1", 0.02
 SPARSE_FIXED = FitSpec(steps=25, rate=0.5)
 SPARSE_CUSTOM_LOSS = FitSpec(steps=40, rate=0.5)
 SPARSE_LASSO = FitSpec(steps=25, rate=0.5, penalty="l1", reg=0.01)
+BATCHES, BATCH_PASSES = 10, 4
+MINIBATCH = FitSpec(steps=BATCHES * BATCH_PASSES, rate=0.5)
 DAILY = FitSpec(steps=20, rate=0.1)
 SELECTION = FitSpec(steps=40, rate=0.5)
 SELECTION_PENALTIES = (0.0, 0.003, 0.01, 0.03, 0.1)
@@ -288,6 +291,12 @@ def fit_sparse_custom_loss(spark: SparkSession, data_dir: str, loss: losses.Loss
     return model_frame(spark, train_sparse(_sparse(spark, data_dir), spec, dim=SPARSE_DIM, loss=loss).model)
 
 
+def fit_minibatch(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Mini-batch descent on the sparse examples: four passes over the rows make forty steps."""
+    return model_frame(spark, train_minibatch(_sparse(spark, data_dir), MINIBATCH, store or work_path(spark, "batches"),
+                                              dim=SPARSE_DIM, batches=BATCHES))
+
+
 def sparse_penalty_selection(spark: SparkSession, data_dir: str, out: str | None = None,
                              penalties: tuple[float, ...] = SELECTION_PENALTIES) -> DataFrame:
     """Cross-validated loss of each L1 constant: ``lam, loss, chosen``.
