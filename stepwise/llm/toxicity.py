@@ -1,13 +1,15 @@
 """Toxicity by compression distance: which dictionary compresses a passage better?
 
-Two zstandard dictionaries are trained, one on ordinary text and one on what sets toxic
+Two zstandard dictionaries are learnt, one on ordinary text and one on what sets toxic
 text apart. The toxic compressor gets both, the ordinary one only the first, so ordinary
 text compresses alike with either, and every byte that the toxic dictionary saves is
 evidence. A logistic curve over the bytes saved, fitted on labelled texts, sets how many
 make a document toxic.
 
-Only words that begin like one of the toxic part can be what sets a text apart. A vectorised look at the whole text finds the windows
-around them; a text's windows are compressed together, once with each dictionary.
+The toxic dictionary holds the words of toxic texts whose beginnings are far rarer
+elsewhere, so it also knows inflected and compound forms that no training text holds. Only
+words that begin like a part of it can save bytes. A vectorised look at the whole text finds
+the windows around them; a text's windows are compressed together, once with each dictionary.
 """
 
 from __future__ import annotations
@@ -27,9 +29,11 @@ RUN = 5
 _TABLE_BITS = 20
 #: A window: this many bytes before and after the start of a telling run.
 BEFORE, AFTER = 1, 11
+#: Shortest beginning of a longer word that can be telling.
+LEAST_LETTERS = 4
 _fold = np.arange(256, dtype=np.uint8)
 _fold[65:91] += 32
-_fold[[*range(9, 14), *b".,;:!?\"'()"]] = 32
+_fold[[b for b in range(128) if not chr(b).isalnum()]] = 32
 
 
 @dataclass
@@ -74,16 +78,20 @@ class Scorer:
         """Log of the bytes that the toxic dictionary saves on each text's telling windows."""
         out = np.zeros(len(texts))
         for block in blocks(texts):
-            data = _fold[block.data]
+            # A space in front of every text lets its first word count.
+            data = np.insert(_fold[block.data], block.offsets[:-1], 32)
+            offsets = block.offsets + np.arange(len(block.offsets))
             at = np.flatnonzero(self.telling[_runs(data)])
-            rows = np.searchsorted(block.offsets, at, side="right") - 1
+            rows = np.searchsorted(offsets, at, side="right") - 1
+            inside = at + RUN <= offsets[rows + 1]
+            at, rows = at[inside], rows[inside]
             windows: dict[int, list[bytes]] = defaultdict(list)
             done, last = 0, -1
             for place, row in zip(at.tolist(), rows.tolist()):
                 if row == last and place + RUN <= done:
                     continue
-                start = max(place - BEFORE, block.offsets[row], done if row == last else 0)
-                done, last = min(place + AFTER, block.offsets[row + 1]), row
+                start = max(place - BEFORE, offsets[row], done if row == last else 0)
+                done, last = min(place + AFTER, offsets[row + 1]), row
                 windows[row].append(data[start:done].tobytes())
             for row, found in windows.items():
                 passage = self.known + b"".join(found)
@@ -100,19 +108,29 @@ def _plain_words(text: str) -> list[str]:
     return _fold[np.frombuffer(text.encode(), np.uint8)].tobytes().decode().split()
 
 
+def _beginnings(word: str) -> list[str]:
+    return [word[:n] for n in range(min(LEAST_LETTERS, len(word)), len(word) + 1)]
+
+
 def _telling_words(toxic: list[list[str]], ordinary: list[list[str]], least_contexts: int, ratio: float) -> list[str]:
-    """Words far more common in toxic texts, in many different surroundings (not only in copies of one text)."""
+    """Words of toxic texts with a beginning that is far more common there, the most frequent last.
+
+    The beginning must stand in many different surroundings, not only in copies of one text.
+    """
     contexts: dict[str, set] = defaultdict(set)
     in_toxic, in_ordinary = Counter(), Counter()
     for found in toxic:
-        in_toxic.update(set(found))
+        in_toxic.update({start for word in set(found) for start in _beginnings(word)})
         for before, word, after in zip(["", *found], found, [*found[1:], ""]):
-            contexts[word].add((before, after))
+            for start in _beginnings(word):
+                contexts[start].add((before, after))
     for found in ordinary:
-        in_ordinary.update(set(found))
+        in_ordinary.update({start for word in set(found) for start in _beginnings(word)})
     scale = (len(ordinary) + 1) / (len(toxic) + 1)
-    return [w for w, near in contexts.items()
-            if len(near) >= least_contexts and in_toxic[w] * scale >= ratio * (in_ordinary[w] + 1)]
+    telling = {start for start, near in contexts.items()
+               if len(near) >= least_contexts and in_toxic[start] * scale >= ratio * (in_ordinary[start] + 1)}
+    words = Counter(word for found in toxic for word in found if not telling.isdisjoint(_beginnings(word)))
+    return sorted(words, key=lambda word: (words[word], word))
 
 
 def _dictionary(samples: list[bytes], size: int) -> bytes:
@@ -124,30 +142,31 @@ def _dictionary(samples: list[bytes], size: int) -> bytes:
 
 
 def fit_toxicity(labelled: DataFrame, *, text: str = "text", label: str = "toxic", sample: int = 1500,
-                 most_chars: int = 20_000, ordinary_size: int = 48_000, toxic_size: int = 8_000,
+                 most_chars: int = 200_000, ordinary_size: int = 48_000, toxic_size: int = 8_000,
                  least_contexts: int = 10, ratio: float = 10.0) -> ToxicityModel:
     """Train the dictionaries and calibrate the curve on texts labelled 1 (toxic) or 0.
 
-    Learns from about ``sample`` toxic and four times as many other texts, drawn by hash, and
-    from the first ``most_chars`` characters of each. Half of them train the dictionaries, the other half
-    the curve. Without toxic texts every score is near 0.
+    Learns from about ``sample`` toxic and four times as many other texts, drawn by hash, whole
+    and each distinct text once. Only texts of up to ``most_chars`` characters are drawn, which
+    bounds what reaches the driver. Three in four build the dictionaries, the others the curve. If
+    there are more telling words than ``toxic_size`` bytes hold, the rarest are left out. Without toxic
+    texts every score is near 0.
     """
-    known = labelled.where(F.col(label).isin(0, 1) & F.col(text).isNotNull()).select(
+    known = labelled.where(F.col(label).isin(0, 1) & (F.length(text) <= most_chars)).select(
         F.col(text).alias("text"), F.col(label).cast("int").alias("label"))
     sizes = {r["label"]: r["count"] for r in known.groupBy("label").count().collect()}
     shares = [min(1.0, n * sample / max(sizes.get(k, 0), 1)) for k, n in ((0, 4), (1, 1))]
     bucket, share = F.pmod(F.xxhash64("text"), F.lit(1 << 20)), F.element_at(F.array(*map(F.lit, shares)), F.col("label") + 1)
     # The first test needs no label, so it thins the texts out before they meet their labels.
     chosen = (bucket < max(shares) * (1 << 20)) & (bucket < share * (1 << 20))
-    drawn = known.where(chosen).select(
-        F.substring("text", 1, most_chars).alias("text"), "label", F.xxhash64("text", F.lit(1)).alias("order"))
+    drawn = known.where(chosen).distinct().withColumn("order", F.xxhash64("text", F.lit(1)))
     rows = sorted(drawn.collect(), key=lambda r: (r["order"], r["text"]))
-    learn, check = rows[::2], rows[1::2]
+    learn, check = [row for i, row in enumerate(rows) if i % 4], rows[::4]
     toxic, ordinary = ([_plain_words(r["text"]) for r in learn if r["label"] == k] for k in (1, 0))
     telling = sorted(_telling_words(toxic, ordinary, least_contexts, ratio))
     passages = [f" {' '.join(found[i:i + 8])} ".encode() for found in ordinary for i in range(0, len(found), 40)]
-    repeated = [f" {word} ".encode() for word in telling]
-    model = ToxicityModel(_dictionary(passages, ordinary_size), b"".join(repeated)[:toxic_size], np.array([-5.0, 0.0]))
+    known_words = [f" {word} ".encode() for word in telling]
+    model = ToxicityModel(_dictionary(passages, ordinary_size), b"".join(known_words)[-toxic_size:], np.array([-5.0, 0.0]))
     if not telling or not check:
         return model
     x = np.column_stack((np.ones(len(check)), Scorer(model).savings(pa.array([r["text"] for r in check]))))

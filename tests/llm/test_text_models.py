@@ -203,3 +203,31 @@ def test_toxic_words_in_unseen_texts(spark):
     scorer = toxicity.Scorer(model)
     assert scorer.scores(pa.array([make(1) for _ in range(20)])).min() > 0.5
     assert scorer.scores(pa.array([make(0) for _ in range(20)] + ODD_TEXTS)).max() < 0.5
+
+
+def test_toxic_words_count_wherever_they_stand(spark):
+    # Made-up insults stand for toxic language; their endings differ from text to text.
+    rng = random.Random(4)
+    stock = ["".join(rng.choices("an ther ing of re tion st ed wh or le sh nd".split(), k=rng.randrange(1, 4))) for _ in range(400)]
+    endings = ["er", "ling", "ish", "o", "kin", "ette"]
+
+    def make(toxic, words=60):
+        return " ".join([*_prose(rng, stock, words).split(), *[f"grumblefink{rng.choice(endings)} {rng.choice(stock)}" for _ in range(2 * toxic)]])
+
+    rows = [(make(k), k) for k in (0, 1) for _ in range(120)]
+    rows += rows[-1:] * 500  # copies of one text weigh no more than the text
+    rows += [(make(1, 3000), 1) for _ in range(5)]  # toxic only at its end
+    model = toxicity.fit_toxicity(spark.createDataFrame(rows, "text string, toxic int"))
+    scorer = toxicity.Scorer(model)
+    plain = make(0)
+    toxic = ["grumblefinkette", "Grumblefinkers!", f"***grumblefink*** {plain}", f"{plain}-grumblefinkable", f"{make(0, 4000)} grumblefinkos"]
+    assert scorer.scores(pa.array(toxic)).min() > 0.5
+    # An insult is never put together from the end of one text and the start of the next.
+    assert scorer.scores(pa.array(["x grum", "blefinker", plain, "", None])).max() < 0.5
+    assert scorer.scores(pa.array([*toxic, plain])).tolist() == [scorer.scores(pa.array([t]))[0] for t in [*toxic, plain]]
+
+
+def test_without_toxic_texts_nothing_is_toxic(spark):
+    for rows in ([], [("some plain words", 0), ("others", 0)]):
+        model = toxicity.fit_toxicity(spark.createDataFrame(rows, "text string, toxic int"))
+        assert toxicity.Scorer(model).scores(pa.array(["some words", *ODD_TEXTS])).max() < 0.5
