@@ -117,18 +117,17 @@ def _telling_words(toxic: list[list[str]], ordinary: list[list[str]], least_cont
 
     The beginning must stand in many different surroundings, not only in copies of one text.
     """
-    contexts: dict[str, set] = defaultdict(set)
-    in_toxic, in_ordinary = Counter(), Counter()
+    in_toxic = Counter(start for found in toxic for start in {start for word in set(found) for start in _beginnings(word)})
+    in_ordinary = Counter()
+    for found in ordinary:
+        in_ordinary.update(in_toxic.keys() & {start for word in set(found) for start in _beginnings(word)})
+    scale = (len(ordinary) + 1) / (len(toxic) + 1)
+    contexts: dict[str, set] = {start: set() for start, n in in_toxic.items() if n * scale >= ratio * (in_ordinary[start] + 1)}
     for found in toxic:
-        in_toxic.update({start for word in set(found) for start in _beginnings(word)})
         for before, word, after in zip(["", *found], found, [*found[1:], ""]):
-            for start in _beginnings(word):
+            for start in contexts.keys() & _beginnings(word):
                 contexts[start].add((before, after))
-    for found in ordinary:
-        in_ordinary.update({start for word in set(found) for start in _beginnings(word)})
-    scale = (len(ordinary) + 1) / (len(toxic) + 1)
-    telling = {start for start, near in contexts.items()
-               if len(near) >= least_contexts and in_toxic[start] * scale >= ratio * (in_ordinary[start] + 1)}
+    telling = {start for start, near in contexts.items() if len(near) >= least_contexts}
     words = Counter(word for found in toxic for word in found if not telling.isdisjoint(_beginnings(word)))
     return sorted(words, key=lambda word: (words[word], word))
 
