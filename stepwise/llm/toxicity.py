@@ -7,14 +7,17 @@ evidence. A logistic curve over the bytes saved, fitted on labelled texts, sets
 make a document toxic.
 
 The toxic dictionary holds the words of toxic texts whose beginnings are far rarer
-elsewhere, so it also knows inflected and compound forms that no training text holds. Only
-words that begin like a part of it can save bytes. A vectorised look at the whole text finds
-the windows around them; a text's windows are compressed together, once with each dictionary.
+elsewhere, so it also knows inflected and compound forms that no training text holds.
+Every text is measured in two ways. It is compressed whole, passage by passage, which gives
+the share of its bytes that the toxic dictionary saves. In a long text that share hides a few
+toxic words, so the windows around all words that begin like a part of the toxic dictionary
+are also compressed together, apart from the rest.
 """
 
 from __future__ import annotations
 
 from collections import Counter, defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -29,6 +32,8 @@ RUN = 5
 _TABLE_BITS = 20
 #: A window: this many bytes before and after the start of a telling run.
 BEFORE, AFTER = 1, 11
+#: Whole texts are compressed in passages of at most this many bytes, which end between words.
+PASSAGE = 1600
 #: Shortest beginning of a longer word that can be telling.
 LEAST_LETTERS = 4
 _fold = np.arange(256, dtype=np.uint8)
@@ -38,13 +43,23 @@ _fold[[b for b in range(128) if not chr(b).isalnum()]] = 32
 
 @dataclass
 class ToxicityModel:
-    """Dictionary contents, and the logistic curve over 1 and the saving."""
+    """Dictionary contents, and the logistic curve over 1 and the two savings."""
 
     ordinary: bytes
     toxic: bytes
     curve: np.ndarray
 
 
+def _folded(data: np.ndarray) -> np.ndarray:
+    """UTF-8 text in lower case, with a space for every sign, also for typographic quotes and dashes."""
+    out = _fold[data]
+    latin = np.flatnonzero(data[:-1] == 0xC2)  # U+0080 to U+00BF
+    general = np.flatnonzero((data[:-2] == 0xE2) & (data[1:-1] & 0xFE == 0x80))  # U+2000 to U+207F
+    for at in (latin, latin + 1, general, general + 1, general + 2):
+        out[at] = 32
+    return out
+
+
 def _runs(data: np.ndarray) -> np.ndarray:
     """A hash bucket for every run of bytes."""
     code = np.zeros(max(len(data) - RUN + 1, 0), dtype=np.uint32)
@@ -53,21 +68,33 @@ def _runs(data: np.ndarray) -> np.ndarray:
     return (code * np.uint32(0x9E3779B1)) >> np.uint32(32 - _TABLE_BITS)
 
 
-def _compressor(content: bytes) -> zstandard.ZstdCompressor:
+def _compressor(content: bytes, strategy: int = zstandard.STRATEGY_BTULTRA) -> zstandard.ZstdCompressor:
     """Finds the shortest form of short inputs, without fixed-size frame fields."""
     settings = zstandard.ZstdCompressionParameters(
         window_log=17, hash_log=15, chain_log=17, search_log=5, min_match=3, target_length=64,
-        strategy=zstandard.STRATEGY_BTULTRA, write_content_size=0, write_checksum=0, write_dict_id=0)
+        strategy=strategy, write_content_size=0, write_checksum=0, write_dict_id=0)
     return zstandard.ZstdCompressor(compression_params=settings, dict_data=zstandard.ZstdCompressionDict(
         content, dict_type=zstandard.DICT_TYPE_RAWCONTENT))
 
 
+def _passages(text: bytes) -> Iterator[bytes]:
+    start = 0
+    while start < len(text):
+        end = start + PASSAGE
+        if end < len(text):
+            end = text.rfind(b" ", start + 1, end) + 1 or end
+        yield text[start:end]
+        start = end
+
+
 class Scorer:
     """A model ready to measure texts."""
 
     def __init__(self, model: ToxicityModel):
         self.model = model
         self.plain, self.both = _compressor(model.ordinary), _compressor(model.ordinary + model.toxic)
+        # Whole texts: the ordinary part is equally near with both, so that only toxic words make a difference.
+        self.whole = [_compressor(content, zstandard.STRATEGY_LAZY2) for content in (model.ordinary, model.toxic + model.ordinary)]
         # A known passage in front keeps short inputs compressible, so that every saved byte shows.
         self.known = model.ordinary[-600:-200]
         self.telling = np.zeros(1 << _TABLE_BITS, dtype=bool)
@@ -75,11 +102,11 @@ class Scorer:
         self.telling[_runs(toxic)[toxic[:max(len(toxic) - RUN + 1, 0)] == 32]] = True
 
     def savings(self, texts: pa.Array) -> np.ndarray:
-        """Log of the bytes that the toxic dictionary saves on each text's telling windows."""
-        out = np.zeros(len(texts))
+        """What the toxic dictionary saves on each text: log of the bytes on its telling windows, and per cent of the whole."""
+        out, share = np.zeros(len(texts)), np.zeros(len(texts))
         for block in blocks(texts):
             # A space in front of every text lets its first word count.
-            data = np.insert(_fold[block.data], block.offsets[:-1], 32)
+            data = np.insert(_folded(block.data), block.offsets[:-1], 32)
             offsets = block.offsets + np.arange(len(block.offsets))
             at = np.flatnonzero(self.telling[_runs(data)])
             rows = np.searchsorted(offsets, at, side="right") - 1
@@ -97,7 +124,12 @@ class Scorer:
                 passage = self.known + b"".join(found)
                 out[block.first_row + row] = max(
                     len(self.plain.compress(passage)) - len(self.both.compress(passage)), 0)
-        return np.log1p(out)
+            for row in range(len(offsets) - 1):
+                text = data[offsets[row]:offsets[row + 1]].tobytes()
+                plain, both = (sum(len(whole.compress(passage)) for passage in _passages(text)) for whole in self.whole)
+                # The added length keeps a chance byte from counting for much in a short text.
+                share[block.first_row + row] = 100 * max(plain - both, 0) / (len(text) + 400)
+        return np.column_stack((np.log1p(out), share))
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         x = np.column_stack((np.ones(len(texts)), self.savings(texts)))
@@ -105,7 +137,7 @@ class Scorer:
 
 
 def _plain_words(text: str) -> list[str]:
-    return _fold[np.frombuffer(text.encode(), np.uint8)].tobytes().decode().split()
+    return _folded(np.frombuffer(text.encode(), np.uint8)).tobytes().decode().split()
 
 
 def _beginnings(word: str) -> list[str]:
@@ -165,18 +197,18 @@ def fit_toxicity(labelled: DataFrame, *, text: str = "text", label: str = "toxic
     telling = sorted(_telling_words(toxic, ordinary, least_contexts, ratio))
     passages = [f" {' '.join(found[i:i + 8])} ".encode() for found in ordinary for i in range(0, len(found), 40)]
     known_words = [f" {word} ".encode() for word in telling]
-    model = ToxicityModel(_dictionary(passages, ordinary_size), b"".join(known_words)[-toxic_size:], np.array([-5.0, 0.0]))
+    model = ToxicityModel(_dictionary(passages, ordinary_size), b"".join(known_words)[-toxic_size:], np.array([-5.0, 0.0, 0.0]))
     if not telling or not check:
         return model
     x = np.column_stack((np.ones(len(check)), Scorer(model).savings(pa.array([r["text"] for r in check]))))
     y = np.array([r["label"] for r in check], dtype=float)
     weight = np.array([max(sizes.get(k, 0), 1) / max((y == k).sum(), 1) for k in (0, 1)])[y.astype(int)]
     weight *= len(y) / weight.sum()
-    curve = np.zeros(2)
+    curve = np.zeros(x.shape[1])
     for _ in range(100):  # Newton steps for the regularised logistic likelihood, none longer than 0.5
         p = 1 / (1 + np.exp(-np.clip(x @ curve, -500, 500)))
         slope = x.T @ (weight * (y - p)) - 0.1 * curve
-        step = np.linalg.solve((x * (weight * p * (1 - p))[:, None]).T @ x + 0.1 * np.eye(2), slope)
+        step = np.linalg.solve((x * (weight * p * (1 - p))[:, None]).T @ x + 0.1 * np.eye(len(curve)), slope)
         curve += step * min(1.0, 0.5 / max(np.linalg.norm(step), 1e-12))
     return ToxicityModel(model.ordinary, model.toxic, curve)
 

@@ -222,6 +222,11 @@ def test_toxic_words_count_wherever_they_stand(spark):
     plain = make(0)
     toxic = ["grumblefinkette", "Grumblefinkers!", f"***grumblefink*** {plain}", f"{plain}-grumblefinkable", f"{make(0, 4000)} grumblefinkos"]
     assert scorer.scores(pa.array(toxic)).min() > 0.5
+    # Typographic signs before a word hide it no more than others do.
+    assert scorer.scores(pa.array([f"{plain} {sign}grumblefinkette {sign}grumblefinker" for sign in "“‘«—…¿"])).min() > 0.5
+    # Every passage is compressed, also those without a word that begins like a toxic one.
+    inside = f"{plain} xgrumblefinkette {make(0, 600)}"
+    assert scorer.savings(pa.array([inside]))[0, 1] > scorer.savings(pa.array([inside.replace("xgrumblefinkette", "")]))[0, 1]
     # An insult is never put together from the end of one text and the start of the next.
     assert scorer.scores(pa.array(["x grum", "blefinker", plain, "", None])).max() < 0.5
     assert scorer.scores(pa.array([*toxic, plain])).tolist() == [scorer.scores(pa.array([t]))[0] for t in [*toxic, plain]]
