@@ -5,8 +5,9 @@ strings. The network judges every other string that could be a secret, together
 characters around it: a convolution over single characters, its strongest answers
 before, in and behind the string, and a logistic output.
 
-It learns from labelled findings. Its output is calibrated on findings held back from
-training, and the threshold is the highest that still finds the wanted share of these.
+It learns from all labelled findings: in every round each task trains the network on its own
+share of them, and the tasks' networks are averaged. Its output is calibrated on the findings
+held back from training, and the threshold is the highest that still finds the wanted share of these.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -132,57 +134,118 @@ def _logistic(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def _train(codes: np.ndarray, labels: np.ndarray, epochs: int, rate: float = 0.01) -> SecretNetwork:
-    """Minimise the logistic loss, both labels weighing the same, by adaptive steps over batches."""
+#: Most tasks that train side by side, and the findings that are worth a task of their own.
+TASKS, SHARE = 32, 4000
+_SHAPES = ((KERNEL, SIGNS, FILTERS), (FILTERS,), (3 * FILTERS + 1,))
+_ENDS = np.cumsum([np.prod(shape) for shape in _SHAPES])
+
+
+def _weights_of(flat: np.ndarray) -> list[np.ndarray]:
+    """Views of the kernel, the bias and the output's weights in one row of numbers."""
+    return [part.reshape(shape) for part, shape in zip(np.split(flat, _ENDS[:-1]), _SHAPES)]
+
+
+def _untrained() -> np.ndarray:
+    """Rows of numbers for the weights, and for the means and squares of their slopes."""
     random = np.random.default_rng(5)
-    model = SecretNetwork(random.normal(0, 0.2, (KERNEL, SIGNS, FILTERS)).astype(np.float32), np.zeros(FILTERS, np.float32),
-                          random.normal(0, 0.1, 3 * FILTERS + 1).astype(np.float32))
-    weights = np.where(labels > 0, 0.5 / labels.mean(), 0.5 / (1 - labels.mean()))
-    params = [model.kernel, model.bias, model.output]
-    means, squares = [np.zeros_like(p) for p in params], [np.zeros_like(p) for p in params]
-    step = 0
+    state = np.zeros((3, _ENDS[-1]), np.float32)
+    kernel, _, output = _weights_of(state[0])
+    kernel[:], output[:] = random.normal(0, 0.2, kernel.shape), random.normal(0, 0.1, output.shape)
+    return state
+
+
+def _train(state: np.ndarray, step: float, codes: np.ndarray, labels: np.ndarray, weights: np.ndarray,
+           random: np.random.Generator, rate: float = 0.01) -> float:
+    """Lower the logistic loss by adaptive steps over batches, in place; returns the number of steps so far."""
+    params, means, squares = map(_weights_of, state)
+    model = SecretNetwork(*params)
     filters = np.arange(FILTERS)
-    for _ in range(epochs):
-        order = random.permutation(len(codes))
-        for chosen in np.array_split(order, max(1, len(order) // 128)):
-            step += 1
-            answers, at = model.answers(codes[chosen])
-            strongest = np.maximum(answers, 0).reshape(len(chosen), -1)
-            error = (_logistic(strongest @ model.output[:-1] + model.output[-1]) - labels[chosen]) * weights[chosen] / len(chosen)
-            back = (error[:, None] * model.output[:-1]).reshape(answers.shape) * (answers > 0)
-            slopes = [np.zeros_like(model.kernel), back.sum(axis=(0, 1)), np.append(error @ strongest, error.sum())]
-            for k in range(KERNEL):
-                seen = codes[chosen][np.arange(len(chosen))[:, None, None], at + k]
-                np.add.at(slopes[0][k], (seen, filters), back)
-            for p, slope, mean, square in zip(params, slopes, means, squares):
-                slope = slope + 1e-4 * p
-                mean += 0.1 * (slope - mean)
-                square += 0.001 * (slope ** 2 - square)
-                p -= rate * (mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.999 ** step)) + 1e-8)
-    return model
+    order = random.permutation(len(codes))
+    for chosen in np.array_split(order, max(1, len(order) // 128)):
+        step += 1
+        answers, at = model.answers(codes[chosen])
+        strongest = np.maximum(answers, 0).reshape(len(chosen), -1)
+        error = (_logistic(strongest @ model.output[:-1] + model.output[-1]) - labels[chosen]) * weights[labels[chosen]] / len(chosen)
+        back = (error[:, None] * model.output[:-1]).reshape(answers.shape) * (answers > 0)
+        slopes = [np.zeros_like(model.kernel), back.sum(axis=(0, 1)), np.append(error @ strongest, error.sum())]
+        for k in range(KERNEL):
+            seen = codes[chosen][np.arange(len(chosen))[:, None, None], at + k]
+            np.add.at(slopes[0][k], (seen, filters), back)
+        for p, slope, mean, square in zip(params, slopes, means, squares):
+            slope = slope + 1e-4 * p
+            mean += 0.1 * (slope - mean)
+            square += 0.001 * (slope ** 2 - square)
+            p -= rate * (mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.999 ** step)) + 1e-8)
+    return step
+
+
+def _trained(findings: DataFrame, weights: np.ndarray, epochs: int) -> SecretNetwork:
+    """Train on every finding; both labels have ``weights``."""
+    def learn(state: np.ndarray, step: float, epoch: int):
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            learnt, steps, seen = state.copy(), step, 0
+            for batch in batches:
+                if len(batch):
+                    windows, labels = _varied(batch["window"].to_pylist(), batch["label"].to_numpy())
+                    steps = _train(learnt, steps, _codes(windows), labels, weights, np.random.default_rng((epoch, seen)))
+                    seen += len(batch)
+            if seen:
+                yield pa.RecordBatch.from_pydict({"state": [learnt.tobytes()], "steps": [float(steps)], "seen": [seen]})
+        return run
+
+    state, step = _untrained(), 0.0
+    for epoch in range(epochs):
+        found = findings.mapInArrow(learn(state, step, epoch), "state binary, steps double, seen bigint").collect()
+        found.sort(key=lambda row: bytes(row["state"]))  # sums of the same numbers in the same order
+        seen = [row["seen"] for row in found]
+        state = np.average([np.frombuffer(row["state"], np.float32).reshape(state.shape) for row in found], axis=0, weights=seen).astype(np.float32)
+        step = float(np.average([row["steps"] for row in found], weights=seen))
+    return SecretNetwork(*_weights_of(state[0]))
+
+
+#: Outputs are counted in steps of one 256th, up to 64 on either side of 0.
+_STEPS, _MOST = 256, 64
+
+
+def _counted_outputs(findings: DataFrame, model: SecretNetwork) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The network's different outputs for all findings, rounded down, with their labels and how often they occur.
+
+    Secrets are also judged without their names, as they are when no rule finds them.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            windows, labels = _varied(batch["window"].to_pylist(), batch["label"].to_numpy())
+            for i in range(0, len(windows), 512):
+                raw = np.clip(model.raw(_codes(windows[i:i + 512])), -_MOST, _MOST)
+                yield pa.RecordBatch.from_pydict({"output": np.floor(raw * _STEPS).astype(np.int32), "label": labels[i:i + 512].astype(np.int32)})
+
+    rows = findings.mapInArrow(run, "output int, label int").groupBy("output", "label").count().collect()
+    output, labels, counts = np.array(sorted(map(tuple, rows)), dtype=float).T
+    return output / _STEPS, labels, counts
 
 
-def _calibrate(raw: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
+def _calibrate(raw: np.ndarray, labels: np.ndarray, counts: np.ndarray) -> tuple[float, float]:
     """Scale and shift that make the output a probability (logistic regression on one value)."""
-    x, fit = np.stack([raw, np.ones_like(raw)], axis=1).astype(float), np.array([1.0, 0.0])
+    x, fit = np.stack([raw, np.ones_like(raw)], axis=1), np.array([1.0, 0.0])
     # Labels are drawn in a little, so that a perfect separation has a finite answer.
-    target = np.where(labels > 0, (labels.sum() + 1) / (labels.sum() + 2), 1 / ((1 - labels).sum() + 2))
+    secrets, others = counts @ labels, counts @ (1 - labels)
+    target = np.where(labels > 0, (secrets + 1) / (secrets + 2), 1 / (others + 2))
     for _ in range(50):
         p = _logistic(x @ fit)
-        curve = (x * (p * (1 - p))[:, None]).T @ x + 1e-6 * np.eye(2)
-        fit -= np.clip(np.linalg.solve(curve, x.T @ (p - target)), -1, 1)
+        curve = (x * (counts * p * (1 - p))[:, None]).T @ x + 1e-6 * np.eye(2)
+        fit -= np.clip(np.linalg.solve(curve, x.T @ (counts * (p - target))), -1, 1)
     return float(fit[0]), float(fit[1])
 
 
 def label_findings(docs: DataFrame, text: str = "text") -> DataFrame:
-    """``window, label`` of every candidate: 1 if a rule confirms it, else 0."""
+    """``window, label`` of every piece of every candidate: 1 if a rule confirms it, else 0."""
     @F.arrow_udf("array<struct<window:string,label:int>>")
     def compute(texts: pa.Array) -> pa.Array:
         out = []
         for value in texts:
             value = value.as_py() or ""
-            out.append([{"window": next(_windows(value, a, b)), "label": int(confirmed)}
-                        for a, b, confirmed in judged_candidates(value, rule_spans(value))])
+            out.append([{"window": window, "label": int(confirmed)}
+                        for a, b, confirmed in judged_candidates(value, rule_spans(value)) for window in _windows(value, a, b)])
         return pa.array(out, pa.list_(pa.struct([("window", pa.string()), ("label", pa.int32())])))
 
     return docs.select(F.explode(compute(F.col(text))).alias("found")).select("found.*")
@@ -197,47 +260,54 @@ def _varied(windows: list[str], labels: np.ndarray) -> tuple[list[str], np.ndarr
     others = [w for w, label in zip(windows, labels) if not label]
     out, known = list(windows), list(labels)
     for window, label in zip(windows, labels):
-        if label:
+        if label and others:
             value = window[BEFORE:BEFORE + PIECE]
             other = others[random.integers(len(others))]
             for changed in (value, value.swapcase()):
                 out.append(other[:BEFORE] + changed + other[-BEHIND:])
                 known.append(label)
-    return out, np.array(known, dtype=float)
+    return out, np.array(known, dtype=int)
+
+
+def held_back(window: str = "window") -> Column:
+    """A fixed quarter of the findings, which sets the threshold instead of training the network."""
+    return F.pmod(F.xxhash64(window), F.lit(4)) == 1
 
 
-def fit_network(findings: DataFrame, *, sample: int = 3000, least_recall: float = 0.98, epochs: int = 8) -> SecretNetwork:
+def fit_network(findings: DataFrame, *, least_recall: float = 0.98, epochs: int = 8) -> SecretNetwork:
     """Learn from ``window, label`` findings (see :func:`label_findings`; labels may come from people).
 
-    About ``sample`` different findings of each label are drawn by hash, of which a
-    quarter calibrates the output and sets the threshold: the highest that finds
-    ``least_recall`` of the secrets among them. Without findings of both labels the
-    network adds nothing to the rules.
+    Every different finding counts once. A quarter of them, see :func:`held_back`,
+    calibrates the output and sets the threshold: the highest that finds ``least_recall``
+    of the secrets among them. With fewer than 20 secrets there, all findings serve for
+    both. Without findings of both labels the network adds nothing to the rules.
     """
-    place = F.pmod(F.xxhash64("window"), F.lit(1 << 30))
-    findings = saved(findings.where("window is not null and label is not null"), "findings")
-    sizes = {row["label"]: row["n"] for row in findings.groupBy("label").agg(F.approx_count_distinct("window").alias("n")).collect()}
-    drawn = findings.where(place < F.when(F.col("label") == 1, min(1.0, sample / max(sizes.get(1, 0), 1)))
-                           .otherwise(min(1.0, sample / max(sizes.get(0, 0), 1))) * (1 << 30))
-    rows = sorted((row["window"], row["label"]) for row in drawn.groupBy("window").agg(F.max("label").alias("label")).collect())
-    labels = np.array([label for _, label in rows], dtype=float)
-    if not 0 < labels.sum() < len(labels):
-        return SecretNetwork(np.zeros((KERNEL, SIGNS, FILTERS), np.float32), np.zeros(FILTERS, np.float32), np.zeros(3 * FILTERS + 1))
-    windows = [window for window, _ in rows]
-    held_back = np.zeros(len(rows), dtype=bool)
-    for label in (0, 1):  # at least one example of each label stays for training
-        held_back[np.random.default_rng(label).permutation(np.flatnonzero(labels == label))[1::4]] = True
-    if labels[held_back].sum() < 20:
-        held_back[:] = False
-    examples, known = _varied([w for w, held in zip(windows, held_back) if not held], labels[~held_back])
-    model = _train(_codes(examples), known, epochs)
-    # Secrets are also judged without their names, as they are when no rule finds them.
-    judged, known = _varied([w for w, held in zip(windows, held_back) if held or not held_back.any()],
-                            labels[held_back] if held_back.any() else labels)
-    raw = np.concatenate([model.raw(_codes(judged[i:i + 512])) for i in range(0, len(judged), 512)])
-    model.scale = _calibrate(raw, known)
-    secrets = np.sort(model.likelihood([w for w, label in zip(judged, known) if label]))
-    model.threshold = float(secrets[int((1 - least_recall) * len(secrets))])
+    known = saved(findings.where("window is not null and label is not null").groupBy("window").agg(F.max("label").cast("int").alias("label"))
+                  .withColumn("held", held_back()), "findings")
+    sizes = {(row["held"], row["label"]): row["count"] for row in known.groupBy("held", "label").count().collect()}
+    apart = sizes.get((True, 1), 0) >= 20 and all(sizes.get((False, label)) for label in (0, 1))
+    others, secrets = (sizes.get((False, label), 0) + (0 if apart else sizes.get((True, label), 0)) for label in (0, 1))
+    if not others or not secrets:
+        return SecretNetwork(*_weights_of(np.zeros(_ENDS[-1], np.float32)))
+    # Both labels weigh the same; every secret is seen in three forms.
+    weights = 0.5 * (others + 3 * secrets) / np.array([others, 3 * secrets])
+    tasks = min(TASKS, -(-(others + secrets) // SHARE))
+
+    def dealt(findings: DataFrame) -> DataFrame:
+        """In the order of a hash, each batch holds findings of all kinds, and reruns see the same batches."""
+        return findings.repartition(tasks, "window").sortWithinPartitions(F.xxhash64("window", F.lit(1)), "window")
+
+    training = dealt(known.where(~F.col("held")) if apart else known).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        model = _trained(training, weights, epochs)
+    finally:
+        training.unpersist()
+    raw, labels, counts = _counted_outputs(dealt(known.where("held") if apart else known), model)
+    model.scale = _calibrate(raw, labels, counts)
+    likely, found = _logistic(model.scale[0] * raw + model.scale[1])[labels > 0], counts[labels > 0]
+    order = np.argsort(likely, kind="stable")
+    missed = int((1 - least_recall) * found.sum())
+    model.threshold = float(likely[order][np.searchsorted(np.cumsum(found[order]), missed, side="right")])
     return model
 
 

@@ -147,6 +147,20 @@ def test_the_network_finds_keys_that_no_rule_names(spark, network):
     assert found[200] == found[201] == found[202] == []
 
 
+def test_every_finding_counts(spark):
+    # Made-up keys; few of them look like words, and only all findings together show these.
+    draw = random.Random(8)
+    rows = [(f"the key is {made_up_key(draw)} now, mail{i}.example.com or part number-{i}",) for i in range(9000)]
+    rows += [(f"token: {made_up_key(draw, 'aeiou-lmnr', 12)} at mail.example.com",) for _ in range(60)]
+    findings = secret_network.label_findings(spark.createDataFrame(rows, "text string"))
+    model = secret_network.fit_network(findings, least_recall=1.0, epochs=2)
+    held = [row["window"] for row in findings.where(secret_network.held_back() & (F.col("label") == 1)).select("window").distinct().collect()]
+    assert len(held) > 2000
+    assert model.likelihood(held).min() >= model.threshold
+    again = secret_network.fit_network(findings.repartition(5), least_recall=1.0, epochs=2)
+    assert again.threshold == model.threshold and (again.kernel == model.kernel).all()
+
+
 def test_a_long_text_of_secrets_and_a_network_without_examples(spark):
     text = "token=abcdefgh1 " * 50_000 + "X9" * 500
     docs = spark.createDataFrame([(text,), (text,), (None,)], "text string")
