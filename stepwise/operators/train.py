@@ -17,9 +17,10 @@ Three ways to get the loss and gradient at a model:
     same model come from the same pass, so a run with a stopping threshold reads the
     data ``k + 1`` times for ``k`` steps.
 ``SparsePassEvaluator``
-    For sparse vectors. Each row's residual is a dot product with a literal weight
-    array; ``(position, residual * value)`` pairs are summed per position, combined
-    inside each task before the shuffle, so popular positions do not skew it.
+    For sparse vectors. Each pass is a few array operations per Arrow batch of rows, and
+    every task sends one sum per position and model, so popular positions do not skew it.
+    Losses known only as column functions use an aggregation of ``(position, derivative *
+    value)`` pairs instead.
 
 Several runs share each pass: one aggregation evaluates every active run's model.
 
@@ -46,6 +47,7 @@ from stepwise.functions import losses as L
 from stepwise.functions.schedules import Schedule, step_rate
 from stepwise.functions.updates import Rule, apply_rule, resolve
 from stepwise.functions.vectors import UNROLL_LIMIT, column_dot, dense_reason, sparse_reason
+from stepwise.session import work_path
 
 log = logging.getLogger(__name__)
 
@@ -301,19 +303,78 @@ class DensePassEvaluator:
         self.view.release()
 
 
+def _batch_sums(weights: np.ndarray, slope_and_loss: L.ArrayFn):
+    """Per task and model (a row of ``weights``, the intercept last): the summed gradient and loss."""
+    import pyarrow as pa
+
+    dim = weights.shape[1] - 1
+
+    def run(batches):
+        total = np.zeros((len(weights), dim + 2))
+        with np.errstate(all="ignore"):
+            for batch in batches:
+                y = batch["y"].to_numpy(zero_copy_only=False)
+                sizes = np.diff(batch["indices"].offsets.to_numpy())
+                at, vals = (batch[name].flatten().to_numpy(zero_copy_only=False) for name in ("indices", "values"))
+                filled = np.flatnonzero(sizes)
+                starts = np.cumsum(sizes[filled]) - sizes[filled]
+                for w, sums in zip(weights, total):
+                    p = np.full(len(y), w[-1])
+                    if len(at):
+                        p[filled] += np.add.reduceat(w[at] * vals, starts)
+                    slope, loss = slope_and_loss(p, y)
+                    if len(at):
+                        sums[:dim] += np.bincount(at, vals * np.repeat(slope, sizes), dim)
+                    sums[dim] += slope.sum()
+                    sums[dim + 1] += loss.sum()
+        yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["s"])
+
+    return run
+
+
+def _add_sums(batches):
+    import pyarrow as pa
+
+    total = None
+    for batch in batches:
+        for s in batch["s"]:
+            part = np.frombuffer(s.as_buffer(), np.float64)
+            total = part.copy() if total is None else total + part
+    if total is not None:
+        yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["s"])
+
+
 class SparsePassEvaluator:
-    """One aggregation per evaluation over persisted ``y, indices, values`` rows.
+    """One pass per evaluation over ``y, indices, values`` rows.
 
-    The prediction of every row is a dot product with the bound weight array. The
-    loss's derivative there gives ``(model, position, contribution)`` triples, which are
-    summed per ``(model, position)`` with one more for the intercept and one for the
-    loss. The plan does not grow with the width.
+    A loss with an array form is summed batch by batch inside the tasks. For a loss
+    without an array form, the prediction of every row is a dot product with the bound
+    weight array. The loss's derivative there gives ``(model, position, contribution)``
+    triples, which are summed per ``(model, position)`` with one more for the intercept and
+    one for the loss. Neither plan grows with the width.
     """
 
     INTERCEPT, LOSS = -1, -2
 
     def __init__(self, data: DataFrame, rows: int, dim: int, loss: L.Loss = L.SQUARED):
-        self.view, self.rows, self.dim, self.loss = _View(data.where("ok"), data), rows, dim, loss
+        self.rows, self.dim, self.loss = rows, dim, loss
+        if loss.arrays is None:
+            self.view = _View(data.where("ok"), data)
+            return
+        self.usable = data.where("ok AND y IS NOT NULL").select("y", "indices", "values")
+        self.tasks = self.usable.rdd.getNumPartitions()
+
+    def _totals(self, models: Sequence[LinearModel]) -> np.ndarray:
+        """``(model, position)`` sums; the last two positions are the intercept's slope and the loss."""
+        weights = np.array([np.append(m.weights, m.intercept) for m in models])
+        shared = self.usable.sparkSession.sparkContext.broadcast(weights)
+        arrays = self.loss.arrays
+        sums = self.usable.mapInArrow(lambda batches: _batch_sums(shared.value, arrays)(batches), "s binary")
+        if self.tasks > MERGE_TASKS:  # few tasks add up what many found
+            sums = sums.repartition(MERGE_TASKS).mapInArrow(_add_sums, "s binary")
+        found = [np.frombuffer(row["s"], np.float64) for row in sums.collect()]
+        shared.destroy()
+        return np.sum(found, axis=0).reshape(len(models), -1) if found else np.zeros((len(models), self.dim + 2))
 
     def _predictions_sql(self, k_models: int) -> str:
         found = []
@@ -346,6 +407,9 @@ class SparsePassEvaluator:
         return f"concat({', '.join(pieces)})"
 
     def evaluate(self, models: Sequence[LinearModel], need_loss: Sequence[bool]) -> list[Evaluation]:
+        if self.loss.arrays is not None:
+            return [(float(total[-1]) if want else None, total[:-2], float(total[-2]))
+                    for total, want in zip(self._totals(models) / self.rows, need_loss, strict=True)]
         sums = self._sums(models).collect()
         grads = [np.zeros(self.dim) for _ in models]
         gbs = [0.0] * len(models)
@@ -362,7 +426,8 @@ class SparsePassEvaluator:
                  gbs[k] / self.rows) for k in range(len(models))]
 
     def release(self) -> None:
-        self.view.release()
+        if self.loss.arrays is None:
+            self.view.release()
 
 
 # Widest model whose weights travel inside the plan as one array constant (every
@@ -529,13 +594,15 @@ def _batch_moments(dim: int):
     return run
 
 
-def _persisted(df: DataFrame) -> DataFrame:
+def _spread(df: DataFrame) -> DataFrame:
     # Spread the rows over the cluster before persisting: source files may hold one
     # row group each, which would otherwise leave every pass to a single task.
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        df = df.repartition(cores)
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
+def _persisted(df: DataFrame) -> DataFrame:
+    return _spread(df).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def _counted(data: DataFrame) -> tuple[int, int]:
@@ -571,11 +638,7 @@ def dense_evaluator(examples: DataFrame, dim: int, *, label: str = "label", feat
         # Wide vectors: positions and values, so plans do not grow with the width.
         as_sparse = base.select("y", F.sequence(F.lit(0), F.lit(dim - 1)).alias("indices"),
                                 F.col("f").cast("array<double>").alias("values"), ok.alias("ok"))
-        data = _persisted(as_sparse)
-        rows, dropped = _counted(data)
-        if dim > LITERAL_WEIGHTS_LIMIT:
-            return SparseJoinEvaluator(data, rows, dim, loss), dropped
-        return SparsePassEvaluator(data, rows, dim, loss), dropped
+        return _kept_passes(as_sparse, dim, loss)
     flat = _persisted(base.select("y", ok.alias("ok"),
                                   *[F.get("f", j).cast("double").alias(f"x{j}") for j in range(dim)]))
     rows, dropped = _counted(flat)
@@ -590,7 +653,21 @@ def sparse_evaluator(examples: DataFrame, dim: int, *, label: str = "label", ind
     base = examples.select(F.col(label).cast("double").alias("y"), F.col(indices).alias("indices"),
                            F.col(values).cast("array<double>").alias("values"),
                            reason.isNull().alias("ok"))
-    data = _persisted(base)
+    return _kept_passes(base, dim, loss)
+
+
+def _kept_passes(base: DataFrame, dim: int, loss: L.Loss):
+    """``(evaluator, dropped)`` for ``y, indices, values, ok`` rows, which are read from their source only once."""
+    if dim <= LITERAL_WEIGHTS_LIMIT and loss.arrays is not None:
+        # Files are read back a batch at a time, however little memory there is; a cached table that has outgrown it is not.
+        path = work_path(base.sparkSession, "sparse_rows")
+        # Rows without a prediction, because of a null or a position outside the model, count but add nothing to any sum.
+        whole = F.expr(f"size(indices) = size(`values`) AND forall(`values`, v -> v IS NOT NULL) "
+                       f"AND forall(indices, i -> i IS NOT NULL AND i >= 0 AND i < {dim})")
+        _spread(base).withColumn("y", F.when(whole, F.col("y"))).write.parquet(path)
+        data = base.sparkSession.read.schema(base.schema).parquet(path)
+    else:
+        data = _persisted(base)
     rows, dropped = _counted(data)
     return sparse_passes(data, rows, dim, loss), dropped
 

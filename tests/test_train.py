@@ -15,7 +15,7 @@ from stepwise.functions.updates import lasso_step, plain_step, ridge_step
 from stepwise.operators.checkpointed import fit_resumable
 from stepwise.operators.train import (FitSpec, LinearModel, MomentEvaluator, TrainingError,
                                       dense_evaluator, descend, descend_groups, fit, fit_dense, fit_groups,
-                                      fit_sparse, should_stop)
+                                      fit_sparse, should_stop, sparse_evaluator)
 
 FOUR = [(2.0, [1.0, 0.0]), (-1.0, [0.0, 1.0]), (1.0, [1.0, 1.0]), (3.0, [2.0, 1.0])]
 EXPECTED = {  # weights and intercept after one and after two steps at a constant rate of 0.1
@@ -342,3 +342,18 @@ def test_sparse_job_with_the_squared_loss_is_the_plain_sparse_fit(spark, small):
     want = dict(r[:2] for r in map(tuple, examples.fit_sparse(spark, small).collect()))
     got = examples.fit_sparse_custom_loss(spark, small, losses.SQUARED, examples.SPARSE_FIXED).collect()
     assert len(got) == len(want) == 4097 and all(math.isclose(r["value"], want[r["coef"]], abs_tol=1e-12) for r in got)
+
+
+@pytest.mark.parametrize("loss", [losses.SQUARED, losses.huber(0.5)])
+def test_sparse_passes_over_arrays_equal_those_over_columns(spark, loss):
+    rows = [(float(i % 7), [i % 5, 5 + i % 3], [0.5 * i, -1.0]) for i in range(50)]
+    rows += [(1.0, [], []), (None, [1], [1.0]), (2.0, [1], [None]), (2.0, [1, 2], [1.0])]
+    df = spark.createDataFrame([(*row, 8) for row in rows], "label double, indices array<int>, values array<double>, size int")
+    models = [LinearModel(np.linspace(-1, 1, 8), 0.25), LinearModel.zeros(8)]
+    found = []
+    for form in (loss, replace(loss, arrays=None)):
+        evaluator, dropped = sparse_evaluator(df, 8, loss=form, check=False)
+        assert (evaluator.rows, dropped) == (54, 0)
+        found.append([np.hstack(parts) for parts in evaluator.evaluate(models, [True, True])])
+        evaluator.release()
+    np.testing.assert_allclose(found[0], found[1], rtol=1e-12)
